@@ -32,18 +32,23 @@ def exact_distribution(
     values: Sequence[str],
     quantiles: Sequence[float] = (0.5,),
     value_type: str = "long",
+    max_of: Sequence[str] = (),
 ) -> DataFrame:
     """Per key, for each value column v: v_rows, v_n (non-null), v_min, v_max, v_sum,
     and v_q<i> for each requested quantile (exact, linear interpolation between
     neighbours, so 0.5 is the mean of the middle two for an even count).
 
     Null values are counted in v_rows only. Keys may be null; a null key is a group.
+    Columns named in `max_of` are carried through and come out as their
+    per-key maximum under their own name.
     """
     fields = F.array(
         *[F.struct(F.lit(i).alias(_F), F.col(v).cast(value_type).alias(_V)) for i, v in enumerate(values)]
     )
-    stacked = df.select(*keys, F.inline(fields))
-    hist = stacked.groupBy(*keys, _F, _V).agg(F.count(F.lit(1)).alias(_C))
+    stacked = df.select(*keys, *max_of, F.inline(fields))
+    hist = stacked.groupBy(*keys, _F, _V).agg(
+        F.count(F.lit(1)).alias(_C), *[F.max(m).alias(m) for m in max_of]
+    )
     q = F.array(*[F.lit(float(p)) for p in quantiles])
     per_field = hist.groupBy(*keys, _F).agg(
         F.sum(_C).alias("rows"),
@@ -52,8 +57,9 @@ def exact_distribution(
         F.max(_V).alias("max"),
         F.sum(F.col(_V).cast("double") * F.col(_C)).alias("sum"),
         F.percentile(F.col(_V), q, F.col(_C)).alias("q"),
+        *[F.max(m).alias(m) for m in max_of],
     )
-    outputs = []
+    outputs = [F.max(m).alias(m) for m in max_of]
     for i, v in enumerate(values):
         pick = F.col(_F) == i
         outputs += [

@@ -62,7 +62,7 @@ def auction_date_from_url(url: Column | str) -> Column:
     text = F.concat_ws("-", year, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
     matched = token.rlike(SHORT_DATE) | (~short & token.rlike(LONG_DATE))
     valid_year = year.cast("int") >= 1
-    return F.when(matched & valid_year, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(matched & valid_year, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def date_status(url: Column | str) -> Column:

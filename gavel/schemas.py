@@ -120,6 +120,7 @@ TABLES: dict[str, T.StructType] = {
     "car_aggregates": CAR_AGGREGATES,
     "car_prices": CAR_PRICES,
     "schema_drift_report": SCHEMA_DRIFT_REPORT,
+    "auction_list_decoded_rebuild": AUCTION_LIST_DECODED,
 }
 
 VEHICLE_KEY = ["make", "model", "year"]
