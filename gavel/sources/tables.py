@@ -113,12 +113,12 @@ class TableStore:
     def _version_path(self, name: str, number: int, kind: str) -> str:
         return f"{self.root}/{name}/v{number:08d}-{kind}"
 
-    def schema_of(self, name: str) -> T.StructType:
-        return schemas.TABLES[name]
+    def schema_of(self, name: str, schema: T.StructType | None = None) -> T.StructType:
+        return schema if schema is not None else schemas.TABLES[name]
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The current content of a stored table."""
-        schema = self.schema_of(name)
+        schema = self.schema_of(name, schema)
         complete = [(n, k) for n, k, ok in self._versions(name) if ok]
         snapshots = [n for n, k in complete if k == "snapshot"]
         parts: list[DataFrame] = []
@@ -142,25 +142,35 @@ class TableStore:
         paths = [paths] if isinstance(paths, str) else paths
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
+    def read_appends(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """Only the rows appended through this store (seed and snapshots excluded)."""
+        schema = self.schema_of(name, schema)
+        paths = [self._version_path(name, n, k) for n, k, ok in self._versions(name) if ok and k == "append"]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self._read_version(paths, schema)
+
+    def append(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
         """Append rows by column name; returns the appended batch as written.
 
         A failed write raises and leaves no complete version behind.
         """
-        schema = self.schema_of(name)
+        schema = self.schema_of(name, schema)
         path = self._version_path(name, self._next_version(name), "append")
         df.select(*[df[f.name].cast(f.dataType) for f in schema.fields]).write.mode(
             "errorifexists"
         ).parquet(path)
         return self._read_version(path, schema)
 
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def replace(
+        self, name: str, df: DataFrame, partition_by: list[str] | None = None, schema: T.StructType | None = None
+    ) -> DataFrame:
         """Write a full new copy of a table; readers switch to it only once it is complete.
 
         `partition_by` names derived columns of `df` to lay the copy out by;
         they are not part of the table's columns.
         """
-        schema = self.schema_of(name)
+        schema = self.schema_of(name, schema)
         path = self._version_path(name, self._next_version(name), "snapshot")
         columns = [df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]
         writer_df = df.select(*columns, *(partition_by or []))
