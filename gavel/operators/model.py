@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavel.functions.stats import exact_distribution
 from gavel.functions.time import as_utc_timestamp
 from gavel.schemas import VEHICLE_KEY
 from gavel.session import checkpoint_root
@@ -95,8 +96,9 @@ def held_out_errors(model: PriceModel, prices: DataFrame, train_before: str | dt
     cut = F.lit(as_utc_timestamp(train_before))
     train = prices.filter(F.col("last_updated") < cut)
     test = prices.filter(F.col("last_updated") >= cut).select(*VEHICLE_KEY, "price", "mileage")
-    key_median = train.groupBy(*VEHICLE_KEY).agg(F.percentile_approx("price", 0.5, QUANTILE_ACCURACY).alias("_kmed"))
-    global_median = train.select(F.percentile_approx("price", 0.5, QUANTILE_ACCURACY)).first()[0]
+    key_median = exact_distribution(train, VEHICLE_KEY, ["price"]).select(*VEHICLE_KEY, F.col("price_q0").alias("_kmed"))
+    global_median = exact_distribution(train.withColumn("_all", F.lit(1)), ["_all"], ["price"]).first()
+    global_median = global_median["price_q0"] if global_median else None
     scored = model.predict(test, "mileage").join(key_median, VEHICLE_KEY, "left")
     baseline = F.coalesce(F.col("_kmed").cast("double"), F.lit(float(global_median or 0)))
     errors = scored.select(
