@@ -18,7 +18,7 @@ from gavel.functions import lots as lot_rules
 from gavel.functions import urls as url_rules
 from gavel.functions.time import as_utc_timestamp
 from gavel.schemas import STAGING_COLUMNS
-from gavel.sources.markup import links_column
+from gavel.sources.markup import links_column, spread_for_python
 
 DEFAULT_PREFIX = "https://www.treasury-auctions.example"
 
@@ -35,7 +35,7 @@ def extract_links(
     suffix: str = ".pdf",
 ) -> DataFrame:
     """One row per matching link of every index page row: page_url, fetched_at, pos, href, url."""
-    pages = index_pages.select(
+    pages = spread_for_python(index_pages).select(
         F.col("url").alias("page_url"), "fetched_at", links_column("html", container_class, suffix).alias("_links")
     )
     return pages.select(

@@ -18,7 +18,7 @@ from gavel.functions.stats import array_median
 from gavel.functions.time import as_utc_timestamp, freshness_cutoff
 from gavel.operators.catalog import upcoming_lots
 from gavel.schemas import CAR_AGGREGATES, CAR_PRICES, OBSERVATION_KEY, VEHICLE_KEY
-from gavel.sources.markup import listing_texts_column
+from gavel.sources.markup import listing_texts_column, spread_for_python
 
 
 def upcoming_vehicles(staging: DataFrame, decoded: DataFrame, as_of: str | dt.date) -> DataFrame:
@@ -68,14 +68,19 @@ def latest_pages(pages: DataFrame) -> DataFrame:
             F.col("scraped_at").alias("scraped_at"),
         )
     )
-    return pages.groupBy(*VEHICLE_KEY).agg(best.alias("_p")).select(
+    latest = pages.groupBy(*VEHICLE_KEY).agg(best.alias("_p")).select(
         *VEHICLE_KEY, F.col("_p.scraped_at").alias("scraped_at"), F.col("_p.html").alias("html")
     )
+    if latest.isStreaming:
+        return latest
+    # One page per vehicle is few rows; spread them over the cores for parsing
+    # instead of letting adaptive execution coalesce them into one task.
+    return latest.repartition(pages.sparkSession.sparkContext.defaultParallelism, *VEHICLE_KEY)
 
 
 def extract_listing_fields(pages: DataFrame) -> DataFrame:
     """Raw price and mileage texts of every listing card of every page row."""
-    return pages.select(*VEHICLE_KEY, "scraped_at", listing_texts_column("html").alias("_t")).select(
+    return spread_for_python(pages).select(*VEHICLE_KEY, "scraped_at", listing_texts_column("html").alias("_t")).select(
         *VEHICLE_KEY, "scraped_at", "_t.price_texts", "_t.mileage_texts"
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,8 +88,9 @@ class _LinkFinder(_Stack):
             return
         if tag == "a":
             hrefs = [value for name, value in attrs if name == "href"]
-            if hrefs and hrefs[0] is not None and hrefs[0].endswith(self.suffix):
-                self.links.append(hrefs[0])
+            # A repeated attribute keeps its last value, as in a parsed element's attribute map.
+            if hrefs and hrefs[-1] is not None and hrefs[-1].endswith(self.suffix):
+                self.links.append(hrefs[-1])
 
     def closed(self, entry):
         if entry is self.container:
@@ -160,6 +161,22 @@ def find_listing_texts(html: str | None) -> tuple[list[str], list[str]]:
     return parser.prices, parser.mileages
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give a Python parsing step at least one partition per core.
+
+    A small input (one file, or a few rows after an aggregation that adaptive
+    execution coalesced) would otherwise parse in a single task. Inputs that
+    already have enough partitions, as any large scan does, are left alone, so
+    no shuffle is added at scale. Streaming inputs are left alone too.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def links_column(html: Column | str, container_class: str = "abstract", suffix: str = ".pdf") -> Column:
     """Array of matching hrefs per page, computed in Arrow batches."""
 

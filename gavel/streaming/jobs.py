@@ -114,6 +114,8 @@ def price_observations(spark: SparkSession, source_dir: str, store: TableStore,
     page count and latest scrape time per (vehicle, price, mileage).
     """
     pages = read_stream(spark, source_dir, "listing_pages", files_per_trigger)
+    # Parsing HTML is the costly step: spread each micro-batch over the cores.
+    pages = pages.repartition(spark.sparkContext.defaultParallelism)
     samples = pr.parsed_samples(pr.extract_listing_fields(pages))
     per_page = samples.select(
         *schemas.VEHICLE_KEY,

@@ -42,3 +42,7 @@ def test_listing_texts_lists_are_independent_and_collapsed():
 def test_no_price_badge_empties_both_lists():
     html = '<div class="info mileageDate"><span class="mileage">45,000 mi.</span></div>'
     assert find_listing_texts(html) == ([], [])
+
+
+def test_repeated_href_keeps_the_last_value():
+    assert find_links('<div class="abstract"><a href="/a.pdf" href="/b.txt">x</a><a href="/c.txt" href="/d.pdf">y</a></div>') == ["/d.pdf"]

@@ -128,3 +128,24 @@ def test_price_job_rerun_converges(spark, scratch):
     again = jobs.refresh_prices(spark, folder, store)
     assert again.batch.stats.count() == 0
     assert sorted(map(tuple, again.aggregates.collect())) == sorted(map(tuple, first.aggregates.collect()))
+
+
+def test_price_text_audit_matches_python(spark):
+    folder = tables_dir("sf0.001")
+    pages = spark.read.parquet(f"{folder}/listing_pages.parquet").collect()
+    texts, page_sets, totals = {}, {}, {}
+    for i, page in enumerate(pages):
+        prices, mileages = find_listing_texts(page["html"])
+        for field, items, strip in (("price", prices, "$"), ("mileage", mileages, " mi.")):
+            for t in items:
+                if _parse(t, strip) is not None:
+                    kind = "numeric"
+                elif any(a == "." and b.isdigit() for a, b in zip(t, t[1:])):
+                    kind = "decimal"
+                else:
+                    kind = "other"
+                texts[(field, kind)] = texts.get((field, kind), 0) + 1
+                page_sets.setdefault((field, kind), set()).add(i)
+                totals[field] = totals.get(field, 0) + 1
+    got = {(r["field"], r["kind"]): (r["texts"], r["pages"], r["share"]) for r in reports.price_text_audit(spark, folder).collect()}
+    assert got == {k: (n, len(page_sets[k]), n / totals[k[0]]) for k, n in texts.items()}
