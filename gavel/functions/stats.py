@@ -4,8 +4,8 @@ A plain `median(price)` grouped by vehicle sends every row of a hot vehicle
 through one task. Here rows are first counted per (key, value): that shuffle
 is spread over all distinct values, and map-side partial aggregation shrinks
 repeated values before they move. The second aggregation then sees, per key,
-one row per distinct value and computes exact quantiles with
-`percentile(value, p, count)`. Work per key is bounded by the number of
+one row per distinct value of each column and computes exact quantiles with
+`percentile(value, p, count)`, one conditional aggregate per column. Work per key is bounded by the number of
 distinct values (prices and mileages are integers in a bounded range), not by
 the number of rows.
 """
@@ -50,28 +50,26 @@ def exact_distribution(
         F.count(F.lit(1)).alias(_C), *[F.max(m).alias(m) for m in max_of]
     )
     q = F.array(*[F.lit(float(p)) for p in quantiles])
-    per_field = hist.groupBy(*keys, _F).agg(
-        F.sum(_C).alias("rows"),
-        F.sum(F.when(F.col(_V).isNotNull(), F.col(_C))).alias("n"),
-        F.min(_V).alias("min"),
-        F.max(_V).alias("max"),
-        F.sum(F.col(_V).cast("double") * F.col(_C)).alias("sum"),
-        F.percentile(F.col(_V), q, F.col(_C)).alias("q"),
-        *[F.max(m).alias(m) for m in max_of],
-    )
     outputs = [F.max(m).alias(m) for m in max_of]
     for i, v in enumerate(values):
         pick = F.col(_F) == i
+        value = F.when(pick, F.col(_V))
+        count = F.when(pick, F.col(_C))
+        quantile_values = F.percentile(value, q, count)
         outputs += [
-            F.max(F.when(pick, F.col("rows"))).alias(f"{v}_rows"),
-            F.coalesce(F.max(F.when(pick, F.col("n"))), F.lit(0)).alias(f"{v}_n"),
-            F.max(F.when(pick, F.col("min"))).alias(f"{v}_min"),
-            F.max(F.when(pick, F.col("max"))).alias(f"{v}_max"),
-            F.max(F.when(pick, F.col("sum"))).alias(f"{v}_sum"),
+            F.sum(count).alias(f"{v}_rows"),
+            F.coalesce(F.sum(F.when(value.isNotNull(), count)), F.lit(0)).alias(f"{v}_n"),
+            F.min(value).alias(f"{v}_min"),
+            F.max(value).alias(f"{v}_max"),
+            F.sum(value.cast("double") * count).alias(f"{v}_sum"),
+            quantile_values.alias(f"_{v}_q"),
         ]
-        for j in range(len(quantiles)):
-            outputs.append(F.max(F.when(pick, F.col("q")[j])).alias(f"{v}_q{j}"))
-    return per_field.groupBy(*keys).agg(*outputs)
+    per_key = hist.groupBy(*keys).agg(*outputs)
+    for i, v in enumerate(values):
+        per_key = per_key.select(
+            "*", *[F.col(f"_{v}_q")[j].alias(f"{v}_q{j}") for j in range(len(quantiles))]
+        ).drop(f"_{v}_q")
+    return per_key
 
 
 def array_median(values: Column) -> Column:

@@ -142,7 +142,11 @@ def vehicle_age_at_auction(staging: DataFrame) -> DataFrame:
 
 def body_class_by_borough(staging: DataFrame, decoded: DataFrame) -> DataFrame:
     """Lot counts by borough and decoded body class; undecoded lots are left out."""
-    classes = decoded.distinct().select("vin", F.nullif("body_class", F.lit(SENTINEL)).alias("body_class"))
+    # Rows of one VIN are copies, so de-duplicating the two needed columns equals
+    # de-duplicating whole rows, with far less data shuffled.
+    classes = decoded.select("vin", "body_class").distinct().select(
+        "vin", F.nullif("body_class", F.lit(SENTINEL)).alias("body_class")
+    )
     return (
         staging.select("vin", "borough")
         .join(classes, "vin", "inner")
@@ -152,7 +156,7 @@ def body_class_by_borough(staging: DataFrame, decoded: DataFrame) -> DataFrame:
 
 
 def _upcoming_decoded(staging: DataFrame, decoded: DataFrame, as_of) -> DataFrame:
-    keys = decoded.distinct().select("vin", "make", "model", F.col("model_year").alias("year"))
+    keys = decoded.select("vin", "make", "model", F.col("model_year").alias("year")).distinct()
     lots = upcoming_lots(staging, as_of).select("vin", "auction_date", "borough", "location_order")
     return lots.join(keys, "vin", "inner")
 
