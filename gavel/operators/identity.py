@@ -4,9 +4,9 @@ The links form a bipartite graph between VINs and (plate, state) keys, so a
 plate shared by many VINs adds one edge per VIN instead of one per pair.
 Connected components come from iterative minimum-label propagation with
 pointer jumping (each VIN also adopts its label's label), which needs about
-log(diameter) rounds on long chains. Every round is checkpointed to the shared
-checkpoint folder, so lineage stays short and a lost executor recomputes only
-the current round.
+log(diameter) rounds on long chains. Every round is written to the shared
+checkpoint folder and read back, so lineage stays short and a lost executor
+recomputes only the current round.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.session import checkpoint_root
+from gavel.sources.tables import materialise
 
 MAX_ROUNDS = 100
 
@@ -30,10 +30,8 @@ def link_edges(staging: DataFrame) -> DataFrame:
 
 def connected_vins(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(vin, label) where label is the smallest VIN of the VIN's component."""
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    labels = nodes.select("vin", F.col("vin").alias("label")).checkpoint()
-    edges = edges.checkpoint()
+    labels = materialise(nodes.select("vin", F.col("vin").alias("label")), "identity-labels")
+    edges = materialise(edges, "identity-edges")
     for _ in range(max_rounds):
         key_min = edges.join(labels, "vin").groupBy("key").agg(F.min("label").alias("key_label"))
         via_keys = edges.join(key_min, "key").groupBy("vin").agg(F.min("key_label").alias("via"))
@@ -44,8 +42,8 @@ def connected_vins(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROU
             step.alias("s")
             .join(step.alias("t"), F.col("s.label") == F.col("t.vin"), "left")
             .select(F.col("s.vin").alias("vin"), F.least("s.label", F.coalesce("t.label", "s.label")).alias("label"))
-            .checkpoint()
         )
+        jumped = materialise(jumped, "identity-labels")
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "vin").filter(F.col("label") != F.col("old"))
         labels = jumped
         if changed.isEmpty():

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gavel.functions.stats import exact_distribution
 from gavel.functions.time import as_utc_timestamp
 from gavel.schemas import VEHICLE_KEY
-from gavel.session import checkpoint_root
+from gavel.sources.tables import materialise
 
 QUANTILE_ACCURACY = 10_000
 # Vehicles whose slopes are broadcast back to the training rows; above this the join shuffles.
@@ -58,16 +58,16 @@ def load_price_model(spark, path: str) -> PriceModel:
 def _slope_and_intercept(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per key: n, slope b of log price on mileage, and intercept a (median residual).
 
-    The slopes table has one row per vehicle; it is checkpointed once and,
+    The slopes table has one row per vehicle; it is written once and,
     when its size is within the broadcast bound, broadcast back to the rows, so
     the training rows are never shuffled by a hot vehicle key.
     """
-    checkpoint_root(rows.sparkSession)
     logged = rows.select(*keys, F.col("mileage").cast("double").alias("x"), F.ln(F.col("price").cast("double")).alias("y"))
     slopes = logged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.covar_pop("x", "y") / F.nullif(F.var_pop("x"), F.lit(0.0)), F.lit(0.0)).alias("b"),
-    ).checkpoint()
+    )
+    slopes = materialise(slopes, "model-slopes")
     side = F.broadcast(slopes) if slopes.count() <= COEFFICIENT_BROADCAST_ROWS else slopes
     residuals = logged.join(side, keys, "inner").select(*keys, (F.col("y") - F.col("b") * F.col("x")).alias("r"))
     intercepts = residuals.groupBy(*keys).agg(F.percentile_approx("r", 0.5, QUANTILE_ACCURACY).alias("a"))

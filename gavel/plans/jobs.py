@@ -31,8 +31,7 @@ from gavel.operators import ingest as ing
 from gavel.operators import pricing as pr
 from gavel.plans.catalog import export_catalog
 from gavel.schemas import VEHICLE_KEY
-from gavel.session import checkpoint_root
-from gavel.sources.tables import TableStore, read_input
+from gavel.sources.tables import TableStore, materialise, read_input
 
 DEFAULT_RUN_TS = "2026-01-01T00:00:00+00:00"
 DEFAULT_AS_OF = "2026-01-01"
@@ -43,9 +42,8 @@ UPSERT_BROADCAST_ROWS = 5_000_000
 
 
 def _materialise(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder; cuts lineage before writes."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """The batch written once to the shared checkpoint folder and read back; cuts lineage before writes."""
+    return materialise(df, "batch")
 
 
 @dataclass

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from gavel import schemas
+from gavel.session import new_work_dir
 
 
 class SchemaMismatch(ValueError):
@@ -59,6 +60,19 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", schemas.TABLES[name])
 
 
+def materialise(df: DataFrame, purpose: str = "batch") -> DataFrame:
+    """Compute `df` once into a new Parquet folder under the shared checkpoint folder
+    and return it read back.
+
+    This cuts lineage like a reliable checkpoint, but computes the plan only
+    once (a checkpoint of an uncached plan computes it twice), and a lost
+    executor afterwards costs a re-read, not a recomputation.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class _Fs:
     """Minimal Hadoop FileSystem access, so listings work on HDFS, S3 or local disk."""
 

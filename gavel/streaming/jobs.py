@@ -21,7 +21,7 @@ from gavel.operators import pricing as pr
 from gavel.operators.ledger import latest_status_agg
 from gavel.operators.ingest import LOADED
 from gavel.session import new_work_dir
-from gavel.sources.tables import TableStore, read_input
+from gavel.sources.tables import TableStore, materialise, read_input
 from gavel.streaming.sinks import changelog_writer, latest_per_key
 
 
@@ -164,12 +164,12 @@ def ingest_lots(
     def handle(batch: DataFrame, batch_id: int) -> None:
         links = ing.extract_links(index_pages, prefix)
         candidates = ing.new_urls(links, store.read("url_list")).join(batch.select("url"), "url", "left_semi")
-        candidates = candidates.checkpoint()
+        candidates = materialise(candidates, "stream-candidates")
         if candidates.isEmpty():
             return
         staged = store.read("auction_list_staging").select("url").distinct()
         lots = ing.lots_for_candidates(candidates.join(staged, "url", "left_anti"), batch, cells, pages, page_sep)
-        ledger = ing.build_ledger(candidates, batch, cells, pages, run_ts).checkpoint()
+        ledger = materialise(ing.build_ledger(candidates, batch, cells, pages, run_ts), "stream-ledger")
         store.append("auction_list_staging", lots)
         store.append("url_list", ledger)
 
