@@ -74,11 +74,8 @@ def admit_documents(fetches: DataFrame) -> DataFrame:
 
 def route_extraction(admitted: DataFrame, cells: DataFrame, headers: list[str] = lot_rules.LOT_HEADERS) -> DataFrame:
     """'table' when row 0 of table 0 holds exactly the expected headers, else 'text'."""
-    header = (
-        cells.filter((F.col("table_no") == 0) & (F.col("row_no") == 0))
-        .select("url", "cells")
-        .dropDuplicates(["url"])
-    )
+    # (url, table_no, row_no) identifies a cell row, so there is one header row per url at most.
+    header = cells.filter((F.col("table_no") == 0) & (F.col("row_no") == 0)).select("url", "cells")
     expected = F.array(*[F.lit(h) for h in headers])
     is_table = F.coalesce(F.col("cells") == expected, F.lit(False))
     return (
@@ -93,11 +90,11 @@ def assemble_text(pages: DataFrame, page_sep: str = "\n") -> DataFrame:
     """Whole text per document: page texts in page order joined by `page_sep`.
 
     One document's pages meet in one group, which is bounded by the size of
-    that document.
+    that document. (url, page_no) identifies a page, so pages are not
+    de-duplicated first.
     """
-    distinct_pages = pages.dropDuplicates(["url", "page_no"])
     ordered = F.array_sort(F.collect_list(F.struct("page_no", "text")))
-    return distinct_pages.groupBy("url").agg(
+    return pages.groupBy("url").agg(
         F.array_join(F.transform(ordered, lambda p: p["text"]), page_sep).alias("text")
     )
 
@@ -122,7 +119,7 @@ def parse_lot_lines(texts: DataFrame) -> DataFrame:
 def table_lots(routes: DataFrame, cells: DataFrame) -> DataFrame:
     """Lots of table-route documents: seven-cell rows whose VIN cell is a value, not a header."""
     table_urls = routes.filter(F.col("route") == "table").select("url")
-    rows = cells.dropDuplicates(["url", "table_no", "row_no"]).join(table_urls, "url", "left_semi")
+    rows = cells.join(table_urls, "url", "left_semi")
     cell = [F.nullif(F.col("cells")[i], F.lit("")) for i in range(7)]
     vin_cell = F.col("cells")[5]
     keep = (F.size("cells") == 7) & vin_cell.isNotNull() & (vin_cell != "") & (vin_cell != "VEHICLE ID")
@@ -140,16 +137,19 @@ def table_lots(routes: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
+def url_fields(url: str = "url") -> list:
+    """Auction date, borough, location order and date status of a URL column."""
+    return [
+        url_rules.auction_date_from_url(url).alias("auction_date"),
+        url_rules.borough_from_url(url).alias("borough"),
+        url_rules.location_order_from_url(url).alias("location_order"),
+        url_rules.date_status(url).alias("date_status"),
+    ]
+
+
 def parse_auction_urls(urls: DataFrame) -> DataFrame:
     """Auction date, borough, location order and date status read from each distinct URL."""
-    u = urls.select("url").distinct()
-    return u.select(
-        "url",
-        url_rules.auction_date_from_url("url").alias("auction_date"),
-        url_rules.borough_from_url("url").alias("borough"),
-        url_rules.location_order_from_url("url").alias("location_order"),
-        url_rules.date_status("url").alias("date_status"),
-    )
+    return urls.select("url").distinct().select("url", *url_fields())
 
 
 def _has_content(cells: DataFrame, pages: DataFrame) -> DataFrame:
@@ -203,9 +203,9 @@ def lots_for_candidates(
     auction date, borough and location order.
     """
     admitted = admit_documents(fetches).filter("admitted").join(candidates.select("url"), "url", "left_semi")
-    routes = route_extraction(admitted, cells.join(candidates.select("url"), "url", "left_semi"))
-    meta = parse_auction_urls(routes).filter(F.col("date_status") == "ok")
-    routes = routes.join(meta.select("url"), "url", "left_semi")
+    routes = route_extraction(admitted, cells)
+    routes = routes.select("url", "route", *url_fields()).filter(F.col("date_status") == "ok")
+    meta = routes.drop("route")
 
     from_table = table_lots(routes, cells)
     text_urls = routes.filter(F.col("route") == "text").select("url")
