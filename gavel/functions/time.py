@@ -60,3 +60,9 @@ def month_start(day: Column | str) -> Column:
     """First day of the calendar month of a date column."""
     c = F.col(day) if isinstance(day, str) else day
     return F.trunc(c, "month")
+
+
+def iso_date(day: Column | str) -> Column:
+    """ISO-8601 text of a date, as written in the catalog export."""
+    c = F.col(day) if isinstance(day, str) else day
+    return F.date_format(c, "yyyy-MM-dd")

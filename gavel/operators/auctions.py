@@ -251,3 +251,53 @@ def approx_distinct_vins_by_month(staging: DataFrame, lg_config_k: int = 14) ->
         F.count(F.lit(1)).alias("lots"),
         F.hll_sketch_estimate(F.hll_sketch_agg("vin", lg_config_k)).cast("double").alias("approx_vins"),
     )
+
+
+def stale_backlog_by_auction(
+    staging: DataFrame,
+    decoded: DataFrame,
+    aggregates: DataFrame,
+    pages: DataFrame,
+    as_of: str | dt.date,
+    months: int = 6,
+) -> DataFrame:
+    """Per upcoming auction: decoded lots, lots whose vehicle needs fresh prices, the distinct
+    stale vehicles, and how many of those already have a listing page to read.
+
+    Orders the price job's scraping work by auction date.
+    """
+    lots = _upcoming_decoded(staging, decoded, as_of)
+    stale = stale_vehicles(staging, decoded, aggregates, as_of, months).withColumn("_stale", F.lit(True))
+    with_page = pages.select(*VEHICLE_KEY).distinct().withColumn("_page", F.lit(True))
+    flagged = lots.join(stale, VEHICLE_KEY, "left").join(with_page, VEHICLE_KEY, "left")
+    stale_key = F.when(F.col("_stale"), F.struct(*VEHICLE_KEY))
+    return flagged.groupBy("auction_date", "borough", "location_order").agg(
+        F.count(F.lit(1)).alias("lots"),
+        F.count_if(F.col("_stale").isNotNull()).alias("stale_lots"),
+        F.count_distinct(stale_key).alias("stale_vehicles"),
+        F.count_distinct(F.when(F.col("_page"), stale_key)).alias("stale_with_page"),
+    )
+
+
+def vin_history(staging: DataFrame) -> DataFrame:
+    """Each appearance (vin, url, auction_date) of a vehicle, numbered in date order, with its
+    lot rows and the distinct plates and normalised lienholders staged there.
+
+    The window numbers distinct appearances per VIN, which are bounded by the
+    number of auctions, not by the number of rows.
+    """
+    per_appearance = staging.groupBy("vin", "url", "auction_date").agg(
+        F.count(F.lit(1)).alias("lots"),
+        F.array_sort(F.collect_set("license_plate")).alias("plates"),
+        F.array_sort(F.collect_set(normalise_lienholder(F.col("lienholder_name")))).alias("lienholders"),
+    )
+    w = Window.partitionBy("vin").orderBy("auction_date", "url")
+    return per_appearance.select(
+        "vin",
+        F.row_number().over(w).cast("int").alias("appearance"),
+        "auction_date",
+        "url",
+        "lots",
+        "plates",
+        "lienholders",
+    )

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from gavel.schemas import DECODED_ATTRIBUTES
+from gavel.schemas import AUCTION_LIST_DECODED, DECODED_ATTRIBUTES
 
 SENTINEL = "Not Applicable"
 
@@ -31,6 +32,31 @@ def _value_at_lowest_ordinal(variable: str):
     return F.min_by(F.col("value"), F.when(F.col("variable") == variable, F.col("ordinal")))
 
 
+def lookup_vin_attributes(vins: DataFrame, attributes: DataFrame) -> DataFrame:
+    """The decoder rows of the given VINs: one join for the whole batch."""
+    return attributes.join(vins.select("vin"), "vin", "left_semi")
+
+
+def pivot_attributes(rows: DataFrame, columns: list[tuple[str, str]], extras: list[str]) -> DataFrame:
+    """One row per VIN; each (column, variable) holds the variable's value at the lowest ordinal."""
+    aggs = [_value_at_lowest_ordinal(v).alias(c) for c, v in columns]
+    aggs += [_value_at_lowest_ordinal(v).alias(f"_x{i}") for i, v in enumerate(extras)]
+    return rows.groupBy("vin").agg(*aggs)
+
+
+def fill_sentinel(wide: DataFrame, columns: list[str], sentinel: str = SENTINEL) -> DataFrame:
+    """Null attributes become the sentinel text; empty strings stay."""
+    return wide.select("vin", *[F.coalesce(F.col(c), F.lit(sentinel)).alias(c) for c in columns])
+
+
+def conform_to_target(df: DataFrame, target: T.StructType) -> DataFrame:
+    """Keep exactly the target's columns, in its order and types; never widen the target.
+
+    Incoming columns the target lacks are the drift report's business.
+    """
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+
+
 def attributes_wide(
     vins: DataFrame,
     attributes: DataFrame,
@@ -44,15 +70,10 @@ def attributes_wide(
     tell apart); they feed the drift report. VINs without decoder rows get
     every column filled.
     """
-    rows = attributes.join(vins.select("vin"), "vin", "left_semi")
     extras = list(extra_variables or [])
-    aggs = [_value_at_lowest_ordinal(v).alias(c) for c, v in columns]
-    aggs += [_value_at_lowest_ordinal(v).alias(f"_x{i}") for i, v in enumerate(extras)]
-    per_vin = rows.groupBy("vin").agg(*aggs)
+    per_vin = pivot_attributes(lookup_vin_attributes(vins, attributes), columns, extras)
     out_cols = [c for c, _ in columns] + [f"_x{i}" for i in range(len(extras))]
-    return vins.select("vin").join(per_vin, "vin", "left").select(
-        "vin", *[F.coalesce(F.col(c), F.lit(SENTINEL)).alias(c) for c in out_cols]
-    )
+    return fill_sentinel(vins.select("vin").join(per_vin, "vin", "left"), out_cols)
 
 
 def unknown_variables(
@@ -88,10 +109,11 @@ def drift_rows(wide: DataFrame, dropped: list[str]) -> DataFrame:
     ).select("vin", "column", "value")
 
 
-def decoded_rows(wide: DataFrame, columns: list[tuple[str, str]] = DECODED_ATTRIBUTES) -> DataFrame:
-    return wide.select("vin", *[c for c, _ in columns])
+def decoded_rows(wide: DataFrame, target: T.StructType = AUCTION_LIST_DECODED) -> DataFrame:
+    """The batch shaped to the decoded table."""
+    return conform_to_target(wide, target)
 
 
 def redecode_all(attributes: DataFrame, columns: list[tuple[str, str]] = DECODED_ATTRIBUTES) -> DataFrame:
     """Decoded rows rebuilt for every VIN that has decoder rows."""
-    return attributes_wide(attributes.select("vin").distinct(), attributes, columns)
+    return decoded_rows(attributes_wide(attributes.select("vin").distinct(), attributes, columns))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gavel.functions import lots as lot_rules
 from gavel.functions import urls as url_rules
 from gavel.functions.time import as_utc_timestamp
-from gavel.schemas import STAGING_COLUMNS
+from gavel.schemas import AUCTION_LIST_STAGING
 from gavel.sources.markup import links_column, spread_for_python
 
 DEFAULT_PREFIX = "https://www.treasury-auctions.example"
@@ -211,9 +211,35 @@ def lots_for_candidates(
     text_urls = routes.filter(F.col("route") == "text").select("url")
     texts = assemble_text(pages.join(text_urls, "url", "left_semi"), page_sep)
     from_text = parse_lot_lines(texts)
-    lots = from_table.select(*_LOT_FIELDS).unionByName(from_text.select(*_LOT_FIELDS))
-    lots = lots.filter(F.col("vin").isNotNull() & (F.col("vin") != "VEHICLE ID"))
-    return lots.join(meta.drop("date_status"), "url", "inner").select(*STAGING_COLUMNS)
+    lots = drop_non_lot_rows(union_batches(from_table.select(*_LOT_FIELDS), from_text.select(*_LOT_FIELDS)))
+    return conform_lots(attach_document_metadata(lots, meta.drop("date_status")))
 
 
 _LOT_FIELDS = ["url", *lot_rules.LOT_FIELDS]
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Union by column name; columns missing from a batch become null and repeats stay."""
+    result = batches[0]
+    for batch in batches[1:]:
+        result = result.unionByName(batch, allowMissingColumns=True)
+    return result
+
+
+def drop_non_lot_rows(lots: DataFrame) -> DataFrame:
+    """Rows without a VIN, or repeating the 'VEHICLE ID' header, are not lots."""
+    return lots.filter(F.col("vin").isNotNull() & (F.col("vin") != "VEHICLE ID"))
+
+
+def attach_document_metadata(lots: DataFrame, documents: DataFrame) -> DataFrame:
+    """Adds each document's auction_date, borough and location_order to its lots.
+
+    `documents` holds one row per URL, so this is a join that adaptive
+    execution broadcasts when the batch of documents is small.
+    """
+    return lots.join(documents.select("url", "auction_date", "borough", "location_order"), "url", "inner")
+
+
+def conform_lots(lots: DataFrame) -> DataFrame:
+    """The eleven staging columns in table order and types."""
+    return lots.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in AUCTION_LIST_STAGING.fields])

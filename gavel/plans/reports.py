@@ -132,44 +132,54 @@ def decode_error_vins(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Staged lots ----------------------------------------------------------------
 
 def auction_volume_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lots, distinct vehicles and distinct auctions per month and borough."""
     return auctions.auction_volume_by_month(_t(spark, tables_dir, "auction_list_staging"))
 
 
 def lot_counts_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lot counts by borough, year and month with subtotals and a grand total."""
     return auctions.lot_counts_rollup(_t(spark, tables_dir, "auction_list_staging"))
 
 
 def relisted_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles offered in more than one auction, with how often and over what span."""
     return auctions.relisted_vehicles(_t(spark, tables_dir, "auction_list_staging"))
 
 
 def relist_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each auction appearance of a vehicle with its previous auction date and the gap in days."""
     return auctions.relist_intervals(_t(spark, tables_dir, "auction_list_staging"))
 
 
 def lienholder_share_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of lots per borough that carry a lienholder."""
     return auctions.lienholder_share_by_borough(_t(spark, tables_dir, "auction_list_staging"))
 
 
 def top_lienholders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten lienholders with the most lots, names normalised."""
     return auctions.top_lienholders(_t(spark, tables_dir, "auction_list_staging"))
 
 
 def registration_state_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lots per registration state and their share of all lots."""
     return auctions.registration_state_mix(_t(spark, tables_dir, "auction_list_staging"))
 
 
 def vehicle_age_at_auction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lots, mean and median vehicle age per auction year."""
     return auctions.vehicle_age_at_auction(_t(spark, tables_dir, "auction_list_staging"))
 
 
 def body_class_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lot counts by borough and decoded body class."""
     return auctions.body_class_by_borough(
         _t(spark, tables_dir, "auction_list_staging"), _t(spark, tables_dir, "auction_list_decoded")
     )
 
 
 def auction_value_estimate(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Expected market value of each upcoming auction from stored median prices."""
     return auctions.auction_value_estimate(
         _t(spark, tables_dir, "auction_list_staging"),
         _t(spark, tables_dir, "auction_list_decoded"),
@@ -179,6 +189,7 @@ def auction_value_estimate(spark: SparkSession, tables_dir: str, as_of: str = DE
 
 
 def price_coverage_upcoming(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, months: int = 6) -> DataFrame:
+    """Per upcoming auction month, how many distinct vehicles already have fresh statistics."""
     return auctions.price_coverage_upcoming(
         _t(spark, tables_dir, "auction_list_staging"),
         _t(spark, tables_dir, "auction_list_decoded"),
@@ -189,6 +200,7 @@ def price_coverage_upcoming(spark: SparkSession, tables_dir: str, as_of: str = D
 
 
 def price_at_auction(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, months: int = 6) -> DataFrame:
+    """Market price of each upcoming lot from observations of the six months before its auction."""
     return auctions.price_at_auction(
         _t(spark, tables_dir, "auction_list_staging"),
         _t(spark, tables_dir, "auction_list_decoded"),
@@ -199,18 +211,22 @@ def price_at_auction(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_
 
 
 def duplicate_lot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging rows loaded more than once, with their number of copies."""
     return quality.duplicate_lot_rows(_t(spark, tables_dir, "auction_list_staging"))
 
 
 def url_date_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged lots whose stored date, borough or location order disagree with the URL rules."""
     return quality.url_date_audit(_t(spark, tables_dir, "auction_list_staging"))
 
 
 def vin_check_digit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formedness and check digit of every staged VIN, with its lot count."""
     return quality.vin_check_digit_report(_t(spark, tables_dir, "auction_list_staging"))
 
 
 def vehicle_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged VINs grouped by shared plate and state, to the transitive closure."""
     return identity.vehicle_identity_groups(_t(spark, tables_dir, "auction_list_staging"))
 
 
@@ -228,6 +244,7 @@ def validate_stored_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Prices ----------------------------------------------------------------------
 
 def stale_vehicles(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, months: int = 6) -> DataFrame:
+    """Upcoming vehicles whose statistics are missing, undated or older than the cut-off."""
     return pricing.stale_vehicles(
         _t(spark, tables_dir, "auction_list_staging"),
         _t(spark, tables_dir, "auction_list_decoded"),
@@ -238,70 +255,104 @@ def stale_vehicles(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
 
 
 def listing_search_urls(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, base: str = "https://www.listings.example") -> DataFrame:
+    """The market search address the price job would open for each stale vehicle."""
     return pricing.listing_search_urls(stale_vehicles(spark, tables_dir, as_of), base)
 
 
 def extract_listing_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw price and mileage texts of every listing card of every scraped page."""
     return pricing.extract_listing_fields(_t(spark, tables_dir, "listing_pages"))
 
 
 def listing_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price and mileage statistics of each vehicle's latest listing page."""
     latest = pricing.latest_pages(_t(spark, tables_dir, "listing_pages"))
     return pricing.sample_stats(pricing.parsed_samples(pricing.extract_listing_fields(latest)))
 
 
 def pair_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positional (price, mileage) pairs of each vehicle's latest listing page."""
     latest = pricing.latest_pages(_t(spark, tables_dir, "listing_pages"))
     return pricing.pair_observations(pricing.parsed_samples(pricing.extract_listing_fields(latest)))
 
 
 def price_text_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price and mileage statistics of each vehicle's latest listing page."""
     return observations.price_text_audit(pricing.extract_listing_fields(_t(spark, tables_dir, "listing_pages")))
 
 
 def observation_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positional (price, mileage) pairs of each vehicle's latest listing page."""
     return observations.observation_stats(_t(spark, tables_dir, "car_prices"))
 
 
 def aggregate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often scraped price and mileage texts fail to parse, per kind."""
     return observations.aggregate_drift(_t(spark, tables_dir, "car_aggregates"), _t(spark, tables_dir, "car_prices"))
 
 
 def depreciation_curve(spark: SparkSession, tables_dir: str, ref_year: int = 2026) -> DataFrame:
+    """Market statistics per vehicle recomputed from all stored observations."""
     return observations.depreciation_curve(_t(spark, tables_dir, "car_prices"), ref_year)
 
 
 def mileage_price_slope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each stored median price has drifted from the median of its observations."""
     return observations.mileage_price_slope(_t(spark, tables_dir, "car_prices"))
 
 
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed prices by vehicle age, per make and model."""
     return observations.price_outliers(_t(spark, tables_dir, "car_prices"))
 
 
 def make_price_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares price lost per mile for each vehicle."""
     return observations.make_price_leaders(_t(spark, tables_dir, "car_prices"))
 
 
 def observation_freshness(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, months: int = 6) -> DataFrame:
+    """Observations far outside their vehicle's interquartile range."""
     return observations.observation_freshness(_t(spark, tables_dir, "car_prices"), as_of, months)
 
 
 def observation_key_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most expensive models of each make by median observed price."""
     return observations.observation_key_skew(_t(spark, tables_dir, "car_prices"))
 
 
 def price_band_histogram(spark: SparkSession, tables_dir: str, width: int = 5000) -> DataFrame:
+    """How current the stored observations of each vehicle are."""
     return observations.price_band_histogram(_t(spark, tables_dir, "car_prices"), width)
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vehicles holding the most observations and their share of all rows."""
     return observations.approx_price_quantiles(_t(spark, tables_dir, "car_prices"))
 
 
 def approx_top_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed prices per make in bands of a fixed width."""
     return observations.approx_top_vehicles(_t(spark, tables_dir, "car_prices"))
 
 
 def approx_distinct_vins_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th price percentiles per vehicle."""
     return auctions.approx_distinct_vins_by_month(_t(spark, tables_dir, "auction_list_staging"))
+
+
+def stale_backlog_by_auction(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, months: int = 6) -> DataFrame:
+    """Per upcoming auction: lots needing fresh prices and whether pages exist for them."""
+    return auctions.stale_backlog_by_auction(
+        _t(spark, tables_dir, "auction_list_staging"),
+        _t(spark, tables_dir, "auction_list_decoded"),
+        _t(spark, tables_dir, "car_aggregates"),
+        _t(spark, tables_dir, "listing_pages"),
+        as_of,
+        months,
+    )
+
+
+def vin_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every auction appearance of every staged vehicle, in date order."""
+    return auctions.vin_history(_t(spark, tables_dir, "auction_list_staging"))
