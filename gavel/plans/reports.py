@@ -277,67 +277,67 @@ def pair_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_text_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Price and mileage statistics of each vehicle's latest listing page."""
+    """How often scraped price and mileage texts fail to parse, per kind."""
     return observations.price_text_audit(pricing.extract_listing_fields(_t(spark, tables_dir, "listing_pages")))
 
 
 def observation_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Positional (price, mileage) pairs of each vehicle's latest listing page."""
+    """Market statistics per vehicle recomputed from all stored observations."""
     return observations.observation_stats(_t(spark, tables_dir, "car_prices"))
 
 
 def aggregate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often scraped price and mileage texts fail to parse, per kind."""
+    """How far each stored median price has drifted from the median of its observations."""
     return observations.aggregate_drift(_t(spark, tables_dir, "car_aggregates"), _t(spark, tables_dir, "car_prices"))
 
 
 def depreciation_curve(spark: SparkSession, tables_dir: str, ref_year: int = 2026) -> DataFrame:
-    """Market statistics per vehicle recomputed from all stored observations."""
+    """Observed prices by vehicle age, per make and model."""
     return observations.depreciation_curve(_t(spark, tables_dir, "car_prices"), ref_year)
 
 
 def mileage_price_slope(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How far each stored median price has drifted from the median of its observations."""
+    """Least-squares price lost per mile for each vehicle."""
     return observations.mileage_price_slope(_t(spark, tables_dir, "car_prices"))
 
 
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Observed prices by vehicle age, per make and model."""
+    """Observations far outside their vehicle's interquartile range."""
     return observations.price_outliers(_t(spark, tables_dir, "car_prices"))
 
 
 def make_price_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Least-squares price lost per mile for each vehicle."""
+    """The three most expensive models of each make by median observed price."""
     return observations.make_price_leaders(_t(spark, tables_dir, "car_prices"))
 
 
 def observation_freshness(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, months: int = 6) -> DataFrame:
-    """Observations far outside their vehicle's interquartile range."""
+    """How current the stored observations of each vehicle are."""
     return observations.observation_freshness(_t(spark, tables_dir, "car_prices"), as_of, months)
 
 
 def observation_key_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three most expensive models of each make by median observed price."""
+    """The vehicles holding the most observations and their share of all rows."""
     return observations.observation_key_skew(_t(spark, tables_dir, "car_prices"))
 
 
 def price_band_histogram(spark: SparkSession, tables_dir: str, width: int = 5000) -> DataFrame:
-    """How current the stored observations of each vehicle are."""
+    """Observed prices per make in bands of a fixed width."""
     return observations.price_band_histogram(_t(spark, tables_dir, "car_prices"), width)
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vehicles holding the most observations and their share of all rows."""
+    """Approximate 10th, 50th and 90th price percentiles per vehicle."""
     return observations.approx_price_quantiles(_t(spark, tables_dir, "car_prices"))
 
 
 def approx_top_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Observed prices per make in bands of a fixed width."""
+    """The most observed vehicles, found with a bounded-memory frequent-items pass."""
     return observations.approx_top_vehicles(_t(spark, tables_dir, "car_prices"))
 
 
 def approx_distinct_vins_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate 10th, 50th and 90th price percentiles per vehicle."""
+    """Approximate distinct vehicles per month and borough, with exact lot counts."""
     return auctions.approx_distinct_vins_by_month(_t(spark, tables_dir, "auction_list_staging"))
 
 
