@@ -14,6 +14,7 @@ from gavel.operators.catalog import upcoming_lots
 from gavel.operators.decode import SENTINEL
 from gavel.operators.pricing import stale_vehicles
 from gavel.schemas import VEHICLE_KEY
+from gavel.sources.tables import materialise
 
 # Upper bound on distinct upcoming (vehicle, auction date) pairs for which the
 # time-range join broadcasts the pairs instead of shuffling the observations.
@@ -220,6 +221,7 @@ def price_at_auction(
         F.add_months("auction_date", -months).cast("timestamp_ntz").alias("_from"),
         F.col("auction_date").cast("timestamp_ntz").alias("_until"),
     )
+    targets = materialise(targets, "range-join-targets")
     if targets.count() <= broadcast_rows:
         targets = F.broadcast(targets)
     obs = prices.select(*VEHICLE_KEY, "price", utc_wall_clock("last_updated").alias("_at"))

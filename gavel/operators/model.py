@@ -4,9 +4,11 @@ Per vehicle (make, model, year) the model is log(price) = a + b * mileage:
 `b` is the least-squares slope of log price on mileage over the vehicle's
 training rows (0 when its mileages do not vary) and `a` is the median of
 log(price) - b * mileage, which makes the fit robust to outlying listings.
-Vehicles absent from training fall back to the same fit over all rows. All
-coefficients come from combinable aggregates and mergeable quantile sketches,
-so a vehicle holding a large share of the rows is reduced map-side.
+Vehicles absent from training fall back to the row-weighted mean slope and
+row-weighted median intercept of all vehicles, computed from the small
+coefficient table. All coefficients come from combinable aggregates and
+mergeable quantile sketches, so a vehicle holding a large share of the rows
+is reduced map-side.
 """
 
 from __future__ import annotations
@@ -81,10 +83,13 @@ def training_rows(prices: DataFrame, train_before: str | dt.datetime) -> DataFra
 
 
 def train_price_model(prices: DataFrame, train_before: str | dt.datetime = "2025-01-01") -> PriceModel:
+    """Fit per-vehicle coefficients and the all-rows fallback; coefficients are written once."""
     rows = training_rows(prices, train_before)
-    coefficients = _slope_and_intercept(rows, VEHICLE_KEY)
-    overall = rows.select(F.lit(1).alias("_all"), "price", "mileage")
-    fallback = _slope_and_intercept(overall, ["_all"]).first()
+    coefficients = materialise(_slope_and_intercept(rows, VEHICLE_KEY), "model-coefficients")
+    fallback = coefficients.agg(
+        F.percentile(F.col("a"), F.lit(0.5), F.col("n")).alias("a"),
+        (F.sum(F.col("b") * F.col("n")) / F.sum("n")).alias("b"),
+    ).first()
     a = float(fallback["a"]) if fallback and fallback["a"] is not None else 0.0
     b = float(fallback["b"]) if fallback and fallback["b"] is not None else 0.0
     return PriceModel(coefficients, a, b)

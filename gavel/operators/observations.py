@@ -18,6 +18,7 @@ from gavel.functions import prices as price_rules
 from gavel.functions.stats import exact_distribution
 from gavel.functions.time import freshness_cutoff
 from gavel.schemas import VEHICLE_KEY
+from gavel.sources.tables import materialise
 
 # Upper bound on vehicles whose per-vehicle quartiles are broadcast back to the
 # observations; above it the join shuffles and adaptive execution splits skew.
@@ -106,6 +107,7 @@ def price_outliers(prices: DataFrame, min_rows: int = 4, fence: float = 1.5, bro
     quartiles = dist.filter(F.col("price_rows") >= min_rows).select(
         *VEHICLE_KEY, F.col("price_q0").alias("q1"), F.col("price_q1").alias("q3")
     )
+    quartiles = materialise(quartiles, "quartiles")
     if quartiles.count() <= broadcast_rows:
         quartiles = F.broadcast(quartiles)
     iqr = F.col("q3") - F.col("q1")
