@@ -19,6 +19,7 @@ from gavel.functions import urls as url_rules
 from gavel.functions.time import as_utc_timestamp
 from gavel.schemas import AUCTION_LIST_STAGING
 from gavel.sources.markup import links_column, spread_for_python
+from gavel.sources.tables import materialise
 
 DEFAULT_PREFIX = "https://www.treasury-auctions.example"
 
@@ -190,6 +191,18 @@ def build_ledger(
     )
 
 
+def candidate_routes(candidates: DataFrame, fetches: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per admitted, dated candidate URL: its route and the fields read from the URL.
+
+    One small row per document; lot extraction uses it three times, so it is
+    written once rather than recomputed.
+    """
+    admitted = admit_documents(fetches).filter("admitted").join(candidates.select("url"), "url", "left_semi")
+    routes = route_extraction(admitted, cells)
+    routes = routes.select("url", "route", *url_fields()).filter(F.col("date_status") == "ok")
+    return materialise(routes, "ingest-routes")
+
+
 def lots_for_candidates(
     candidates: DataFrame,
     fetches: DataFrame,
@@ -202,9 +215,7 @@ def lots_for_candidates(
     The route decides between table cells and page text; the URL supplies the
     auction date, borough and location order.
     """
-    admitted = admit_documents(fetches).filter("admitted").join(candidates.select("url"), "url", "left_semi")
-    routes = route_extraction(admitted, cells)
-    routes = routes.select("url", "route", *url_fields()).filter(F.col("date_status") == "ok")
+    routes = candidate_routes(candidates, fetches, cells)
     meta = routes.drop("route")
 
     from_table = table_lots(routes, cells)
