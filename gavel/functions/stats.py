@@ -13,8 +13,9 @@ the number of rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _F, _V, _C = "_field", "_value", "_count"
@@ -72,6 +73,33 @@ def exact_distribution(
     return per_key
 
 
+def nearest_rank_quantiles(
+    df: DataFrame, keys: Sequence[str], value: str, probabilities: Sequence[float]
+) -> DataFrame:
+    """Per key: n (rows) and, for each p, the nearest-rank percentile: the smallest value
+    whose cumulative count reaches ceil(p * n) (at least 1). Output columns q0, q1, ...
+
+    Rows are counted per (key, value) first, so the window that accumulates
+    counts sorts one row per distinct value of a key, never its raw rows.
+    """
+    hist = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias(_C))
+    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*keys)
+    cum = hist.select(
+        *keys,
+        value,
+        F.sum(_C).over(running).alias("_cum"),
+        F.sum(_C).over(whole).alias("_n"),
+    )
+    picks = []
+    for i, p in enumerate(probabilities):
+        # Decimal arithmetic: 0.1 * 30 must give rank 3, not the 4 of floating point.
+        exact_p = F.lit(Decimal(str(p))).cast("decimal(20,10)")
+        target = F.greatest(F.lit(1), F.ceil(F.col("_n").cast("decimal(28,0)") * exact_p))
+        picks.append(F.min(F.when(F.col("_cum") >= target, F.col(value))).alias(f"q{i}"))
+    return cum.groupBy(*keys).agg(F.max("_n").alias("n"), *picks)
+
+
 def array_median(values: Column) -> Column:
     """Exact median of the non-null elements of a small array (one row's own list)."""
     present = F.array_sort(F.filter(values, lambda x: x.isNotNull()))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions import prices as price_rules
-from gavel.functions.stats import exact_distribution
+from gavel.functions.stats import exact_distribution, nearest_rank_quantiles
 from gavel.functions.time import freshness_cutoff
 from gavel.schemas import VEHICLE_KEY
 from gavel.sources.tables import materialise
@@ -161,19 +161,22 @@ def price_band_histogram(prices: DataFrame, width: int = 5000) -> DataFrame:
     return prices.groupBy("make", band.alias("band_start")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def approx_price_quantiles(prices: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """10th, 50th and 90th price percentiles per vehicle from mergeable quantile sketches.
+def approx_price_quantiles(prices: DataFrame) -> DataFrame:
+    """10th, 50th and 90th nearest-rank price percentiles per vehicle.
 
-    With `accuracy` 10,000 the rank error is at most n/10,000, so vehicles with
-    up to 100 rows get the exact nearest-rank value.
+    Rows are counted per (vehicle, price) first, so a vehicle holding a large
+    share of all rows is spread over the whole cluster, and the percentiles are
+    then read off each vehicle's distinct prices. The result is exact, which
+    meets any approximation bound; a quantile sketch per vehicle would instead
+    merge one sketch per map task in a single reducer for the hot vehicle.
     """
-    q = F.percentile_approx("price", [0.1, 0.5, 0.9], accuracy)
-    return prices.groupBy(*VEHICLE_KEY).agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+    q = nearest_rank_quantiles(prices, VEHICLE_KEY, "price", (0.1, 0.5, 0.9))
+    return q.select(
         *VEHICLE_KEY,
         "n",
-        F.col("_q")[0].cast("double").alias("p10"),
-        F.col("_q")[1].cast("double").alias("p50"),
-        F.col("_q")[2].cast("double").alias("p90"),
+        F.col("q0").cast("double").alias("p10"),
+        F.col("q1").cast("double").alias("p50"),
+        F.col("q2").cast("double").alias("p90"),
     )
 
 

@@ -327,7 +327,7 @@ def price_band_histogram(spark: SparkSession, tables_dir: str, width: int = 5000
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate 10th, 50th and 90th price percentiles per vehicle."""
+    """10th, 50th and 90th nearest-rank price percentiles per vehicle, skew-safe (and exact)."""
     return observations.approx_price_quantiles(_t(spark, tables_dir, "car_prices"))
 
 

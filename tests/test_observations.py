@@ -3,6 +3,7 @@
 import collections
 import math
 import statistics
+from fractions import Fraction
 
 import pandas as pd
 from support import tables_dir
@@ -30,6 +31,15 @@ def _prices_by_key(spark, folder):
     return by_key
 
 
+def test_nearest_rank_uses_exact_arithmetic(spark):
+    from gavel.functions.stats import nearest_rank_quantiles
+
+    rows = [("k", v) for v in range(1, 31)] + [("j", v) for v in range(1, 11)]
+    got = {r["k"]: r for r in nearest_rank_quantiles(spark.createDataFrame(rows, "k string, v long"), ["k"], "v", (0.1, 0.9)).collect()}
+    assert (got["k"]["q0"], got["k"]["q1"]) == (3, 27)
+    assert (got["j"]["q0"], got["j"]["q1"]) == (1, 9)
+
+
 def test_approx_quantiles_within_rank_bounds(spark):
     folder = tables_dir("sf0.01")
     by_key = _prices_by_key(spark, folder)
@@ -40,7 +50,7 @@ def test_approx_quantiles_within_rank_bounds(spark):
         n = len(values)
         assert r["n"] == n
         for p, col in ((0.1, "p10"), (0.5, "p50"), (0.9, "p90")):
-            exact_rank = max(1, math.ceil(p * n))
+            exact_rank = max(1, math.ceil(Fraction(str(p)) * n))
             exact = values[exact_rank - 1]
             v = r[col]
             if n <= 100:
