@@ -160,9 +160,9 @@ def ingest_lots(
     cells = read_input(spark, inputs_dir, "document_cells")
     pages = read_input(spark, inputs_dir, "document_pages")
     fetches = read_stream(spark, source_dir, "fetches", files_per_trigger).dropDuplicates(["url"])
+    links = materialise(ing.extract_links(index_pages, prefix).select("url").distinct(), "stream-links")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        links = ing.extract_links(index_pages, prefix)
         candidates = ing.new_urls(links, store.read("url_list")).join(batch.select("url"), "url", "left_semi")
         candidates = materialise(candidates, "stream-candidates")
         if candidates.isEmpty():
