@@ -31,7 +31,7 @@ from gavel.operators import ingest as ing
 from gavel.operators import pricing as pr
 from gavel.plans.catalog import export_catalog
 from gavel.schemas import VEHICLE_KEY
-from gavel.sources.tables import TableStore, materialise, read_input
+from gavel.sources.tables import TableStore, list_dirs, materialise, read_input
 
 DEFAULT_RUN_TS = "2026-01-01T00:00:00+00:00"
 DEFAULT_AS_OF = "2026-01-01"
@@ -134,10 +134,17 @@ def compact_staging(store: TableStore) -> DataFrame:
     return store.replace("auction_list_staging", laid_out, partition_by=["auction_year", "auction_month"])
 
 
-def export_upcoming(store: TableStore, path: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Export the upcoming catalog as nested JSON Lines into a new folder."""
+def export_upcoming(store: TableStore, export_dir: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Export the upcoming catalog as nested JSON Lines.
+
+    Each run writes a new version folder `<export_dir>/catalog-<as_of>/v<N>`;
+    a version is complete once its `_SUCCESS` marker exists, so a rerun after
+    a stop simply writes the next version and never touches earlier ones.
+    """
     catalog = cat.upcoming_catalog(store.read("auction_list_staging"), store.read("auction_list_decoded"), as_of)
-    return export_catalog(catalog, path)
+    base = f"{export_dir.rstrip('/')}/catalog-{as_date(as_of).isoformat()}"
+    versions = [int(name[1:]) for name in list_dirs(store.spark, base) if name.startswith("v") and name[1:].isdigit()]
+    return export_catalog(catalog, f"{base}/v{max(versions, default=0) + 1:08d}")
 
 
 @dataclass
@@ -212,7 +219,7 @@ def nightly_refresh(
     """
     ingested = ingest_auctions(spark, inputs_dir, store, run_ts)
     decoded = decode_vins(spark, inputs_dir, store)
-    exported = export_upcoming(store, f"{export_dir}/catalog-{as_date(as_of).isoformat()}", as_of)
+    exported = export_upcoming(store, export_dir, as_of)
     priced = refresh_prices(spark, inputs_dir, store, as_of, run_ts)
     steps = [
         ("ingest", "auction_list_staging", ingested.lots.count()),

@@ -95,6 +95,11 @@ class _Fs:
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of `path` on any Hadoop file system; [] when it does not exist."""
+    return _Fs(spark).list_dirs(path)
+
+
 class TableStore:
     """Stored auction tables under one root folder, optionally seeded from Parquet files.
 
