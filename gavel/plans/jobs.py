@@ -185,6 +185,22 @@ def _bounded(df: DataFrame, rows: int = UPSERT_BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def upsert_observations(store: TableStore, pairs: DataFrame, run_ts: str | dt.datetime) -> None:
+    """Upsert (price, mileage) pairs into the stored observations, rewriting only touched buckets.
+
+    The observation table is laid out by a hash bucket of the vehicle key, so
+    the pairs of this run's stale vehicles touch a few buckets; only those are
+    read, merged with the pairs and written as a new bucket version. The list
+    of touched buckets is bounded by the bucket count.
+    """
+    bucket = store.bucket_of("car_prices")
+    touched = sorted(r[0] for r in pairs.select(bucket.alias("b")).distinct().collect())
+    if not touched:
+        return
+    current = store.read("car_prices", buckets=touched)
+    store.replace_buckets("car_prices", pr.upsert_price_observations(current, _bounded(pairs), run_ts))
+
+
 def refresh_prices(
     spark: SparkSession,
     inputs_dir: str,
@@ -195,9 +211,8 @@ def refresh_prices(
 ) -> PriceResult:
     """Run the price job: upsert observations first, then aggregates. Returns both tables after."""
     batch = price_batch(spark, inputs_dir, store, as_of, months)
-    observations = store.replace(
-        "car_prices", pr.upsert_price_observations(store.read("car_prices"), _bounded(batch.pairs), run_ts)
-    )
+    upsert_observations(store, batch.pairs, run_ts)
+    observations = store.read("car_prices")
     aggregates = store.replace(
         "car_aggregates", pr.upsert_price_aggregates(store.read("car_aggregates"), _bounded(batch.stats), run_ts)
     )

@@ -11,7 +11,8 @@ leaves the table exactly as it was, and the next run simply starts again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gavel import schemas
@@ -103,10 +104,16 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 class TableStore:
     """Stored auction tables under one root folder, optionally seeded from Parquet files.
 
-    Layout: `<root>/<table>/v<NNNNNNNN>-append` and `<root>/<table>/v<NNNNNNNN>-snapshot`.
-    A table's content is its latest complete snapshot (or, before the first
-    snapshot, the seed file `<seed_dir>/<table>.parquet` if one exists) plus
-    every complete append written after that snapshot.
+    Layout: `<root>/<table>/v<NNNNNNNN>-<kind>` with kind `append`, `snapshot`
+    or `buckets`. A table's content is its latest complete snapshot (or, before
+    the first snapshot, the seed file `<seed_dir>/<table>.parquet`), with each
+    bucket replaced by the newest complete `buckets` version that holds it,
+    plus every complete append written after that snapshot.
+
+    Tables named in `schemas.BUCKETED` are written partitioned by a hash
+    bucket of their key (`schemas.BUCKET_COLUMN`), so `replace_buckets` can
+    rewrite only the buckets an upsert touches and a bucket filter reads only
+    those folders.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
@@ -135,21 +142,59 @@ class TableStore:
     def schema_of(self, name: str, schema: T.StructType | None = None) -> T.StructType:
         return schema if schema is not None else schemas.TABLES[name]
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The current content of a stored table."""
+    def bucket_of(self, name: str) -> Column | None:
+        """The bucket expression of a bucketed table, computed from its key columns."""
+        spec = schemas.BUCKETED.get(name)
+        if spec is None:
+            return None
+        keys, count = spec
+        return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(count)).cast("int")
+
+    def _bucket_dirs(self, version_path: str) -> dict[int, str]:
+        prefix = f"{schemas.BUCKET_COLUMN}="
+        return {
+            int(entry[len(prefix):]): f"{version_path}/{entry}"
+            for entry in self._fs.list_dirs(version_path)
+            if entry.startswith(prefix)
+        }
+
+    def read(self, name: str, schema: T.StructType | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """The current content of a stored table; for a bucketed table, optionally only some buckets."""
         schema = self.schema_of(name, schema)
+        bucket = self.bucket_of(name)
+        wanted = None if buckets is None else set(buckets)
         complete = [(n, k) for n, k, ok in self._versions(name) if ok]
         snapshots = [n for n, k in complete if k == "snapshot"]
+        start = snapshots[-1] if snapshots else 0
+        newest: dict[int, str] = {}
+        if bucket is not None:
+            for n, k in complete:
+                if k == "buckets" and n > start:
+                    newest.update(self._bucket_dirs(self._version_path(name, n, k)))
         parts: list[DataFrame] = []
-        start = 0
-        if snapshots:
-            start = snapshots[-1]
+        if snapshots and bucket is not None:
+            base = self._bucket_dirs(self._version_path(name, start, "snapshot"))
+            paths = [p for b, p in base.items() if b not in newest and (wanted is None or b in wanted)]
+            if paths:
+                parts.append(self._read_version(paths, schema))
+        elif snapshots:
             parts.append(self._read_version(self._version_path(name, start, "snapshot"), schema))
         elif self.seed_dir and self._fs.exists(f"{self.seed_dir}/{name}.parquet"):
-            parts.append(read_table(self.spark, f"{self.seed_dir}/{name}.parquet", schema))
+            seed = read_table(self.spark, f"{self.seed_dir}/{name}.parquet", schema)
+            if bucket is not None and newest:
+                seed = seed.filter(~bucket.isin(sorted(newest)))
+            if bucket is not None and wanted is not None:
+                seed = seed.filter(bucket.isin(sorted(wanted)))
+            parts.append(seed)
+        replaced = [p for b, p in newest.items() if wanted is None or b in wanted]
+        if replaced:
+            parts.append(self._read_version(replaced, schema))
         appends = [self._version_path(name, n, k) for n, k in complete if k == "append" and n > start]
         if appends:
-            parts.append(self._read_version(appends, schema))
+            added = self._read_version(appends, schema)
+            if bucket is not None and wanted is not None:
+                added = added.filter(bucket.isin(sorted(wanted)))
+            parts.append(added)
         if not parts:
             return self.spark.createDataFrame([], schema)
         result = parts[0]
@@ -181,24 +226,44 @@ class TableStore:
         ).parquet(path)
         return self._read_version(path, schema)
 
+    def _write_layout(self, name: str, df: DataFrame, path: str, schema: T.StructType, partition_by: list[str]) -> None:
+        columns = [df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]
+        bucket = self.bucket_of(name)
+        extra = list(partition_by)
+        if bucket is not None and not extra:
+            df = df.withColumn(schemas.BUCKET_COLUMN, bucket)
+            extra = [schemas.BUCKET_COLUMN]
+        writer = df.select(*columns, *extra).write.mode("errorifexists")
+        if extra:
+            writer = writer.partitionBy(*extra)
+        writer.parquet(path)
+
     def replace(
         self, name: str, df: DataFrame, partition_by: list[str] | None = None, schema: T.StructType | None = None
     ) -> DataFrame:
         """Write a full new copy of a table; readers switch to it only once it is complete.
 
         `partition_by` names derived columns of `df` to lay the copy out by;
-        they are not part of the table's columns.
+        they are not part of the table's columns. Bucketed tables are laid
+        out by their bucket when no other layout is given.
         """
         schema = self.schema_of(name, schema)
         path = self._version_path(name, self._next_version(name), "snapshot")
-        columns = [df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]
-        writer_df = df.select(*columns, *(partition_by or []))
-        writer = writer_df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        self._write_layout(name, df, path, schema, partition_by or [])
         return self._read_version(path, schema)
 
+    def replace_buckets(self, name: str, df: DataFrame) -> None:
+        """Write new contents for the buckets present in `df`; all other buckets stay as they are.
+
+        `df` must hold every row of each bucket it touches: a bucket's new
+        version replaces the old one whole once the write is complete.
+        """
+        if self.bucket_of(name) is None:
+            raise ValueError(f"{name} is not a bucketed table")
+        schema = self.schema_of(name)
+        path = self._version_path(name, self._next_version(name), "buckets")
+        self._write_layout(name, df, path, schema, [])
+
     def has_table(self, name: str) -> bool:
         if any(ok for _, _, ok in self._versions(name)):
             return True

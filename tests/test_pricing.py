@@ -1,6 +1,7 @@
 """Stale selection, listing statistics and pairing, upserts, and the price job."""
 
 import datetime as dt
+import os
 import statistics
 
 from support import tables_dir
@@ -149,3 +150,13 @@ def test_price_text_audit_matches_python(spark):
                 totals[field] = totals.get(field, 0) + 1
     got = {(r["field"], r["kind"]): (r["texts"], r["pages"], r["share"]) for r in reports.price_text_audit(spark, folder).collect()}
     assert got == {k: (n, len(page_sets[k]), n / totals[k[0]]) for k, n in texts.items()}
+
+
+def test_bucketed_upsert_equals_whole_table_upsert(spark, scratch):
+    folder = tables_dir("sf0.01")
+    store = TableStore(spark, scratch, seed_dir=folder)
+    result = jobs.refresh_prices(spark, folder, store)
+    stored = spark.read.parquet(f"{folder}/car_prices.parquet")
+    whole = pricing.upsert_price_observations(stored, result.batch.pairs, "2026-01-01T00:00:00+00:00")
+    assert sorted(map(tuple, result.observations.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
+    assert any(name.endswith("-buckets") for name in os.listdir(f"{scratch}/car_prices"))

@@ -31,3 +31,23 @@ def test_append_replace_and_incomplete_versions(spark, scratch):
     os.makedirs(f"{scratch}/store/url_list/v00000099-snapshot")
     assert sorted(r["url"] for r in store.read("url_list").collect()) == ["a", "b"]
     assert store.read_appends("url_list").count() == 3
+
+
+def test_bucket_versions_replace_only_touched_buckets(spark, scratch):
+    import datetime as dt
+
+    store = TableStore(spark, f"{scratch}/store")
+    rows = [(f"M{i}", "m", "2020", i, i, dt.datetime(2020, 1, 1)) for i in range(40)]
+    store.replace("car_prices", spark.createDataFrame(rows, schemas.CAR_PRICES))
+    bucket = store.bucket_of("car_prices")
+    first = store.read("car_prices").withColumn("b", bucket).collect()
+    touched = sorted({r["b"] for r in first if r["make"] in ("M1", "M2")})
+    changed = store.read("car_prices", buckets=touched).collect()
+    assert {r["make"] for r in changed} >= {"M1", "M2"}
+    assert all(r["make"] in {x["make"] for x in first if x["b"] in touched} for r in changed)
+    updated = [(r["make"], r["model"], r["year"], r["price"] + 1000, r["mileage"], r["last_updated"]) for r in changed]
+    store.replace_buckets("car_prices", spark.createDataFrame(updated, schemas.CAR_PRICES))
+    after = {r["make"]: r["price"] for r in store.read("car_prices").collect()}
+    assert len(after) == 40
+    for r in first:
+        assert after[r["make"]] == (r["price"] + 1000 if r["b"] in touched else r["price"])
