@@ -130,7 +130,7 @@ def compact_staging(store: TableStore) -> DataFrame:
     distinct = staging.distinct()
     laid_out = distinct.withColumn("auction_year", F.year("auction_date")).withColumn(
         "auction_month", F.month("auction_date")
-    ).repartition("auction_year", "auction_month")
+    )
     return store.replace("auction_list_staging", laid_out, partition_by=["auction_year", "auction_month"])
 
 

@@ -128,10 +128,13 @@ OBSERVATION_KEY = ["make", "model", "year", "price", "mileage"]
 STAGING_COLUMNS = [f.name for f in AUCTION_LIST_STAGING.fields]
 DECODED_COLUMNS = [f.name for f in AUCTION_LIST_DECODED.fields]
 
-# Stored tables laid out by a hash bucket of a key: (key columns, number of buckets).
-# An upsert then rewrites only the buckets its batch touches. The count is part
-# of the stored layout and must not change for an existing store.
-BUCKETED: dict[str, tuple[list[str], int]] = {
-    "car_prices": (VEHICLE_KEY, 256),
+# Stored tables laid out by a hash bucket of these key columns, so that an
+# upsert rewrites only the buckets its batch touches. The number of buckets is
+# chosen once per store from the table's size and then kept.
+BUCKETED: dict[str, list[str]] = {
+    "car_prices": VEHICLE_KEY,
 }
 BUCKET_COLUMN = "vehicle_bucket"
+ROWS_PER_BUCKET = 4_000_000
+MIN_BUCKETS = 8
+MAX_BUCKETS = 16_384

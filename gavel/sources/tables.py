@@ -88,6 +88,26 @@ class _Fs:
         p = self._path(path)
         return bool(p.getFileSystem(self._conf).exists(p))
 
+    def read_text(self, path: str) -> str | None:
+        """A small text file's content, or None when it does not exist."""
+        if not self.exists(path):
+            return None
+        p = self._path(path)
+        stream = p.getFileSystem(self._conf).open(p)
+        try:
+            return str(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small text file; fails if it already exists."""
+        p = self._path(path)
+        out = p.getFileSystem(self._conf).create(p, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
     def list_dirs(self, path: str) -> list[str]:
         p = self._path(path)
         fs = p.getFileSystem(self._conf)
@@ -142,12 +162,32 @@ class TableStore:
     def schema_of(self, name: str, schema: T.StructType | None = None) -> T.StructType:
         return schema if schema is not None else schemas.TABLES[name]
 
+    def bucket_count(self, name: str) -> int | None:
+        """Number of buckets of a bucketed table, fixed when its layout is first needed.
+
+        The count is the table's row count divided by `schemas.ROWS_PER_BUCKET`,
+        rounded up to a power of two within the configured bounds, and is kept
+        in `<root>/<table>/_layout` for every later write.
+        """
+        if name not in schemas.BUCKETED:
+            return None
+        layout = f"{self.root}/{name}/_layout"
+        stored = self._fs.read_text(layout)
+        if stored is not None:
+            return int(stored.strip())
+        rows = self._read_current(name, self.schema_of(name), None, None).count()
+        count = schemas.MIN_BUCKETS
+        while count * schemas.ROWS_PER_BUCKET < rows and count < schemas.MAX_BUCKETS:
+            count *= 2
+        self._fs.write_text(layout, str(count))
+        return count
+
     def bucket_of(self, name: str) -> Column | None:
         """The bucket expression of a bucketed table, computed from its key columns."""
-        spec = schemas.BUCKETED.get(name)
-        if spec is None:
+        count = self.bucket_count(name)
+        if count is None:
             return None
-        keys, count = spec
+        keys = schemas.BUCKETED[name]
         return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(count)).cast("int")
 
     def _bucket_dirs(self, version_path: str) -> dict[int, str]:
@@ -161,7 +201,15 @@ class TableStore:
     def read(self, name: str, schema: T.StructType | None = None, buckets: list[int] | None = None) -> DataFrame:
         """The current content of a stored table; for a bucketed table, optionally only some buckets."""
         schema = self.schema_of(name, schema)
-        bucket = self.bucket_of(name)
+        bucket = self.bucket_of(name) if buckets is not None or self._has_bucket_layout(name) else None
+        return self._read_current(name, schema, bucket, buckets)
+
+    def _has_bucket_layout(self, name: str) -> bool:
+        return name in schemas.BUCKETED and self._fs.exists(f"{self.root}/{name}/_layout")
+
+    def _read_current(
+        self, name: str, schema: T.StructType, bucket: Column | None, buckets: list[int] | None
+    ) -> DataFrame:
         wanted = None if buckets is None else set(buckets)
         complete = [(n, k) for n, k, ok in self._versions(name) if ok]
         snapshots = [n for n, k in complete if k == "snapshot"]
@@ -233,7 +281,12 @@ class TableStore:
         if bucket is not None and not extra:
             df = df.withColumn(schemas.BUCKET_COLUMN, bucket)
             extra = [schemas.BUCKET_COLUMN]
-        writer = df.select(*columns, *extra).write.mode("errorifexists")
+        out = df.select(*columns, *extra)
+        if extra:
+            # Few, reasonably sized files per partition folder: adaptive execution
+            # coalesces small partitions and splits a skewed one across tasks.
+            out = out.hint("rebalance", *extra)
+        writer = out.write.mode("errorifexists")
         if extra:
             writer = writer.partitionBy(*extra)
         writer.parquet(path)
