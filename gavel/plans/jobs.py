@@ -36,6 +36,10 @@ from gavel.sources.tables import TableStore, list_dirs, materialise, read_input
 DEFAULT_RUN_TS = "2026-01-01T00:00:00+00:00"
 DEFAULT_AS_OF = "2026-01-01"
 
+# Append-only tables are rewritten as one snapshot once this many small append
+# versions have piled up on top of their last snapshot.
+COMPACT_AFTER_APPENDS = 30
+
 # Incoming upsert batches up to this many rows are broadcast to the anti-join,
 # so the stored table is filtered map-side and never shuffled.
 UPSERT_BROADCAST_ROWS = 5_000_000
@@ -230,12 +234,17 @@ def nightly_refresh(
     """Ingest, decode, export and price refresh for one date, in that order.
 
     Each step picks up exactly the work that is still missing, so after a stop
-    at any point the whole chain can simply be started again.
+    at any point the whole chain can simply be started again. Append-only
+    tables with many small append versions are then compacted into one
+    snapshot; a stop during compaction leaves the table as it was.
     """
     ingested = ingest_auctions(spark, inputs_dir, store, run_ts)
     decoded = decode_vins(spark, inputs_dir, store)
     exported = export_upcoming(store, export_dir, as_of)
     priced = refresh_prices(spark, inputs_dir, store, as_of, run_ts)
+    for table in ("auction_list_staging", "url_list", "auction_list_decoded", "schema_drift_report"):
+        if store.appends_since_snapshot(table) >= COMPACT_AFTER_APPENDS:
+            store.compact(table)
     steps = [
         ("ingest", "auction_list_staging", ingested.lots.count()),
         ("ingest", "url_list", ingested.ledger.count()),

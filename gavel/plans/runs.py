@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from gavel.operators import model as price_model_ops
 from gavel.operators.catalog import upcoming_lots
 from gavel.plans import jobs
-
 from gavel.session import new_work_dir
 from gavel.sources.tables import TableStore, read_input
 
@@ -113,5 +112,3 @@ def price_model(
         )
     )
     return model.predict(lots, mileage).select("vin", "auction_date", "predicted_price")
-
-

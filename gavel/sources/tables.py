@@ -317,6 +317,16 @@ class TableStore:
         path = self._version_path(name, self._next_version(name), "buckets")
         self._write_layout(name, df, path, schema, [])
 
+    def appends_since_snapshot(self, name: str) -> int:
+        """Complete append versions on top of the latest snapshot (or the seed)."""
+        complete = [(n, k) for n, k, ok in self._versions(name) if ok]
+        start = max([n for n, k in complete if k == "snapshot"], default=0)
+        return sum(1 for n, k in complete if k == "append" and n > start)
+
+    def compact(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """Rewrite a table's current content as one snapshot, so reads open few files again."""
+        return self.replace(name, self.read(name, schema), schema=schema)
+
     def has_table(self, name: str) -> bool:
         if any(ok for _, _, ok in self._versions(name)):
             return True

@@ -51,3 +51,14 @@ def test_bucket_versions_replace_only_touched_buckets(spark, scratch):
     assert len(after) == 40
     for r in first:
         assert after[r["make"]] == (r["price"] + 1000 if r["b"] in touched else r["price"])
+
+
+def test_compaction_keeps_content(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    for i in range(3):
+        store.append("url_list", spark.createDataFrame([(f"u{i}", "loaded_url", None)], schemas.URL_LIST))
+    assert store.appends_since_snapshot("url_list") == 3
+    before = sorted(r["url"] for r in store.read("url_list").collect())
+    store.compact("url_list")
+    assert store.appends_since_snapshot("url_list") == 0
+    assert sorted(r["url"] for r in store.read("url_list").collect()) == before
