@@ -117,10 +117,15 @@ def parse_lot_lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def table_lots(routes: DataFrame, cells: DataFrame) -> DataFrame:
-    """Lots of table-route documents: seven-cell rows whose VIN cell is a value, not a header."""
+def table_lots(routes: DataFrame, cells: DataFrame, first_table_only: bool = False) -> DataFrame:
+    """Lots of table-route documents: seven-cell rows whose VIN cell is a value, not a header.
+
+    Rows of every detected table count; `first_table_only` keeps only table 0.
+    """
     table_urls = routes.filter(F.col("route") == "table").select("url")
     rows = cells.join(table_urls, "url", "left_semi")
+    if first_table_only:
+        rows = rows.filter(F.col("table_no") == 0)
     cell = [F.nullif(F.col("cells")[i], F.lit("")) for i in range(7)]
     vin_cell = F.col("cells")[5]
     keep = (F.size("cells") == 7) & vin_cell.isNotNull() & (vin_cell != "") & (vin_cell != "VEHICLE ID")

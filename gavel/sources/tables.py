@@ -56,6 +56,13 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, strict: boo
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_catalog_table(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
+    """Read a table registered in the session catalog, checking it against the declared schema."""
+    table = spark.table(name)
+    check_schema(table.schema, schema, name)
+    return table.select(*[F.col(f.name) for f in schema.fields])
+
+
 def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read `<tables_dir>/<name>.parquet` with the declared schema of `name`."""
     return read_table(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", schemas.TABLES[name])

@@ -50,3 +50,16 @@ def test_export_round_trip_equals_catalog(spark, scratch):
     )
     lines = spark.read.text(f"{scratch}/export").collect()
     assert all('"borough":' in line["value"] for line in lines)
+
+
+def test_order_catalog_sorts_nulls_last(spark):
+    staging = _staging(spark, [(10, "A", None, TODAY), (None, "B", None, TODAY), (2, "C", None, TODAY + dt.timedelta(days=1))])
+    cat = catalog.upcoming_catalog(staging, _decoded(spark, ["A", "B", "C"]), TODAY)
+    assert [r["lot_number"] for r in catalog.order_catalog(cat).collect()] == [10, None, 2]
+
+
+def test_iso_date_text(spark):
+    from gavel.functions.time import iso_date
+
+    df = spark.createDataFrame([(dt.date(2024, 5, 3),), (None,)], "d date")
+    assert [r[0] for r in df.select(iso_date("d")).collect()] == ["2024-05-03", None]

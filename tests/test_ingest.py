@@ -125,3 +125,13 @@ def test_ingest_job_twice_appends_nothing_more(spark, scratch):
     assert store.read("url_list").count() == spark.read.parquet(f"{folder}/url_list.parquet").count() + ledger_count
     statuses = {r["status"] for r in first.ledger.collect()}
     assert statuses <= {"loaded_url", "unreadable_document", "missing_date", "invalid_date"}
+
+
+def test_first_table_only(spark):
+    routes = spark.createDataFrame([("u", "table")], "url string, route string")
+    cells = spark.createDataFrame(
+        [("u", 0, 0, HEADERS), ("u", 0, 1, ["1", "2019", "K", "P", "NY", "V1", None]), ("u", 1, 0, ["2", "2019", "K", "P", "NY", "V2", None])],
+        schemas.DOCUMENT_CELLS,
+    )
+    assert sorted(r["vin"] for r in ingest.table_lots(routes, cells).collect()) == ["V1", "V2"]
+    assert [r["vin"] for r in ingest.table_lots(routes, cells, first_table_only=True).collect()] == ["V1"]

@@ -62,3 +62,13 @@ def test_compaction_keeps_content(spark, scratch):
     store.compact("url_list")
     assert store.appends_since_snapshot("url_list") == 0
     assert sorted(r["url"] for r in store.read("url_list").collect()) == before
+
+
+def test_catalog_table_read_is_checked(spark):
+    spark.createDataFrame([("u", "loaded_url", None)], schemas.URL_LIST).createOrReplaceTempView("ledger_view")
+    from gavel.sources.tables import read_catalog_table
+
+    assert read_catalog_table(spark, "ledger_view", schemas.URL_LIST).count() == 1
+    spark.createDataFrame([("u", 1)], "url string, status int").createOrReplaceTempView("bad_ledger_view")
+    with pytest.raises(SchemaMismatch, match="status"):
+        read_catalog_table(spark, "bad_ledger_view", schemas.URL_LIST)
