@@ -3,12 +3,13 @@
 Per vehicle (make, model, year) the model is log(price) = a + b * mileage:
 `b` is the least-squares slope of log price on mileage over the vehicle's
 training rows (0 when its mileages do not vary) and `a` is the median of
-log(price) - b * mileage, which makes the fit robust to outlying listings.
+log(price) - b * mileage (rounded to 1e-4), which makes the fit robust to
+outlying listings.
 Vehicles absent from training fall back to the row-weighted mean slope and
 row-weighted median intercept of all vehicles, computed from the small
-coefficient table. All coefficients come from combinable aggregates and
-mergeable quantile sketches, so a vehicle holding a large share of the rows
-is reduced map-side.
+coefficient table. All coefficients come from combinable aggregates, so a
+vehicle holding a large share of the rows
+is reduced map-side and its medians are computed over counted distinct values.
 """
 
 from __future__ import annotations
@@ -25,7 +26,11 @@ from gavel.functions.time import as_utc_timestamp
 from gavel.schemas import VEHICLE_KEY
 from gavel.sources.tables import materialise
 
-QUANTILE_ACCURACY = 10_000
+# Medians are exact over values rounded to these decimals, so that counting rows
+# per value bounds the work of any one vehicle: residuals of log price to 1e-4
+# (0.01% of a price) and absolute errors to whole currency units.
+RESIDUAL_DECIMALS = 4
+ERROR_DECIMALS = 0
 # Vehicles whose slopes are broadcast back to the training rows; above this the join shuffles.
 COEFFICIENT_BROADCAST_ROWS = 5_000_000
 
@@ -71,8 +76,12 @@ def _slope_and_intercept(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
     slopes = materialise(slopes, "model-slopes")
     side = F.broadcast(slopes) if slopes.count() <= COEFFICIENT_BROADCAST_ROWS else slopes
-    residuals = logged.join(side, keys, "inner").select(*keys, (F.col("y") - F.col("b") * F.col("x")).alias("r"))
-    intercepts = residuals.groupBy(*keys).agg(F.percentile_approx("r", 0.5, QUANTILE_ACCURACY).alias("a"))
+    residuals = logged.join(side, keys, "inner").select(
+        *keys, F.round(F.col("y") - F.col("b") * F.col("x"), RESIDUAL_DECIMALS).alias("r")
+    )
+    intercepts = exact_distribution(residuals, keys, ["r"], value_type="double").select(
+        *keys, F.col("r_q0").alias("a")
+    )
     return slopes.join(intercepts, keys, "inner").select(*keys, "a", "b", "n")
 
 
@@ -107,11 +116,15 @@ def held_out_errors(model: PriceModel, prices: DataFrame, train_before: str | dt
     scored = model.predict(test, "mileage").join(key_median, VEHICLE_KEY, "left")
     baseline = F.coalesce(F.col("_kmed").cast("double"), F.lit(float(global_median or 0)))
     errors = scored.select(
-        F.abs(F.col("price") - F.col("predicted_price")).alias("model_err"),
-        F.abs(F.col("price") - baseline).alias("baseline_err"),
-    ).agg(
-        F.percentile_approx("model_err", 0.5, QUANTILE_ACCURACY).alias("model"),
-        F.percentile_approx("baseline_err", 0.5, QUANTILE_ACCURACY).alias("baseline"),
-        F.count(F.lit(1)).alias("rows"),
-    ).first()
-    return {"model_mae": errors["model"], "baseline_mae": errors["baseline"], "held_out_rows": errors["rows"]}
+        F.lit(1).alias("_all"),
+        F.round(F.abs(F.col("price") - F.col("predicted_price")), ERROR_DECIMALS).alias("model_err"),
+        F.round(F.abs(F.col("price") - baseline), ERROR_DECIMALS).alias("baseline_err"),
+    )
+    medians = exact_distribution(errors, ["_all"], ["model_err", "baseline_err"], value_type="double").first()
+    if medians is None:
+        return {"model_mae": None, "baseline_mae": None, "held_out_rows": 0}
+    return {
+        "model_mae": medians["model_err_q0"],
+        "baseline_mae": medians["baseline_err_q0"],
+        "held_out_rows": medians["model_err_rows"],
+    }
