@@ -242,16 +242,22 @@ def price_at_auction(
     )
 
 
-def approx_distinct_vins_by_month(staging: DataFrame, lg_config_k: int = 14) -> DataFrame:
+def approx_distinct_vins_by_month(staging: DataFrame, lg_config_k: int = 14, salts: int = 64) -> DataFrame:
     """Lots and an HLL estimate of distinct VINs per month and borough.
 
     HLL sketches are small, mergeable and can be kept per month for
     incremental roll-ups; at small cardinalities they hold the hashed values
-    themselves, so small groups come out exact.
+    themselves, so small groups come out exact. Sketches are first built per
+    (group, VIN hash salt): every VIN falls in one salt, so a hot month is
+    sketched by many reducers and its final union merges only `salts` sketches.
     """
-    return staging.groupBy(month_start("auction_date").alias("month"), "borough").agg(
-        F.count(F.lit(1)).alias("lots"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("vin", lg_config_k)).cast("double").alias("approx_vins"),
+    salt = F.pmod(F.xxhash64("vin"), F.lit(salts))
+    partial = staging.groupBy(month_start("auction_date").alias("month"), "borough", salt.alias("_salt")).agg(
+        F.count(F.lit(1)).alias("_lots"), F.hll_sketch_agg("vin", lg_config_k).alias("_sketch")
+    )
+    return partial.groupBy("month", "borough").agg(
+        F.sum("_lots").alias("lots"),
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias("approx_vins"),
     )
 
 
