@@ -39,6 +39,7 @@ def first_match(line: Column | str, pattern: str) -> Column:
 
 
 def extract_vin(line: Column | str, pattern: str = VIN) -> Column:
+    """The first run of seventeen VIN characters on the line (no word boundary), or null."""
     return first_match(line, pattern)
 
 
@@ -59,16 +60,20 @@ def digits_to_int(text: Column | str) -> Column:
 
 
 def extract_lot_number(line: Column | str, pattern: str = LOT_NUMBER) -> Column:
+    """The first standalone one- or two-digit number on the line, as int."""
     return first_match(line, pattern).try_cast("int")
 
 
 def extract_model_year(line: Column | str, pattern: str = MODEL_YEAR) -> Column:
+    """The first standalone year from 1960 to 2029 on the line, as int."""
     return first_match(line, pattern).try_cast("int")
 
 
 def extract_plate(line: Column | str, pattern: str = PLATE) -> Column:
+    """The first standalone token of six to eight ASCII letters or digits."""
     return first_match(line, pattern)
 
 
 def extract_state(line: Column | str, pattern: str = STATE) -> Column:
+    """The first standalone pair of capital letters."""
     return first_match(line, pattern)

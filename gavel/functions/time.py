@@ -12,6 +12,7 @@ UTC = dt.timezone.utc
 
 
 def as_date(value: str | dt.date) -> dt.date:
+    """A date from an ISO string, a date or a datetime."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -37,6 +38,7 @@ def add_months(day: dt.date, months: int) -> dt.date:
 
 
 def midnight_utc(day: dt.date) -> dt.datetime:
+    """00:00 UTC of a calendar day, as an aware datetime."""
     return dt.datetime(day.year, day.month, day.day, tzinfo=UTC)
 
 

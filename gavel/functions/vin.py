@@ -18,6 +18,7 @@ def _col(c: Column | str) -> Column:
 
 
 def is_well_formed(vin: Column | str) -> Column:
+    """Exactly seventeen characters, each a digit or a capital other than I, O, Q."""
     return F.coalesce(_col(vin).rlike(WELL_FORMED), F.lit(False))
 
 

@@ -37,6 +37,8 @@ COEFFICIENT_BROADCAST_ROWS = 5_000_000
 
 @dataclass
 class PriceModel:
+    """Per-vehicle coefficients of log price on mileage, with a fallback for unseen vehicles."""
+
     coefficients: DataFrame  # make, model, year, a, b, n
     fallback_a: float
     fallback_b: float
@@ -58,6 +60,7 @@ class PriceModel:
 
 
 def load_price_model(spark, path: str) -> PriceModel:
+    """Read a model written by `PriceModel.save`."""
     meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
     return PriceModel(spark.read.parquet(f"{path}/coefficients"), meta["fallback_a"], meta["fallback_b"])
 

@@ -51,6 +51,7 @@ def stale_vehicles(
 
 
 def listing_search_urls(vehicles: DataFrame, base: str = "https://www.listings.example") -> DataFrame:
+    """The market search address of each vehicle."""
     return vehicles.select(*VEHICLE_KEY, price_rules.listing_search_url("make", "model", "year", base).alias("url"))
 
 

@@ -57,6 +57,7 @@ def export_catalog(catalog: DataFrame, path: str) -> DataFrame:
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read an exported catalog back with its declared nested schema."""
     return spark.read.schema(cat.EXPORT_SCHEMA).option("dateFormat", "yyyy-MM-dd").json(path)
 
 

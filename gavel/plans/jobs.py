@@ -52,6 +52,8 @@ def _materialise(df: DataFrame) -> DataFrame:
 
 @dataclass
 class IngestResult:
+    """Lots and ledger rows of one ingest run."""
+
     lots: DataFrame
     ledger: DataFrame
 
@@ -96,6 +98,8 @@ def ingest_auctions(
 
 @dataclass
 class DecodeResult:
+    """Decoded rows and drift report rows of one decode run."""
+
     decoded: DataFrame
     drift: DataFrame
 
@@ -153,6 +157,8 @@ def export_upcoming(store: TableStore, export_dir: str, as_of: str | dt.date = D
 
 @dataclass
 class PriceBatch:
+    """Stale vehicles, their listing statistics and observation pairs, before any write."""
+
     stale: DataFrame
     stats: DataFrame
     pairs: DataFrame
@@ -160,6 +166,8 @@ class PriceBatch:
 
 @dataclass
 class PriceResult:
+    """The aggregate and observation tables after a price run, and the batch that was written."""
+
     aggregates: DataFrame
     observations: DataFrame
     batch: PriceBatch

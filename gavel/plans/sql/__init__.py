@@ -10,6 +10,7 @@ from importlib import resources
 
 
 def load(name: str) -> str:
+    """The SQL statement of one report."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
 
 

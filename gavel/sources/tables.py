@@ -92,6 +92,7 @@ class _Fs:
         return self._jvm.org.apache.hadoop.fs.Path(path)
 
     def exists(self, path: str) -> bool:
+        """Whether a file or folder exists."""
         p = self._path(path)
         return bool(p.getFileSystem(self._conf).exists(p))
 
@@ -116,6 +117,7 @@ class _Fs:
             out.close()
 
     def list_dirs(self, path: str) -> list[str]:
+        """Names of the sub-folders of `path`; [] when it does not exist."""
         p = self._path(path)
         fs = p.getFileSystem(self._conf)
         if not fs.exists(p):
@@ -167,6 +169,7 @@ class TableStore:
         return f"{self.root}/{name}/v{number:08d}-{kind}"
 
     def schema_of(self, name: str, schema: T.StructType | None = None) -> T.StructType:
+        """The given schema, else the declared schema of a known table."""
         return schema if schema is not None else schemas.TABLES[name]
 
     def bucket_count(self, name: str) -> int | None:
@@ -335,6 +338,7 @@ class TableStore:
         return self.replace(name, self.read(name, schema), schema=schema)
 
     def has_table(self, name: str) -> bool:
+        """Whether the table has any complete version or a seed file."""
         if any(ok for _, _, ok in self._versions(name)):
             return True
         return bool(self.seed_dir) and self._fs.exists(f"{self.seed_dir}/{name}.parquet")
