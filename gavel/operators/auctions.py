@@ -18,7 +18,7 @@ from gavel.sources.tables import materialise
 
 # Upper bound on distinct upcoming (vehicle, auction date) pairs for which the
 # time-range join broadcasts the pairs instead of shuffling the observations.
-RANGE_JOIN_BROADCAST_ROWS = 2_000_000
+RANGE_JOIN_BROADCAST_ROWS = 1_000_000
 
 
 def auction_volume_by_month(staging: DataFrame) -> DataFrame:

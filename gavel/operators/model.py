@@ -32,7 +32,7 @@ from gavel.sources.tables import materialise
 RESIDUAL_DECIMALS = 4
 ERROR_DECIMALS = 0
 # Vehicles whose slopes are broadcast back to the training rows; above this the join shuffles.
-COEFFICIENT_BROADCAST_ROWS = 5_000_000
+COEFFICIENT_BROADCAST_ROWS = 1_000_000
 
 
 @dataclass

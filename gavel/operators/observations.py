@@ -21,8 +21,9 @@ from gavel.schemas import VEHICLE_KEY
 from gavel.sources.tables import materialise
 
 # Upper bound on vehicles whose per-vehicle quartiles are broadcast back to the
-# observations; above it the join shuffles and adaptive execution splits skew.
-STATS_BROADCAST_ROWS = 5_000_000
+# observations (a few tens of MB at most); above it the join shuffles and
+# adaptive execution splits skew.
+STATS_BROADCAST_ROWS = 1_000_000
 
 
 def observation_stats(prices: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ COMPACT_AFTER_APPENDS = 30
 
 # Incoming upsert batches up to this many rows are broadcast to the anti-join,
 # so the stored table is filtered map-side and never shuffled.
-UPSERT_BROADCAST_ROWS = 5_000_000
+UPSERT_BROADCAST_ROWS = 1_000_000
 
 
 def _materialise(df: DataFrame) -> DataFrame:

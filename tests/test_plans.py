@@ -30,3 +30,10 @@ def test_reports_have_no_cartesian_product_and_no_row_udf(spark):
 def test_python_runs_only_for_html(spark):
     plan = _plan(reports.extract_links(spark, tables_dir("sf0.001")))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def test_html_parsing_is_spread_over_the_cores(spark):
+    from gavel.plans import reports as r
+
+    fields = r.extract_listing_fields(spark, tables_dir("sf0.001"))
+    assert fields.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
