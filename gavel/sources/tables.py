@@ -237,6 +237,8 @@ class TableStore:
                 parts.append(self._read_version(paths, schema))
         elif snapshots:
             parts.append(self._read_version(self._version_path(name, start, "snapshot"), schema))
+        elif bucket is not None and len(newest) >= (self.bucket_count(name) or 0):
+            pass  # every bucket has been rewritten; the seed is fully replaced
         elif self.seed_dir and self._fs.exists(f"{self.seed_dir}/{name}.parquet"):
             seed = read_table(self.spark, f"{self.seed_dir}/{name}.parquet", schema)
             if bucket is not None and newest:
