@@ -88,3 +88,15 @@ def test_price_observation_stream(spark, scratch):
             expected[key] = (count + 1, page["scraped_at"] if seen is None else max(seen, page["scraped_at"]))
     got_rows = {tuple(r[:5]): (r["pages"], r["last_seen"]) for r in got.collect()}
     assert got_rows == expected
+
+
+def test_stream_results_match_sql(spark):
+    from support import duckdb_rows
+
+    from gavel.streaming.sql import STREAM_SQL
+
+    folder = tables_dir("odd")
+    for name, statement in STREAM_SQL.items():
+        df = getattr(streams, name)(spark, folder)
+        got = rows_of(df.toPandas(), df.columns)
+        assert_same_rows(got, rows_of(duckdb_rows(folder, statement), df.columns))
