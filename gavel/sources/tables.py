@@ -45,14 +45,25 @@ def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> Non
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+# Successful schema checks of single files, keyed by (path, declared schema) and
+# holding the file's (modification time, length) at the time of the check.
+_CHECKED_FILES: dict[tuple[str, str], tuple[int, int]] = {}
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, strict: bool = True) -> DataFrame:
     """Read a Parquet table with an explicit schema, checking the stored one first.
 
-    The check reads only file footers. Projection and filters applied later
-    still reach the scan, so untouched columns are never decoded.
+    The check reads only file footers, and an unchanged single file is checked
+    once per process. Projection and filters applied later still reach the
+    scan, so untouched columns are never decoded.
     """
     if strict:
-        check_schema(spark.read.parquet(path).schema, schema, path)
+        key = (path, schema.json())
+        stamp = _Fs(spark).file_stamp(path)
+        if stamp is None or _CHECKED_FILES.get(key) != stamp:
+            check_schema(spark.read.parquet(path).schema, schema, path)
+            if stamp is not None:
+                _CHECKED_FILES[key] = stamp
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
@@ -91,6 +102,17 @@ class _Fs:
     def _path(self, path: str):
         return self._jvm.org.apache.hadoop.fs.Path(path)
 
+    def file_stamp(self, path: str) -> tuple[int, int] | None:
+        """(modification time, length) of a single file; None for a folder or a missing path."""
+        p = self._path(path)
+        fs = p.getFileSystem(self._conf)
+        if not fs.exists(p):
+            return None
+        status = fs.getFileStatus(p)
+        if status.isDirectory():
+            return None
+        return int(status.getModificationTime()), int(status.getLen())
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder exists."""
         p = self._path(path)
