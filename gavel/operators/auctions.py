@@ -112,6 +112,8 @@ def top_lienholders(staging: DataFrame, top: int = 10) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lots"), F.countDistinct("vin").alias("vins"))
     )
     ranked = counted.orderBy(F.desc("lots"), F.asc("lienholder")).limit(top)
+    # A per-partition top-k then a merge of `top` rows; the numbering window
+    # below only ever sees those `top` rows.
     w = Window.orderBy(F.desc("lots"), F.asc("lienholder"))
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "lienholder", "lots", "vins")
 

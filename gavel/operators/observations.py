@@ -148,6 +148,7 @@ def observation_key_skew(prices: DataFrame, top: int = 20) -> DataFrame:
     order = [F.desc("n"), F.asc("make"), F.asc("model"), F.asc("year")]
     counted = prices.groupBy(*VEHICLE_KEY).agg(F.count(F.lit(1)).alias("n"))
     leaders = counted.orderBy(*order).limit(top)
+    # The numbering window only ever sees the `top` rows kept above.
     return leaders.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         *VEHICLE_KEY,
