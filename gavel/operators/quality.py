@@ -186,3 +186,22 @@ def validate_stored_tables(
     for c in checks[1:]:
         result = result.unionByName(c)
     return result
+
+
+def document_lot_gaps(staging: DataFrame) -> DataFrame:
+    """Per staged document: lot rows, distinct lot numbers, their range, numbers missing
+    inside that range, and rows without a lot number.
+
+    Documents read from text lose lot numbers the line rules cannot read (such
+    as numbers above 99); gaps and unnumbered rows point at them.
+    """
+    per_doc = staging.groupBy("url").agg(
+        F.min("auction_date").alias("auction_date"),
+        F.count(F.lit(1)).alias("lots"),
+        F.countDistinct("lot_number").alias("numbers"),
+        F.min("lot_number").alias("first_number"),
+        F.max("lot_number").alias("last_number"),
+        F.count_if(F.col("lot_number").isNull()).alias("unnumbered"),
+    )
+    span = F.col("last_number") - F.col("first_number") + F.lit(1)
+    return per_doc.withColumn("missing_numbers", (span - F.col("numbers")).cast("long"))

@@ -29,6 +29,7 @@ from gavel.operators import catalog as cat
 from gavel.operators import decode as dec
 from gavel.operators import ingest as ing
 from gavel.operators import pricing as pr
+from gavel.operators.quality import distinct_rows
 from gavel.plans.catalog import export_catalog
 from gavel.schemas import VEHICLE_KEY
 from gavel.sources.tables import TableStore, list_dirs, materialise, read_input
@@ -134,8 +135,7 @@ def compact_staging(store: TableStore) -> DataFrame:
 
     The new copy becomes the table only once it is completely written.
     """
-    staging = store.read("auction_list_staging")
-    distinct = staging.distinct()
+    distinct = distinct_rows(store.read("auction_list_staging"))
     laid_out = distinct.withColumn("auction_year", F.year("auction_date")).withColumn(
         "auction_month", F.month("auction_date")
     )

@@ -356,3 +356,8 @@ def stale_backlog_by_auction(spark: SparkSession, tables_dir: str, as_of: str =
 def vin_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every auction appearance of every staged vehicle, in date order."""
     return auctions.vin_history(_t(spark, tables_dir, "auction_list_staging"))
+
+
+def document_lot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per staged document, gaps in its lot numbers and rows without one."""
+    return quality.document_lot_gaps(_t(spark, tables_dir, "auction_list_staging"))
