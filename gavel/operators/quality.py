@@ -116,70 +116,71 @@ def decode_error_vins(decoded: DataFrame, attributes: DataFrame, staging: DataFr
     )
 
 
-def _repeats(df: DataFrame, columns: list[str]):
-    """Rows minus distinct rows over `columns` (nulls equal), as a one-row aggregate."""
-    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).agg(F.sum(F.col("_n") - 1).alias("violations"))
+def _table_checks(table: str, df: DataFrame, key: list[str], rules: dict[str, F.Column], repeated: str) -> DataFrame:
+    """One pass over a table: rows are grouped by its uniqueness key (nulls equal), each
+    rule counts violating rows, and `repeated` counts rows beyond the first of each key.
 
-
-def _check(table: str, check: str, one_row: DataFrame) -> DataFrame:
-    return one_row.select(
+    Returns one (table, check, violations) row per rule plus the repeat check.
+    """
+    per_key = df.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(rule).alias(name) for name, rule in rules.items()],
+    )
+    totals = per_key.agg(
+        F.sum(F.col("_rows") - 1).alias(repeated), *[F.sum(name).alias(name) for name in rules]
+    )
+    names = [repeated, *rules]
+    pairs = F.explode(F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).alias("violations")) for n in names]))
+    return totals.select(pairs.alias("_c")).select(
         F.lit(table).alias("table"),
-        F.lit(check).alias("check"),
-        F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"),
+        F.col("_c.check").alias("check"),
+        F.coalesce(F.col("_c.violations"), F.lit(0)).cast("long").alias("violations"),
     )
 
 
 def validate_stored_tables(
     staging: DataFrame, ledger: DataFrame, decoded: DataFrame, aggregates: DataFrame, prices: DataFrame
 ) -> DataFrame:
-    """Violation counts of the rules the jobs rely on, one row per (table, check)."""
+    """Violation counts of the rules the jobs rely on, one row per (table, check).
+
+    Each table is read once: grouping by its uniqueness key counts repeats,
+    and the per-row rules are counted in the same aggregation.
+    """
+    mileage_known = (
+        F.col("min_mileage").isNotNull() & F.col("median_mileage").isNotNull() & F.col("max_mileage").isNotNull()
+    )
+    stat_order = (
+        (F.col("min_price") > F.col("median_price"))
+        | (F.col("median_price") > F.col("max_price"))
+        | (mileage_known & ((F.col("min_mileage") > F.col("median_mileage")) | (F.col("median_mileage") > F.col("max_mileage"))))
+    )
     checks = [
-        _check("auction_list_staging", "vin_null", staging.agg(F.count_if(F.col("vin").isNull()).alias("violations"))),
-        _check(
+        _table_checks(
             "auction_list_staging",
-            "vin_header",
-            staging.agg(F.count_if(F.col("vin") == "VEHICLE ID").alias("violations")),
+            staging,
+            STAGING_COLUMNS,
+            {
+                "vin_null": F.col("vin").isNull(),
+                "vin_header": F.col("vin") == "VEHICLE ID",
+                "date_null": F.col("auction_date").isNull(),
+            },
+            "duplicate_rows",
         ),
-        _check(
-            "auction_list_staging",
-            "date_null",
-            staging.agg(F.count_if(F.col("auction_date").isNull()).alias("violations")),
-        ),
-        _check("auction_list_staging", "duplicate_rows", _repeats(staging, STAGING_COLUMNS)),
-        _check("url_list", "url_repeated", _repeats(ledger, ["url"])),
-        _check("auction_list_decoded", "vin_repeated", _repeats(decoded, ["vin"])),
-        _check(
+        _table_checks("url_list", ledger, ["url"], {}, "url_repeated"),
+        _table_checks(
             "auction_list_decoded",
-            "attribute_null",
-            decoded.agg(
-                F.count_if(F.greatest(*[F.col(c).isNull() for c in DECODED_COLUMNS])).alias("violations")
-            ),
-        ),
-        _check("car_aggregates", "key_repeated", _repeats(aggregates, VEHICLE_KEY)),
-        _check(
-            "car_aggregates",
-            "stat_order",
-            aggregates.agg(
-                F.count_if(
-                    (F.col("min_price") > F.col("median_price"))
-                    | (F.col("median_price") > F.col("max_price"))
-                    | (
-                        F.col("min_mileage").isNotNull()
-                        & F.col("median_mileage").isNotNull()
-                        & F.col("max_mileage").isNotNull()
-                        & (
-                            (F.col("min_mileage") > F.col("median_mileage"))
-                            | (F.col("median_mileage") > F.col("max_mileage"))
-                        )
-                    )
-                ).alias("violations")
-            ),
+            decoded,
+            ["vin"],
+            {"attribute_null": F.greatest(*[F.col(c).isNull() for c in DECODED_COLUMNS])},
+            "vin_repeated",
         ),
-        _check("car_prices", "key_repeated", _repeats(prices, OBSERVATION_KEY)),
-        _check(
+        _table_checks("car_aggregates", aggregates, VEHICLE_KEY, {"stat_order": stat_order}, "key_repeated"),
+        _table_checks(
             "car_prices",
-            "negative_value",
-            prices.agg(F.count_if((F.col("price") < 0) | (F.col("mileage") < 0)).alias("violations")),
+            prices,
+            OBSERVATION_KEY,
+            {"negative_value": (F.col("price") < 0) | (F.col("mileage") < 0)},
+            "key_repeated",
         ),
     ]
     result = checks[0]
