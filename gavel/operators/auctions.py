@@ -12,7 +12,7 @@ from gavel.functions.stats import exact_distribution
 from gavel.functions.time import month_start, utc_wall_clock
 from gavel.operators.catalog import upcoming_lots
 from gavel.operators.decode import SENTINEL
-from gavel.operators.pricing import stale_vehicles
+from gavel.operators.pricing import fresh_aggregates
 from gavel.schemas import VEHICLE_KEY
 from gavel.sources.tables import materialise
 
@@ -164,6 +164,18 @@ def _upcoming_decoded(staging: DataFrame, decoded: DataFrame, as_of) -> DataFram
     return lots.join(keys, "vin", "inner")
 
 
+def _stale_keys(lots: DataFrame, aggregates: DataFrame, as_of, months: int) -> DataFrame:
+    """Vehicle keys of upcoming decoded lots without fresh statistics, flagged `_stale`.
+
+    The same set as the stale-vehicle selection, derived from lots already
+    joined to their decoded keys, so staging and decoded rows are read once.
+    """
+    keys = lots.select(*VEHICLE_KEY).distinct()
+    return keys.join(fresh_aggregates(aggregates, as_of, months), VEHICLE_KEY, "left_anti").withColumn(
+        "_stale", F.lit(True)
+    )
+
+
 def auction_value_estimate(
     staging: DataFrame, decoded: DataFrame, aggregates: DataFrame, as_of: str | dt.date
 ) -> DataFrame:
@@ -181,12 +193,9 @@ def price_coverage_upcoming(
     staging: DataFrame, decoded: DataFrame, aggregates: DataFrame, as_of: str | dt.date, months: int = 6
 ) -> DataFrame:
     """Per upcoming auction month: distinct vehicles and how many already have fresh statistics."""
-    month_keys = (
-        _upcoming_decoded(staging, decoded, as_of)
-        .select(month_start("auction_date").alias("month"), *VEHICLE_KEY)
-        .distinct()
-    )
-    stale = stale_vehicles(staging, decoded, aggregates, as_of, months).withColumn("_stale", F.lit(True))
+    lots = _upcoming_decoded(staging, decoded, as_of)
+    month_keys = lots.select(month_start("auction_date").alias("month"), *VEHICLE_KEY).distinct()
+    stale = _stale_keys(lots, aggregates, as_of, months)
     flagged = month_keys.join(stale, VEHICLE_KEY, "left")
     return flagged.groupBy("month").agg(
         F.count(F.lit(1)).alias("vehicles"),
@@ -277,7 +286,7 @@ def stale_backlog_by_auction(
     Orders the price job's scraping work by auction date.
     """
     lots = _upcoming_decoded(staging, decoded, as_of)
-    stale = stale_vehicles(staging, decoded, aggregates, as_of, months).withColumn("_stale", F.lit(True))
+    stale = _stale_keys(lots, aggregates, as_of, months)
     with_page = pages.select(*VEHICLE_KEY).distinct().withColumn("_page", F.lit(True))
     flagged = lots.join(stale, VEHICLE_KEY, "left").join(with_page, VEHICLE_KEY, "left")
     stale_key = F.when(F.col("_stale"), F.struct(*VEHICLE_KEY))
