@@ -132,3 +132,25 @@ def test_digits_to_int(spark):
     cases = [("12", 12), ("012", 12), ("12\n", None), (" 12", None), ("-1", None), ("99999999999", None), (None, None)]
     df = spark.createDataFrame(cases, "t string, e int")
     assert all(r["g"] == r["e"] for r in df.select(lots.digits_to_int("t").alias("g"), "e").collect())
+
+
+def _strptime_date(token: str):
+    fmt = "%m%d%y" if len(token) == 6 else "%m%d%Y"
+    try:
+        return dt.datetime.strptime(token, fmt).date()
+    except ValueError:
+        return None
+
+
+def test_url_dates_agree_with_strptime(spark):
+    import random
+
+    rng = random.Random(7)
+    tokens = {"000000", "123168", "010169", "022924", "022925", "1112024", "02292024", "02292023", "12312024", "00000001"}
+    for length in (6, 7, 8):
+        for _ in range(10_000):
+            tokens.add("".join(rng.choice("0123456789") for _ in range(length)))
+    df = spark.createDataFrame([(f"https://h.example/a/auction-{t}-x.pdf", t) for t in sorted(tokens)], "url string, token string")
+    rows = df.select("token", urls.auction_date_from_url("url").alias("d")).collect()
+    mismatches = [(r["token"], r["d"], _strptime_date(r["token"])) for r in rows if r["d"] != _strptime_date(r["token"])]
+    assert not mismatches, mismatches[:10]
