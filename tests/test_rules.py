@@ -211,3 +211,19 @@ def test_lot_lines_agree_with_python_regex(spark):
             if parsed is not None:
                 expected[(f"u{i}", n)] = parsed
     assert got == expected
+
+
+def test_slug_agrees_with_python_on_all_names(spark):
+    import re
+
+    from support import tables_dir
+
+    names = set()
+    for scale in ("sf0.1", "odd"):
+        folder = tables_dir(scale)
+        for table, cols in (("auction_list_decoded", ["make", "model"]), ("car_aggregates", ["make", "model"]), ("listing_pages", ["make", "model"])):
+            for r in spark.read.parquet(f"{folder}/{table}.parquet").select(*cols).distinct().collect():
+                names.update(v for v in r if v is not None)
+    df = spark.createDataFrame([(n,) for n in sorted(names)], "name string")
+    got = {r["name"]: r["s"] for r in df.select("name", prices.slug("name").alias("s")).collect()}
+    assert got == {n: re.sub(r"\W+", "", n).lower() for n in names}
