@@ -90,3 +90,24 @@ def test_approx_distinct_vins_within_bounds(spark):
         if row["vins"] <= 100:
             assert abs(r["approx_vins"] - row["vins"]) <= 1
         assert abs(r["approx_vins"] - row["vins"]) <= 0.05 * row["vins"]
+
+
+def test_exact_distribution_matches_pandas_on_random_skewed_data(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = []
+    for _ in range(6000):
+        key = "hot" if rng.random() < 0.4 else f"k{rng.randint(0, 40)}"
+        value = None if rng.random() < 0.05 else rng.randint(-50, 500)
+        rows.append((key, value))
+    df = spark.createDataFrame(rows, "k string, v long")
+    got = {r["k"]: r for r in exact_distribution(df, ["k"], ["v"], quantiles=(0.1, 0.5, 0.9)).collect()}
+    frame = pd.DataFrame(rows, columns=["k", "v"])
+    for key, group in frame.groupby("k"):
+        values = group["v"].dropna()
+        r = got[key]
+        assert r["v_rows"] == len(group) and r["v_n"] == len(values)
+        assert r["v_min"] == values.min() and r["v_max"] == values.max()
+        for i, p in enumerate((0.1, 0.5, 0.9)):
+            assert math.isclose(r[f"v_q{i}"], values.quantile(p), rel_tol=1e-12, abs_tol=1e-9)

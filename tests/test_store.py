@@ -72,3 +72,18 @@ def test_catalog_table_read_is_checked(spark):
     spark.createDataFrame([("u", 1)], "url string, status int").createOrReplaceTempView("bad_ledger_view")
     with pytest.raises(SchemaMismatch, match="status"):
         read_catalog_table(spark, "bad_ledger_view", schemas.URL_LIST)
+
+
+def test_incomplete_bucket_version_is_ignored(spark, scratch):
+    import datetime as dt
+
+    store = TableStore(spark, f"{scratch}/store")
+    rows = [(f"M{i}", "m", "2020", i, i, dt.datetime(2020, 1, 1)) for i in range(10)]
+    store.replace("car_prices", spark.createDataFrame(rows, schemas.CAR_PRICES))
+    before = sorted(tuple(r) for r in store.read("car_prices").collect())
+    # A stopped bucket write: data files but no completion marker.
+    updated = [(m, mo, y, p + 1, mi, t) for m, mo, y, p, mi, t in rows]
+    store.replace_buckets("car_prices", spark.createDataFrame(updated, schemas.CAR_PRICES))
+    version = sorted(d for d in os.listdir(f"{scratch}/store/car_prices") if d.endswith("-buckets"))[-1]
+    os.rename(f"{scratch}/store/car_prices/{version}/_SUCCESS", f"{scratch}/store/car_prices/{version}/_STOPPED")
+    assert sorted(tuple(r) for r in store.read("car_prices").collect()) == before
