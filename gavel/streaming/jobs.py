@@ -147,6 +147,7 @@ def ingest_lots(
     prefix: str = ing.DEFAULT_PREFIX,
     page_sep: str = "\n",
     files_per_trigger: int | None = None,
+    close_unfetched: bool = True,
 ) -> DataFrame:
     """Ingest driven by fetch records arriving as a stream.
 
@@ -154,7 +155,9 @@ def ingest_lots(
     are dropped by the stream's de-duplication state). Each micro-batch runs
     the ingest rules for its URLs against the static inputs and the store:
     lots are appended before ledger rows, and URLs already ledgered or staged
-    are skipped, so a replayed micro-batch appends nothing twice.
+    are skipped, so a replayed micro-batch appends nothing twice. Once the
+    available input is consumed, `close_unfetched` records the candidates
+    that never got a fetch record as unreadable, as a batch run would.
     """
     index_pages = read_input(spark, inputs_dir, "index_pages")
     cells = read_input(spark, inputs_dir, "document_cells")
@@ -174,6 +177,11 @@ def ingest_lots(
         store.append("url_list", ledger)
 
     _run(fetches.writeStream.foreachBatch(handle), checkpoint)
+    if close_unfetched:
+        unfetched = materialise(ing.new_urls(links, store.read("url_list")), "stream-unfetched")
+        if not unfetched.isEmpty():
+            no_fetches = spark.createDataFrame([], schemas.FETCHES)
+            store.append("url_list", ing.build_ledger(unfetched, no_fetches, cells, pages, run_ts))
     return store.read_appends("auction_list_staging")
 
 

@@ -65,6 +65,9 @@ def test_ingest_stream_equals_batch_ingest(spark, scratch):
     assert_same_rows(rows_of(got.toPandas(), expected.columns), rows_of(expected.toPandas(), expected.columns))
     rerun = streams.ingest_lots(spark, source, folder, store, f"{scratch}/ckpt", files_per_trigger=1)
     assert rerun.count() == got.count()
+    ledger = sorted((r["url"], r["status"]) for r in store.read_appends("url_list").collect())
+    batch_ledger = sorted((r["url"], r["status"]) for r in reports.build_ledger(spark, folder).collect())
+    assert ledger == batch_ledger
 
 
 def test_price_observation_stream(spark, scratch):
