@@ -1,0 +1 @@
+"""DataFrame operators of the auction jobs and reports."""

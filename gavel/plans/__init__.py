@@ -1,0 +1 @@
+"""Jobs and report functions over folders of tables."""

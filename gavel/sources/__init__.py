@@ -1,0 +1 @@
+"""Table reads and writes, and HTML extraction."""
