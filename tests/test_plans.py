@@ -37,3 +37,15 @@ def test_html_parsing_is_spread_over_the_cores(spark):
 
     fields = r.extract_listing_fields(spark, tables_dir("sf0.001"))
     assert fields.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_keyed_reports_never_gather_into_one_partition(spark):
+    folder = tables_dir("sf0.001")
+    names = [
+        "observation_stats", "aggregate_drift", "depreciation_curve", "approx_price_quantiles", "price_outliers",
+        "make_price_leaders", "relist_intervals", "vin_history", "price_at_auction", "mileage_price_slope",
+        "auction_volume_by_month", "approx_distinct_vins_by_month",
+    ]
+    for name in names:
+        plan = _plan(getattr(reports, name)(spark, folder))
+        assert "SinglePartition" not in plan, name
