@@ -16,6 +16,7 @@ that are already connected cannot change the result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ from gavel.llm.tables import read_table, stored
 WIDTH = 5
 PERCENT = 75
 SHINGLES_PER_BLOCK = 4_000_000
+PAIRS_PER_ENTRY = 500
+SKETCH_WORDS = 8
+PROFILE = ["size", "shared", *(f"bits{i}" for i in range(SKETCH_WORDS))]
 _BUFFERED = 1_500_000
 _KEY_BYTES = 6
 _CELL = "block int, rows binary, totals binary, sizes binary, columns binary"
@@ -47,6 +51,12 @@ def _unpacked(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def _parities(columns: np.ndarray) -> np.ndarray:
+    """A bit sketch: each column flips one bit."""
+    places = np.bincount((mix(columns) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+    return np.packbits((places & 1).astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _row_keys(hashes: np.ndarray, owner: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """(64-bit key, size) of each document's shingle set; equal sets have equal keys."""
     sizes = np.bincount(owner, minlength=count)
@@ -174,7 +184,7 @@ def _shared_columns(cells: DataFrame, blocks: int) -> DataFrame:
 
 
 def _candidate_rows(cells: DataFrame, blocks: int) -> DataFrame:
-    """(row, size, columns) of the rows that share at least `PERCENT` of their columns."""
+    """(row, profile, columns) of the rows that share at least `PERCENT` of their columns."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = list(_entries(batches, _BUFFERED))
@@ -188,11 +198,15 @@ def _candidate_rows(cells: DataFrame, blocks: int) -> DataFrame:
         rows, start, counts = np.unique(row, return_index=True, return_counts=True)
         kept = np.flatnonzero(100 * counts >= PERCENT * total[start].astype(np.int64))
         for some in np.array_split(kept, len(kept) // 1000 + 1):
-            lists = [_packed(column[start[at] : start[at] + counts[at]]) for at in some]
-            sizes = pa.array(total[start[some]].astype(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(rows[some].view(np.int64)), sizes, pa.array(lists, pa.binary())], ["row", "size", "columns"])
+            mine = [column[start[at] : start[at] + counts[at]] for at in some]
+            bits = np.array([_parities(columns) for columns in mine], np.int64).reshape(-1, SKETCH_WORDS)
+            numbers = [total[start[some]].astype(np.int64), counts[some], *bits.T]
+            profile = pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in numbers], PROFILE)
+            rows_out = pa.array(rows[some].view(np.int64))
+            yield pa.RecordBatch.from_arrays([rows_out, profile, pa.array([_packed(x) for x in mine], pa.binary())], ["row", "profile", "columns"])
 
-    return cells.repartition(blocks // 2, "block").mapInArrow(gather, "row long, size long, columns binary")
+    profile = ", ".join(f"{name}: long" for name in PROFILE)
+    return cells.repartition(blocks // 2, "block").mapInArrow(gather, f"row long, profile struct<{profile}>, columns binary")
 
 
 @F.arrow_udf(ArrayType(LongType()))
@@ -206,59 +220,101 @@ def _overlap(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in pairs], pa.int64())
 
 
-def _fits(a: Column, b: Column) -> Column:
-    """Whether sets of these sizes can be similar enough at all."""
-    return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
+def _possible(a: str, b: str) -> Column:
+    """Whether two sets with these profiles can be similar enough.
+
+    Their sizes bound the overlap that they need, and so the columns that only
+    one of them may have. Each such column flips one bit of the sketches, which
+    therefore cannot differ in more bits than that.
+    """
+    of = lambda side, name: F.col(f"{side}.{name}")
+    sizes = of(a, "size") + of(b, "size")
+    needed = F.ceil(sizes * PERCENT / (100 + PERCENT))
+    differing = reduce(Column.__add__, (F.bit_count(of(a, name).bitwiseXOR(of(b, name))) for name in PROFILE[2:]))
+    return (100 * F.least(of(a, "size"), of(b, "size")) >= PERCENT * F.greatest(of(a, "size"), of(b, "size"))) & (
+        differing <= of(a, "shared") + of(b, "shared") - 2 * needed
+    )
 
 
 def _rare_columns(rows: DataFrame) -> DataFrame:
-    """(column, row, size): the rarest columns of each row, enough that two similar rows meet in one.
+    """(column, row): the rarest columns of each row, enough that two similar rows meet in one.
 
     Similar rows miss at most `size - PERCENT %` of each other's columns, so they
     meet within one more than that. Columns of a single row count among them
     but cannot be met in.
     """
-    entries = rows.select("row", "size", F.explode(_column_list("columns")).alias("column"))
+    entries = rows.select("row", F.col("profile.size").alias("size"), F.explode(_column_list("columns")).alias("column"))
     common = entries.groupBy("column").agg(F.count("*").alias("held")).filter("held > 1")
     order = Window.partitionBy("row").orderBy("held", "column")
     ranked = entries.join(common, "column").withColumns({"rank": F.row_number().over(order), "shared": F.count("*").over(Window.partitionBy("row"))})
     needed = F.ceil(F.col("size") * PERCENT / 100)
-    return ranked.filter(F.col("rank") <= F.col("shared") - needed + 1).select("column", "row", "size")
+    return ranked.filter(F.col("rank") <= F.col("shared") - needed + 1).select("column", "row")
 
 
 def _similar(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """Those of pairs(a, b) whose overlap reaches the bound for their sizes."""
-    left = rows.select(F.col("row").alias("a"), F.col("size").alias("size_a"), F.col("columns").alias("columns_a"))
-    right = rows.select(F.col("row").alias("b"), F.col("size").alias("size_b"), F.col("columns").alias("columns_b"))
+    left = rows.select(F.col("row").alias("a"), F.col("profile.size").alias("size_a"), F.col("columns").alias("columns_a"))
+    right = rows.select(F.col("row").alias("b"), F.col("profile.size").alias("size_b"), F.col("columns").alias("columns_b"))
     both = pairs.join(left, "a").join(right, "b").withColumn("common", _overlap.asNondeterministic()("columns_a", "columns_b"))
     return both.filter(F.expr(f"100 * common >= {PERCENT} * (size_a + size_b - common)")).select("a", "b")
 
 
+def _distinct_columns(entries: DataFrame) -> DataFrame:
+    """One column for each set of rows that meet in some column."""
+    held = entries.groupBy("column").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("row")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "row")).alias("y")
+    )
+    return entries.join(held.filter("n > 1").groupBy("n", "x", "y").agg(F.min("column").alias("column")).select("column"), "column", "left_semi")
+
+
+def _open_columns(entries: DataFrame) -> DataFrame:
+    """Entries of the columns whose rows are not all connected, with the column's largest group and its pairs across groups."""
+    parts = entries.groupBy("column", "group").agg(F.count("*").alias("n"))
+    columns = parts.groupBy("column").agg(
+        F.max_by("group", F.struct("n", "group")).alias("largest"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("across")
+    )
+    return entries.join(columns.filter("across > 0"), "column")
+
+
 def linked_rows(rows: DataFrame) -> DataFrame:
-    """(node, component) of the rows linked with another one."""
-    meeting = stored(_rare_columns(rows), "rare-columns")
+    """(node, component) of the rows linked with another one.
+
+    In each turn every column holds its rows against one of them, which then
+    leaves it. Once comparing all unconnected rows of every column is cheap, that
+    ends the search; a pair counts in the first column that both rows are in.
+    """
+    entries = _distinct_columns(stored(_rare_columns(rows), "rare-columns")).join(rows.select("row", "profile"), "row")
+    entries = stored(entries.withColumn("group", F.col("row")), "rare-columns")
+    few, turn = PAIRS_PER_ENTRY * entries.count(), 0
     links = rows.sparkSession.createDataFrame([], "a long, b long")
     while True:
-        seats = meeting.groupBy("column").agg(F.min_by(F.struct("row", "size"), F.xxhash64("row")).alias("first"), F.count("*").alias("n"))
-        turns = seats.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2).alias("pairs"), F.sum("n").alias("rows")).first()
-        if not turns.rows:
-            break
-        finish = turns.pairs <= 2 * turns.rows
-        if finish:
-            other = meeting.select("column", F.col("row").alias("b"), F.col("size").alias("size_b"))
-            pairs = meeting.withColumnRenamed("row", "a").join(other, "column").filter(F.col("a") < F.col("b")).filter(_fits(F.col("size"), F.col("size_b")))
-        else:
-            pairs = meeting.join(seats, "column").filter(F.col("row") != F.col("first.row")).filter(_fits(F.col("size"), F.col("first.size")))
-            pairs = pairs.select(F.least("row", "first.row").alias("a"), F.greatest("row", "first.row").alias("b"))
-        links = stored(links.union(_similar(pairs.select("a", "b").distinct(), rows)), "links")
-        if finish:
-            break
+        turn += 1
+        order = F.xxhash64(F.lit(turn), "row")
+        firsts = entries.groupBy("column").agg(F.min_by(F.struct("row", "profile", "group"), order).alias("first"))
+        seated = entries.select("column", "row", "profile", "group").join(firsts, "column").filter(F.col("row") != F.col("first.row"))
+        pairs = seated.filter(F.col("group") != F.col("first.group")).filter(_possible("profile", "first.profile"))
+        pairs = pairs.select(F.least("row", "first.row").alias("a"), F.greatest("row", "first.row").alias("b"))
+        links = stored(links.union(_similar(pairs.distinct(), rows)), "links")
         groups = connected(links)
-        rest = meeting.join(seats.select("column", "first.row", F.lit(True).alias("done")), ["column", "row"], "left").filter("done is null").drop("done")
-        rest = rest.join(groups.withColumnRenamed("node", "row"), "row", "left").withColumn("group", F.coalesce("component", "row")).drop("component")
-        open_columns = rest.groupBy("column").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high").select("column")
-        meeting = stored(rest.drop("group").join(open_columns, "column", "left_semi"), "rare-columns")
-    return connected(links)
+        rest = seated.drop("first", "group").join(groups.withColumnRenamed("node", "row"), "row", "left")
+        rest = rest.select("column", "row", "profile", F.coalesce("component", "row").alias("group"))
+        entries = stored(_open_columns(rest), "rare-columns")
+        across = entries.select("column", "across").distinct().agg(F.sum("across")).first()[0] or 0
+        if across == 0:
+            return groups
+        if across <= few:
+            break
+    met = entries.groupBy("row").agg(F.collect_set("column").alias("met"))
+    entries = stored(entries.join(met, "row"), "rare-columns")
+    other = entries.select(F.struct("column", "row", "profile", "group", "met").alias("other"))
+    pairs = entries.filter(F.col("group") != F.col("largest")).join(
+        other,
+        (F.col("column") == F.col("other.column")) & (F.col("group") != F.col("other.group")) & _possible("profile", "other.profile")
+        & ((F.col("other.group") == F.col("largest")) | (F.col("row") < F.col("other.row")))
+        & (F.array_min(F.array_intersect("met", "other.met")) == F.col("column")),
+    )
+    pairs = pairs.select(F.col("row").alias("a"), F.col("other.row").alias("b"))
+    return connected(links.union(_similar(pairs.distinct(), rows)))
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
