@@ -16,10 +16,6 @@ from gavel.schemas import AUCTION_LIST_DECODED, DECODED_ATTRIBUTES
 
 SENTINEL = "Not Applicable"
 
-# The decoder vocabulary is a fixed list of variable names; a batch naming more
-# than this many distinct unknown variables is treated as corrupt input.
-MAX_UNKNOWN_VARIABLES = 10_000
-
 
 def pending_vins(staging: DataFrame, decoded: DataFrame) -> DataFrame:
     """Distinct staged VINs with no decoded row, past auctions included."""
@@ -37,11 +33,9 @@ def lookup_vin_attributes(vins: DataFrame, attributes: DataFrame) -> DataFrame:
     return attributes.join(vins.select("vin"), "vin", "left_semi")
 
 
-def pivot_attributes(rows: DataFrame, columns: list[tuple[str, str]], extras: list[str]) -> DataFrame:
+def pivot_attributes(rows: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     """One row per VIN; each (column, variable) holds the variable's value at the lowest ordinal."""
-    aggs = [_value_at_lowest_ordinal(v).alias(c) for c, v in columns]
-    aggs += [_value_at_lowest_ordinal(v).alias(f"_x{i}") for i, v in enumerate(extras)]
-    return rows.groupBy("vin").agg(*aggs)
+    return rows.groupBy("vin").agg(*[_value_at_lowest_ordinal(v).alias(c) for c, v in columns])
 
 
 def fill_sentinel(wide: DataFrame, columns: list[str], sentinel: str = SENTINEL) -> DataFrame:
@@ -57,56 +51,26 @@ def conform_to_target(df: DataFrame, target: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
 
 
-def attributes_wide(
-    vins: DataFrame,
-    attributes: DataFrame,
-    columns: list[tuple[str, str]] = DECODED_ATTRIBUTES,
-    extra_variables: list[str] | None = None,
-) -> DataFrame:
+def attributes_wide(vins: DataFrame, attributes: DataFrame, columns: list[tuple[str, str]] = DECODED_ATTRIBUTES) -> DataFrame:
     """One row per VIN with one column per (column, variable), filled with the sentinel.
 
-    `extra_variables` become columns `_x0`, `_x1`, ... in list order (variable
-    names may differ from a target column only in case, which Spark would not
-    tell apart); they feed the drift report. VINs without decoder rows get
-    every column filled.
+    VINs without decoder rows get every column filled.
     """
-    extras = list(extra_variables or [])
-    per_vin = pivot_attributes(lookup_vin_attributes(vins, attributes), columns, extras)
-    out_cols = [c for c, _ in columns] + [f"_x{i}" for i in range(len(extras))]
-    return fill_sentinel(vins.select("vin").join(per_vin, "vin", "left"), out_cols)
+    per_vin = pivot_attributes(lookup_vin_attributes(vins, attributes), columns)
+    return fill_sentinel(vins.select("vin").join(per_vin, "vin", "left"), [c for c, _ in columns])
 
 
-def unknown_variables(
-    vins: DataFrame, attributes: DataFrame, columns: list[tuple[str, str]] = DECODED_ATTRIBUTES
-) -> list[str]:
-    """Distinct variable names in the VINs' decoder rows that no target column holds.
+def drift_rows(vins: DataFrame, attributes: DataFrame, columns: list[tuple[str, str]] = DECODED_ATTRIBUTES) -> DataFrame:
+    """(vin, column, value) for every VIN and every variable name that no target column holds.
 
-    The list is bounded by the decoder's vocabulary, so it is small enough to
-    bring to the driver; it becomes the column list of the drift report.
+    Values stay in long form, so any number of unknown names works. The result
+    is by definition every VIN paired with every such name; a name that a VIN
+    lacks gets the sentinel.
     """
-    known = [v for _, v in columns]
-    names = (
-        attributes.join(vins.select("vin"), "vin", "left_semi")
-        .filter(~F.col("variable").isin(known))
-        .select("variable")
-        .distinct()
-        .limit(MAX_UNKNOWN_VARIABLES + 1)
-        .collect()
-    )
-    if len(names) > MAX_UNKNOWN_VARIABLES:
-        raise ValueError(f"more than {MAX_UNKNOWN_VARIABLES} unknown decoder variables in one batch")
-    return sorted(r["variable"] for r in names)
-
-
-def drift_rows(wide: DataFrame, dropped: list[str]) -> DataFrame:
-    """(vin, column, value) for every VIN of the batch and every dropped variable."""
-    if not dropped:
-        return wide.select(
-            "vin", F.lit(None).cast("string").alias("column"), F.lit(None).cast("string").alias("value")
-        ).limit(0)
-    return wide.unpivot(
-        "vin", [F.col(f"_x{i}").alias(name) for i, name in enumerate(dropped)], "column", "value"
-    ).select("vin", "column", "value")
+    unknown = lookup_vin_attributes(vins, attributes).filter(~F.col("variable").isin([v for _, v in columns]))
+    values = unknown.groupBy("vin", F.col("variable").alias("column")).agg(F.min_by("value", "ordinal").alias("value"))
+    every = vins.select("vin").crossJoin(values.select("column").distinct())
+    return every.join(values, ["vin", "column"], "left").select("vin", "column", F.coalesce("value", F.lit(SENTINEL)).alias("value"))
 
 
 def decoded_rows(wide: DataFrame, target: T.StructType = AUCTION_LIST_DECODED) -> DataFrame:

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from gavel.sources.tables import materialise
 
-MAX_ROUNDS = 100
-
 
 def link_edges(staging: DataFrame) -> DataFrame:
     """Distinct (vin, key) edges for rows with a non-null plate and state."""
@@ -28,11 +26,14 @@ def link_edges(staging: DataFrame) -> DataFrame:
     )
 
 
-def connected_vins(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(vin, label) where label is the smallest VIN of the VIN's component."""
+def connected_vins(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(vin, label) where label is the smallest VIN of the VIN's component.
+
+    Labels only ever get smaller, so the rounds end.
+    """
     labels = materialise(nodes.select("vin", F.col("vin").alias("label")), "identity-labels")
     edges = materialise(edges, "identity-edges")
-    for _ in range(max_rounds):
+    while True:
         key_min = edges.join(labels, "vin").groupBy("key").agg(F.min("label").alias("key_label"))
         via_keys = edges.join(key_min, "key").groupBy("vin").agg(F.min("key_label").alias("via"))
         step = labels.join(via_keys, "vin", "left").select(
@@ -48,7 +49,6 @@ def connected_vins(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROU
         labels = jumped
         if changed.isEmpty():
             return labels
-    raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
 
 
 def vehicle_identity_groups(staging: DataFrame) -> DataFrame:

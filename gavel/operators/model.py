@@ -33,6 +33,9 @@ RESIDUAL_DECIMALS = 4
 ERROR_DECIMALS = 0
 # Vehicles whose slopes are broadcast back to the training rows; above this the join shuffles.
 COEFFICIENT_BROADCAST_ROWS = 1_000_000
+# Squared miles of spread at which a vehicle's own slope weighs as much as the
+# pooled one: five observations 20,000 miles from their mean.
+POOLED_WEIGHT = 5 * 20_000.0**2
 
 
 @dataclass
@@ -68,16 +71,23 @@ def load_price_model(spark, path: str) -> PriceModel:
 def _slope_and_intercept(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per key: n, slope b of log price on mileage, and intercept a (median residual).
 
+    A slope is pulled towards the slope within all vehicles, the more so the
+    less a vehicle's mileages spread, so predictions stay finite and positive.
+
     The slopes table has one row per vehicle; it is written once and,
     when its size is within the broadcast bound, broadcast back to the rows, so
     the training rows are never shuffled by a hot vehicle key.
     """
     logged = rows.select(*keys, F.col("mileage").cast("double").alias("x"), F.ln(F.col("price").cast("double")).alias("y"))
-    slopes = logged.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.covar_pop("x", "y") / F.nullif(F.var_pop("x"), F.lit(0.0)), F.lit(0.0)).alias("b"),
+    n = F.count(F.lit(1))
+    moments = logged.groupBy(*keys).agg(
+        n.alias("n"), (n * F.covar_pop("x", "y")).alias("sxy"), (n * F.var_pop("x")).alias("sxx")
     )
-    slopes = materialise(slopes, "model-slopes")
+    moments = materialise(moments, "model-moments")
+    sums = moments.agg(F.sum("sxy").alias("sxy"), F.sum("sxx").alias("sxx")).first()
+    pooled = sums["sxy"] / sums["sxx"] if sums["sxx"] and sums["sxx"] > 1 else 0.0
+    own = (F.col("sxy") + POOLED_WEIGHT * pooled) / (F.col("sxx") + POOLED_WEIGHT)
+    slopes = moments.select(*keys, "n", own.alias("b"))
     side = F.broadcast(slopes) if slopes.count() <= COEFFICIENT_BROADCAST_ROWS else slopes
     residuals = logged.join(side, keys, "inner").select(
         *keys, F.round(F.col("y") - F.col("b") * F.col("x"), RESIDUAL_DECIMALS).alias("r")

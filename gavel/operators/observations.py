@@ -88,11 +88,12 @@ def mileage_price_slope(prices: DataFrame) -> DataFrame:
         F.covar_pop("mileage", "price").alias("_cov"),
         F.var_pop("mileage").alias("_var_m"),
         F.var_pop("price").alias("_var_p"),
+        (F.min("price") < F.max("price")).alias("_prices_differ"),
         F.avg("mileage").alias("_avg_m"),
         F.avg("price").alias("_avg_p"),
     )
     slope = F.col("_cov") / F.col("_var_m")
-    r2 = F.when(F.col("_var_p") > 0, F.pow(F.col("_cov"), 2) / (F.col("_var_m") * F.col("_var_p")))
+    r2 = F.when(F.col("_prices_differ"), F.pow(F.col("_cov"), 2) / (F.col("_var_m") * F.col("_var_p")))
     return fit.filter((F.col("n") >= 3) & (F.col("_min_m") < F.col("_max_m"))).select(
         *VEHICLE_KEY,
         "n",

@@ -91,7 +91,7 @@ def decoded_fill_rates(decoded: DataFrame) -> DataFrame:
     flat = one_row.select("rows", per_column.alias("_c")).select(
         "_c.column", "rows", "_c.sentinel", "_c.empty", "_c.nulls"
     )
-    filled = (F.col("rows") - F.col("sentinel") - F.col("empty") - F.col("nulls")) / F.col("rows")
+    filled = F.try_divide(F.col("rows") - F.col("sentinel") - F.col("empty") - F.col("nulls"), F.col("rows"))
     return flat.withColumn("filled_share", filled)
 
 

@@ -109,18 +109,24 @@ def decode_batch(spark: SparkSession, inputs_dir: str, store: TableStore) -> Dec
     """Decoded rows and drift rows for every pending VIN, materialised, without writing."""
     attributes = read_input(spark, inputs_dir, "vin_attributes")
     pending = _materialise(dec.pending_vins(store.read("auction_list_staging"), store.read("auction_list_decoded")))
-    dropped = dec.unknown_variables(pending, attributes)
-    wide = _materialise(dec.attributes_wide(pending, attributes, extra_variables=dropped))
-    return DecodeResult(dec.decoded_rows(wide), dec.drift_rows(wide, dropped))
+    wide = _materialise(dec.attributes_wide(pending, attributes))
+    return DecodeResult(dec.decoded_rows(wide), _materialise(dec.drift_rows(pending, attributes)))
 
 
 def decode_vins(spark: SparkSession, inputs_dir: str, store: TableStore) -> DecodeResult:
-    """Run decode: append decoded rows of pending VINs, then their drift report rows."""
+    """Run decode: append drift report rows of pending VINs, then their decoded rows.
+
+    A decoded row marks its VIN as finished, so it comes last; after a stop
+    between the two writes, the next run skips VINs whose drift is stored.
+    """
     batch = decode_batch(spark, inputs_dir, store)
     if batch.decoded.isEmpty():
         return batch
+    drift = batch.drift
+    if store.has_table("schema_drift_report"):
+        drift = drift.join(store.read("schema_drift_report", drift.schema).select("vin").distinct(), "vin", "left_anti")
+    drift = store.append("schema_drift_report", drift)
     written = store.append("auction_list_decoded", batch.decoded)
-    drift = store.append("schema_drift_report", batch.drift)
     return DecodeResult(written, drift)
 
 

@@ -110,9 +110,7 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoder variables the decoded table has no column for, with each pending VIN's value."""
     attributes = _t(spark, tables_dir, "vin_attributes")
     pending = pending_vins(spark, tables_dir)
-    dropped = decode.unknown_variables(pending, attributes)
-    wide = decode.attributes_wide(pending, attributes, extra_variables=dropped)
-    return decode.drift_rows(wide, dropped)
+    return decode.drift_rows(pending, attributes)
 
 
 def decoded_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

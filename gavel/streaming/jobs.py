@@ -147,7 +147,7 @@ def ingest_lots(
     prefix: str = ing.DEFAULT_PREFIX,
     page_sep: str = "\n",
     files_per_trigger: int | None = None,
-    close_unfetched: bool = True,
+    close_unfetched: bool = False,
 ) -> DataFrame:
     """Ingest driven by fetch records arriving as a stream.
 
@@ -155,9 +155,10 @@ def ingest_lots(
     are dropped by the stream's de-duplication state). Each micro-batch runs
     the ingest rules for its URLs against the static inputs and the store:
     lots are appended before ledger rows, and URLs already ledgered or staged
-    are skipped, so a replayed micro-batch appends nothing twice. Once the
-    available input is consumed, `close_unfetched` records the candidates
-    that never got a fetch record as unreadable, as a batch run would.
+    are skipped, so a replayed micro-batch appends nothing twice. Candidates
+    without a fetch record stay open for later runs. Set `close_unfetched` only
+    when the stream has ended for good: it records them as unreadable, as a
+    batch run would.
     """
     index_pages = read_input(spark, inputs_dir, "index_pages")
     cells = read_input(spark, inputs_dir, "document_cells")

@@ -28,10 +28,8 @@ def test_unknown_variables_are_reported_not_added(spark):
         [("V1", 1, "Make", "A"), ("V1", 2, "Mak", "x"), ("V1", 3, "Color", "red"), ("V1", 4, "make", "lower"), ("V2", 1, "Make", "B")],
     )
     vins = spark.createDataFrame([("V1",), ("V2",)], "vin string")
-    dropped = decode.unknown_variables(vins, attrs)
-    assert dropped == ["Color", "Mak", "make"]
-    wide = decode.attributes_wide(vins, attrs, extra_variables=dropped)
-    drift = sorted(tuple(r) for r in decode.drift_rows(wide, dropped).collect())
+    wide = decode.attributes_wide(vins, attrs)
+    drift = sorted(tuple(r) for r in decode.drift_rows(vins, attrs).collect())
     assert drift == [
         ("V1", "Color", "red"), ("V1", "Mak", "x"), ("V1", "make", "lower"),
         ("V2", "Color", "Not Applicable"), ("V2", "Mak", "Not Applicable"), ("V2", "make", "Not Applicable"),
@@ -40,6 +38,23 @@ def test_unknown_variables_are_reported_not_added(spark):
     assert decoded == {"V1": "A", "V2": "B"}
 
 
+def test_any_number_of_unknown_variables_is_reported(spark):
+    attrs = _attrs(spark, [("V1", i, f"Variable {i}", str(i)) for i in range(1, 10_501)])
+    drift = decode.drift_rows(spark.createDataFrame([("V1",), ("V2",)], "vin string"), attrs)
+    assert drift.count() == 21_000
+    assert drift.filter("vin = 'V1' and column = 'Variable 10500'").first()["value"] == "10500"
+
+
+def test_stop_between_the_writes_loses_no_drift(spark, scratch):
+    folder = tables_dir("sf0.001")
+    expected = jobs.decode_vins(spark, folder, TableStore(spark, f"{scratch}/whole", seed_dir=folder))
+    store = TableStore(spark, f"{scratch}/stopped", seed_dir=folder)
+    store.append("schema_drift_report", jobs.decode_batch(spark, folder, store).drift)
+    jobs.decode_vins(spark, folder, store)
+    for table, rows in (("schema_drift_report", expected.drift), ("auction_list_decoded", expected.decoded)):
+        assert sorted(map(str, store.read_appends(table).collect())) == sorted(map(str, rows.collect()))
+
+
 def test_decode_job_rerun_and_rebuild_agree(spark, scratch):
     folder = tables_dir("sf0.01")
     store = TableStore(spark, scratch, seed_dir=folder)

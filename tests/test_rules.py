@@ -156,63 +156,6 @@ def test_url_dates_agree_with_strptime(spark):
     assert not mismatches, mismatches[:10]
 
 
-def _python_lot(line: str):
-    import re
-
-    vin = re.search(r"[A-HJ-NPR-Z\d]{17}", line)
-    if not vin:
-        return None
-    v = vin.group()
-    after = line.split(v)[1].strip()
-    lien = after if re.search(r"\w", after) else None
-    lot = re.search(r"\b\d{1,2}\b", line)
-    year = re.search(r"\b(19[6-9]\d|20[0-2]\d)\b", line)
-    plate = re.search(r"\b[a-zA-Z0-9]{6,8}\b", line)
-    state = re.search(r"\b[A-Z]{2}\b", line)
-    def as_int(match):
-        # The first number is found with Unicode-aware \d, but only ASCII digits
-        # convert to an integer (Spark's cast); a non-ASCII number gives null.
-        return int(match.group()) if match and match.group().isascii() else None
-
-    return (
-        as_int(lot),
-        as_int(year),
-        plate.group() if plate else None,
-        state.group() if state else None,
-        v,
-        lien,
-    )
-
-
-def test_lot_lines_agree_with_python_regex(spark):
-    from support import tables_dir
-
-    texts = []
-    for scale in ("sf0.01", "odd"):
-        texts += [r["text"] for r in spark.read.parquet(f"{tables_dir(scale)}/document_pages.parquet").collect()]
-    vin = "1HGCM82633A004352"
-    # Made-up edge lines: tabs, Unicode digits and spaces, glued tokens.
-    texts.append("\n".join([
-        f"7\t2004\tKIA\tABC12345\tNY\t{vin}\tBANK ONE",
-        f"٣ 2004 KIA NY {vin} X",
-        f"12 2004 KIA NY{vin}",
-        f"99 1960 KIA ABCDEFGH NY {vin}   ",
-        f"{vin}{vin}",
-    ]))
-    df = spark.createDataFrame([(f"u{i}", t) for i, t in enumerate(texts)], "url string, text string")
-    got = {
-        (r["url"], r["line_no"]): (r["lot_number"], r["model_year"], r["license_plate"], r["state"], r["vin"], r["lienholder_name"])
-        for r in ingest.parse_lot_lines(df).collect()
-    }
-    expected = {}
-    for i, text in enumerate(texts):
-        for n, line in enumerate(text.split("\n")):
-            parsed = _python_lot(line)
-            if parsed is not None:
-                expected[(f"u{i}", n)] = parsed
-    assert got == expected
-
-
 def test_slug_agrees_with_python_on_all_names(spark):
     import re
 

@@ -3,6 +3,7 @@ order, repeated rows included, and a rerun on the same checkpoint adds nothing."
 
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from support import assert_same_rows, rows_of, tables_dir
@@ -60,7 +61,7 @@ def test_ingest_stream_equals_batch_ingest(spark, scratch):
     source = f"{scratch}/source"
     _split(spark, folder, "fetches", source)
     store = TableStore(spark, f"{scratch}/store", seed_dir=folder)
-    got = streams.ingest_lots(spark, source, folder, store, f"{scratch}/ckpt", files_per_trigger=1)
+    got = streams.ingest_lots(spark, source, folder, store, f"{scratch}/ckpt", files_per_trigger=1, close_unfetched=True)
     expected = runs.ingest_auctions(spark, folder)
     assert_same_rows(rows_of(got.toPandas(), expected.columns), rows_of(expected.toPandas(), expected.columns))
     rerun = streams.ingest_lots(spark, source, folder, store, f"{scratch}/ckpt", files_per_trigger=1)
@@ -70,6 +71,22 @@ def test_ingest_stream_equals_batch_ingest(spark, scratch):
     assert ledger == batch_ledger
 
 
+def test_fetches_that_arrive_later_are_still_loaded(spark, scratch):
+    folder = tables_dir("sf0.001")
+    fetches = spark.read.parquet(f"{folder}/fetches.parquet")
+    early = F.pmod(F.xxhash64("url"), F.lit(2)) == 0
+    source, store = f"{scratch}/source", TableStore(spark, f"{scratch}/store", seed_dir=folder)
+    os.makedirs(source)
+    pq.write_table(fetches.filter(early).toArrow(), f"{source}/fetches_1.parquet")
+    streams.ingest_lots(spark, source, folder, store, f"{scratch}/ckpt")
+    pq.write_table(fetches.filter(~early).toArrow(), f"{source}/fetches_2.parquet")
+    got = streams.ingest_lots(spark, source, folder, store, f"{scratch}/ckpt", close_unfetched=True)
+    expected = runs.ingest_auctions(spark, folder)
+    assert_same_rows(rows_of(got.toPandas(), expected.columns), rows_of(expected.toPandas(), expected.columns))
+    ledger = sorted((r["url"], r["status"]) for r in store.read_appends("url_list").collect())
+    assert ledger == sorted((r["url"], r["status"]) for r in reports.build_ledger(spark, folder).collect())
+
+
 def test_price_observation_stream(spark, scratch):
     folder = tables_dir("sf0.001")
     source = f"{scratch}/source"
