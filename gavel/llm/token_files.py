@@ -25,7 +25,7 @@ from gavel.session import new_work_dir
 
 END_ID = 1
 IDS_PER_FILE = 16_000_000
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 _LONGEST_REMEMBERED = 64
 
 
@@ -53,18 +53,29 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as unsigned integers of the set width."""
-        split = [text.split() for text in texts]
-        new = list({word for words in split for word in words} - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list({word for words in split for word in words})
-        known = dict(self.known)
+        split, known = [text.split() for text in texts], self.known
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = list(set().union(*split) - known.keys())
         for start in range(0, len(new), 20_000):
             part = new[start : start + 20_000]
             coded = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
             known.update((word, np.array(ids.ids, self.width).tobytes()) for word, ids in zip(part, coded))
-        self.known = {w: ids for w, ids in known.items() if len(w) <= _LONGEST_REMEMBERED} if len(known) <= REMEMBERED else {}
-        return [b"".join([known[word] for word in words]) for words in split]
+        out = [b"".join([known[word] for word in words]) for words in split]
+        for word in new:
+            if len(word) > _LONGEST_REMEMBERED:
+                del known[word]
+        return out
+
+
+_ENCODERS: dict[tuple[str, str], WordEncoder] = {}
+
+
+def _encoder(path: str, width: str) -> WordEncoder:
+    """One encoder per worker process, so that later tasks find its words."""
+    if (path, width) not in _ENCODERS:
+        _ENCODERS[path, width] = WordEncoder(path, width)
+    return _ENCODERS[path, width]
 
 
 def id_width(tokenizer_path: str) -> str:
@@ -78,7 +89,7 @@ def _encoded(docs: DataFrame, path: str, width: str, end_id: int, cuts: list[flo
     """(file_no, doc_id, ids) of every document; null ids come first."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(path, width), np.array([end_id], width).tobytes()
+        encoder, end = _encoder(path, width), np.array([end_id], width).tobytes()
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
