@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.stats import exact_distribution
-from gavel.functions.time import month_start, utc_wall_clock
+from gavel.functions.time import freshness_cutoff, month_start, utc_date
 from gavel.operators.catalog import upcoming_lots
 from gavel.operators.decode import SENTINEL
 from gavel.operators.pricing import fresh_aggregates
@@ -118,6 +118,33 @@ def top_lienholders(staging: DataFrame, top: int = 10) -> DataFrame:
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "lienholder", "lots", "vins")
 
 
+def lienholder_vin_overlap(staging: DataFrame) -> DataFrame:
+    """Lienholders whose vehicles come back at later auctions, to spot repeat repossessions.
+
+    A vehicle returns to a lienholder's account when it is staged, under any
+    lienholder or none, on a later date than its first under that lienholder.
+    """
+    rows = staging.select(normalise_lienholder(F.col("lienholder_name")).alias("lienholder"), "vin", "auction_date")
+    dates = rows.select("vin", F.col("auction_date").alias("_date")).distinct()
+    held = rows.filter(F.col("lienholder").isNotNull()).groupBy("lienholder", "vin").agg(
+        F.min("auction_date").alias("_first"), F.max("auction_date").alias("_last")
+    )
+    later = (held["vin"] == dates["vin"]) & (dates["_date"] > held["_first"])
+    per_vin = held.join(dates, later, "left").groupBy("lienholder", held["vin"]).agg(
+        F.count("_date").alias("_later"), F.max(F.col("_last") > F.col("_first")).alias("_same")
+    )
+    return (
+        per_vin.groupBy("lienholder")
+        .agg(
+            F.count(F.lit(1)).alias("vins"),
+            F.count_if(F.col("_later") > 0).alias("returned_vins"),
+            F.count_if("_same").alias("same_lienholder_vins"),
+            F.sum("_later").alias("reappearances"),
+        )
+        .filter(F.col("returned_vins") > 0)
+    )
+
+
 def registration_state_mix(staging: DataFrame) -> DataFrame:
     """Lots per registration state (null its own group) and their share of all lots."""
     total = staging.select(F.count(F.lit(1))).scalar()
@@ -216,9 +243,10 @@ def price_at_auction(
 
     The distinct (vehicle, auction date) pairs are few next to the observations;
     when their count is within `broadcast_rows` they are broadcast, so the
-    observations are scanned once and never shuffled by a hot vehicle key. The
-    matches are counted per price before the median, which keeps the final
-    aggregation bounded by distinct prices.
+    observations are never shuffled by a hot vehicle key alone. No observation
+    older than `months` before `as_of` can match, so older ones are not read.
+    The rest are counted per vehicle, day and price before the join, which keeps
+    it and the median bounded by distinct days and prices.
     """
     lots = (
         _upcoming_decoded(staging, decoded, as_of)
@@ -229,19 +257,21 @@ def price_at_auction(
     targets = targets.select(
         *VEHICLE_KEY,
         "auction_date",
-        F.add_months("auction_date", -months).cast("timestamp_ntz").alias("_from"),
-        F.col("auction_date").cast("timestamp_ntz").alias("_until"),
+        F.add_months("auction_date", -months).alias("_from"),
     )
     targets = materialise(targets, "range-join-targets")
     if targets.count() <= broadcast_rows:
         targets = F.broadcast(targets)
-    obs = prices.select(*VEHICLE_KEY, "price", utc_wall_clock("last_updated").alias("_at"))
-    cond = [obs[k] == targets[k] for k in VEHICLE_KEY] + [obs["_at"] >= targets["_from"], obs["_at"] < targets["_until"]]
+    recent = prices.filter(F.col("last_updated") >= F.lit(freshness_cutoff(as_of, months)))
+    obs = recent.groupBy(*VEHICLE_KEY, "price", utc_date("last_updated").alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    cond = [obs[k] == targets[k] for k in VEHICLE_KEY] + [obs["_day"] >= targets["_from"], obs["_day"] < targets["auction_date"]]
     matched = obs.join(targets, cond, "inner").select(
-        *[targets[k] for k in VEHICLE_KEY], targets["auction_date"], obs["price"]
+        *[targets[k] for k in VEHICLE_KEY], targets["auction_date"], obs["price"], obs["_n"]
+    )
+    counted = matched.groupBy(*VEHICLE_KEY, "auction_date", "price").agg(F.sum("_n").alias("_n"))
+    stats = counted.groupBy(*VEHICLE_KEY, "auction_date").agg(
+        F.sum("_n").alias("n"), F.percentile("price", F.lit(0.5), F.col("_n")).alias("median_price")
     )
-    dist = exact_distribution(matched, [*VEHICLE_KEY, "auction_date"], ["price"])
-    stats = dist.select(*VEHICLE_KEY, "auction_date", F.col("price_rows").alias("n"), F.col("price_q0").alias("median_price"))
     return lots.join(stats, [*VEHICLE_KEY, "auction_date"], "left").select(
         "vin",
         "auction_date",

@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gavel.functions import lots as lot_rules
 from gavel.functions import urls as url_rules
@@ -21,6 +22,8 @@ from gavel.schemas import AUCTION_LIST_STAGING
 from gavel.sources.markup import links_column, spread_for_python
 from gavel.sources.tables import materialise
 
+_COMPARED = ["lot_number", "model_year", "license_plate", "state", "lienholder_name"]
+
 DEFAULT_PREFIX = "https://www.treasury-auctions.example"
 
 LOADED = "loaded_url"
@@ -143,6 +146,58 @@ def table_lots(routes: DataFrame, cells: DataFrame, first_table_only: bool = Fal
     )
 
 
+def extraction_agreement(fetches: DataFrame, cells: DataFrame, pages: DataFrame, page_sep: str = "\n") -> DataFrame:
+    """Per field, how often lots read from text agree with the table cells of the same document.
+
+    VINs are compared as sets per document, the other fields for VINs that
+    occur exactly once on either side. White space within texts does not count.
+    """
+    routes = route_extraction(admit_documents(fetches), cells).join(pages.select("url"), "url", "left_semi")
+    urls = materialise(routes.filter(F.col("route") == "table"), "compared-documents")
+    texts = assemble_text(pages.join(urls, "url", "left_semi"), page_sep)
+
+    def comparable(field: str):
+        if isinstance(AUCTION_LIST_STAGING[field].dataType, T.StringType):
+            return F.nullif(F.btrim(F.regexp_replace(field, r"(?U)\s+", " ")), F.lit("")).alias(field)
+        return F.col(field)
+
+    def side(lots: DataFrame, in_table: bool) -> DataFrame:
+        return lots.select("url", "vin", F.lit(in_table).alias("_table"), *[comparable(f) for f in _COMPARED])
+
+    both = side(table_lots(urls, cells), True).unionByName(side(parse_lot_lines(texts), False))
+    table, text = F.col("_table"), ~F.col("_table")
+    # Where a VIN occurs once per side, the maximum is that one row's value.
+    lots = both.groupBy("url", "vin").agg(
+        F.count_if(table).alias("_in_table"),
+        F.count_if(text).alias("_in_text"),
+        *[F.max(F.when(table, F.col(f))).alias(f"{f}_table") for f in _COMPARED],
+        *[F.max(F.when(text, F.col(f))).alias(f"{f}_text") for f in _COMPARED],
+    )
+
+    def counts(field: str, same, missing, extra, different):
+        found = {"same": same, "missing": missing, "extra": extra, "different": different}
+        return F.struct(F.lit(field).alias("field"), *[F.count_if(c).alias(n) for n, c in found.items()]).alias(field)
+
+    def field_counts(field: str):
+        once = (F.col("_in_table") == 1) & (F.col("_in_text") == 1)
+        a, b = F.col(f"{field}_table"), F.col(f"{field}_text")
+        return counts(
+            field,
+            once & a.eqNullSafe(b),
+            once & a.isNotNull() & b.isNull(),
+            once & a.isNull() & b.isNotNull(),
+            once & a.isNotNull() & b.isNotNull() & (a != b),
+        )
+
+    in_table, in_text = F.col("_in_table") > 0, F.col("_in_text") > 0
+    vin = counts("vin", in_table & in_text, ~in_text, ~in_table, F.lit(False))
+    total = lots.agg(vin, *[field_counts(f) for f in _COMPARED])
+    return total.select(F.inline(F.array("vin", *_COMPARED))).select(
+        "field", (F.col("same") + F.col("missing") + F.col("extra") + F.col("different")).alias("lots"),
+        "same", "missing", "extra", "different",
+    )
+
+
 def url_fields(url: str = "url") -> list:
     """Auction date, borough, location order and date status of a URL column."""
     return [
@@ -175,6 +230,10 @@ def build_ledger(
     pages), then missing_date, then invalid_date, else loaded_url, even for a
     document that yields no lot.
     """
+    urls = candidates.select("url")
+    fetches, cells, pages = (
+        df.join(urls, "url", "left_semi") for df in (fetches, cells.select("url"), pages.select("url"))
+    )
     admitted = admit_documents(fetches).filter("admitted").select("url", F.lit(True).alias("_admitted"))
     content = _has_content(cells, pages).withColumn("_content", F.lit(True))
     status = (
@@ -202,7 +261,7 @@ def candidate_routes(candidates: DataFrame, fetches: DataFrame, cells: DataFrame
     One small row per document; lot extraction uses it three times, so it is
     written once rather than recomputed.
     """
-    admitted = admit_documents(fetches).filter("admitted").join(candidates.select("url"), "url", "left_semi")
+    admitted = admit_documents(fetches.join(candidates.select("url"), "url", "left_semi"))
     routes = route_extraction(admitted, cells)
     routes = routes.select("url", "route", *url_fields()).filter(F.col("date_status") == "ok")
     return materialise(routes, "ingest-routes")

@@ -9,8 +9,11 @@ same parsed lists.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions import prices as price_rules
@@ -18,7 +21,10 @@ from gavel.functions.stats import array_median
 from gavel.functions.time import as_utc_timestamp, freshness_cutoff
 from gavel.operators.catalog import upcoming_lots
 from gavel.schemas import CAR_AGGREGATES, CAR_PRICES, OBSERVATION_KEY, VEHICLE_KEY
-from gavel.sources.markup import listing_texts_column, spread_for_python
+from gavel.sources.markup import listing_texts_column
+from gavel.sources.tables import materialise
+
+STATISTICS = [c for c in CAR_AGGREGATES.fieldNames() if c not in (*VEHICLE_KEY, "last_updated")]
 
 
 def upcoming_vehicles(staging: DataFrame, decoded: DataFrame, as_of: str | dt.date) -> DataFrame:
@@ -55,33 +61,34 @@ def listing_search_urls(vehicles: DataFrame, base: str = "https://www.listings.e
     return vehicles.select(*VEHICLE_KEY, price_rules.listing_search_url("make", "model", "year", base).alias("url"))
 
 
-def latest_pages(pages: DataFrame) -> DataFrame:
+def latest_times(pages: DataFrame) -> DataFrame:
+    """Per vehicle, the greatest scraped_at of its pages."""
+    return pages.groupBy(*VEHICLE_KEY).agg(F.max("scraped_at").alias("scraped_at"))
+
+
+def latest_pages(pages: DataFrame, times: DataFrame | None = None) -> DataFrame:
     """Per vehicle, the page with the greatest scraped_at, ties to the smallest html.
 
-    A min over a struct is an ordinary combinable aggregate, so a vehicle
-    scraped far more often than the others is reduced map-side instead of
-    being sorted in one task.
+    The latest time is found on the narrow columns (`times`, when the caller
+    has it already); HTML is compared only among pages of that time.
     """
-    best = F.min(
-        F.struct(
-            (-F.unix_micros("scraped_at")).alias("_newest"),
-            F.col("html").alias("html"),
-            F.col("scraped_at").alias("scraped_at"),
-        )
-    )
-    latest = pages.groupBy(*VEHICLE_KEY).agg(best.alias("_p")).select(
-        *VEHICLE_KEY, F.col("_p.scraped_at").alias("scraped_at"), F.col("_p.html").alias("html")
+    times = latest_times(pages) if times is None else times
+    newest = times.select(*[F.col(c).alias(f"_{c}") for c in [*VEHICLE_KEY, "scraped_at"]])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*VEHICLE_KEY, "scraped_at"]]
+    latest = pages.join(newest, reduce(and_, same), "left_semi")
+    # An explicit number of partitions keeps the few remaining pages spread for
+    # parsing, where adaptive execution would put them all in one task.
+    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        latest.repartition(partitions, *VEHICLE_KEY)
+        .groupBy(*VEHICLE_KEY, "scraped_at")
+        .agg(F.min("html").alias("html"))
     )
-    if latest.isStreaming:
-        return latest
-    # One page per vehicle is few rows; spread them over the cores for parsing
-    # instead of letting adaptive execution coalesce them into one task.
-    return latest.repartition(pages.sparkSession.sparkContext.defaultParallelism, *VEHICLE_KEY)
 
 
 def extract_listing_fields(pages: DataFrame) -> DataFrame:
     """Raw price and mileage texts of every listing card of every page row."""
-    return spread_for_python(pages).select(*VEHICLE_KEY, "scraped_at", listing_texts_column("html").alias("_t")).select(
+    return pages.select(*VEHICLE_KEY, "scraped_at", listing_texts_column("html").alias("_t")).select(
         *VEHICLE_KEY, "scraped_at", "_t.price_texts", "_t.mileage_texts"
     )
 
@@ -96,16 +103,18 @@ def parsed_samples(fields: DataFrame) -> DataFrame:
     )
 
 
-def sample_stats(samples: DataFrame) -> DataFrame:
+def sample_stats(samples: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Max, min and exact median of numeric prices and, independently, of numeric mileages.
 
     A page's lists are small, so this runs on each row's arrays with no shuffle.
+    Columns named in `keep` are carried along.
     """
     def present(c):
         return F.filter(c, lambda x: x.isNotNull())
 
     return samples.select(
         *VEHICLE_KEY,
+        *keep,
         F.array_max(present(F.col("prices"))).alias("max_price"),
         F.array_min(present(F.col("prices"))).alias("min_price"),
         array_median(F.col("prices")).alias("median_price"),
@@ -115,6 +124,32 @@ def sample_stats(samples: DataFrame) -> DataFrame:
     )
 
 
+def price_history(pages: DataFrame) -> DataFrame:
+    """Every vehicle's market statistics over time, one row per page with a numeric price.
+
+    A row is valid from its page's scrape time until the vehicle's next row. The
+    next time is looked up within the month first and else taken from the
+    vehicle's next month with rows, so no task orders a vehicle's whole history.
+    """
+    distinct = pages.groupBy(*VEHICLE_KEY, "scraped_at").agg(F.min("html").alias("html"))
+    stats = priced(sample_stats(parsed_samples(extract_listing_fields(distinct)), ["scraped_at"]))
+    stats = materialise(stats.withColumn("_month", F.date_trunc("month", "scraped_at")), "price-history")
+    months = stats.groupBy(*VEHICLE_KEY, "_month").agg(F.min("scraped_at").alias("_first"))
+    by_month = Window.partitionBy(*VEHICLE_KEY).orderBy("_month")
+    months = months.select(*VEHICLE_KEY, "_month", F.lead("_first").over(by_month).alias("_next_month"))
+    within = Window.partitionBy(*VEHICLE_KEY, "_month").orderBy("scraped_at")
+    return (
+        stats.withColumn("_next", F.lead("scraped_at").over(within))
+        .join(months, [*VEHICLE_KEY, "_month"], "left")
+        .select(
+            *VEHICLE_KEY,
+            F.col("scraped_at").alias("valid_from"),
+            F.coalesce("_next", "_next_month").alias("valid_to"),
+            *STATISTICS,
+        )
+    )
+
+
 def pair_observations(samples: DataFrame) -> DataFrame:
     """The i-th price with the i-th mileage for i below the shorter list's length,
     then pairs with a non-numeric side dropped."""

@@ -29,6 +29,7 @@ from gavel.operators import catalog as cat
 from gavel.operators import decode as dec
 from gavel.operators import ingest as ing
 from gavel.operators import pricing as pr
+from gavel.operators.ledger import retry_candidates
 from gavel.operators.quality import distinct_rows
 from gavel.plans.catalog import export_catalog
 from gavel.schemas import VEHICLE_KEY
@@ -37,10 +38,6 @@ from gavel.sources.tables import TableStore, list_dirs, materialise, read_input
 DEFAULT_RUN_TS = "2026-01-01T00:00:00+00:00"
 DEFAULT_AS_OF = "2026-01-01"
 
-# Append-only tables are rewritten as one snapshot once this many small append
-# versions have piled up on top of their last snapshot.
-COMPACT_AFTER_APPENDS = 30
-
 # Incoming upsert batches up to this many rows are broadcast to the anti-join,
 # so the stored table is filtered map-side and never shuffled.
 UPSERT_BROADCAST_ROWS = 1_000_000
@@ -97,6 +94,30 @@ def ingest_auctions(
     return IngestResult(written_lots, written_ledger)
 
 
+def retry_failed_documents(
+    spark: SparkSession,
+    inputs_dir: str,
+    store: TableStore,
+    run_ts: str | dt.datetime = DEFAULT_RUN_TS,
+    page_sep: str = "\n",
+) -> IngestResult:
+    """Load documents that failed in earlier runs but are readable now, and record each attempt.
+
+    Lots are appended before ledger rows, and documents with staged lots add
+    none, so a rerun after a stop between the two writes loads nothing twice.
+    """
+    fetches, cells, pages = (
+        read_input(spark, inputs_dir, name) for name in ("fetches", "document_cells", "document_pages")
+    )
+    attempted = _materialise(retry_candidates(store.read("url_list"), fetches).select("url"))
+    staged = store.read("auction_list_staging").select("url")
+    lots = ing.lots_for_candidates(attempted.join(staged, "url", "left_anti"), fetches, cells, pages, page_sep)
+    lots, ledger = _materialise(lots), _materialise(ing.build_ledger(attempted, fetches, cells, pages, run_ts))
+    if ledger.isEmpty():
+        return IngestResult(lots, ledger)
+    return IngestResult(store.append("auction_list_staging", lots), store.append("url_list", ledger))
+
+
 @dataclass
 class DecodeResult:
     """Decoded rows and drift report rows of one decode run."""
@@ -141,11 +162,36 @@ def compact_staging(store: TableStore) -> DataFrame:
 
     The new copy becomes the table only once it is completely written.
     """
-    distinct = distinct_rows(store.read("auction_list_staging"))
-    laid_out = distinct.withColumn("auction_year", F.year("auction_date")).withColumn(
-        "auction_month", F.month("auction_date")
+    return store.rewrite("auction_list_staging", distinct_rows)
+
+
+def compact_tables(store: TableStore) -> None:
+    """Rewrite every stored table that grows with each run as one snapshot.
+
+    Run it from time to time, so that reads open few files. Observations get
+    as many buckets as their present size asks for; staging keeps its months.
+    """
+    for table in ("auction_list_staging", "url_list", "auction_list_decoded", "schema_drift_report", "car_prices"):
+        if store.has_table(table):
+            store.compact(table)
+
+
+def rebuild_staging(spark: SparkSession, inputs_dir: str, store: TableStore, page_sep: str = "\n") -> DataFrame:
+    """Read all loaded documents again and put their lots in place of the stored ones.
+
+    For use after the reading rules change: it also restores lots that a failed
+    write lost and drops second loads. A document that now gives no lot keeps
+    its stored rows. The ledger is not changed.
+    """
+    loaded = store.read("url_list").filter(F.col("status") == ing.LOADED).select("url").distinct()
+    fetches, cells, pages = (
+        read_input(spark, inputs_dir, name) for name in ("fetches", "document_cells", "document_pages")
+    )
+    lots = _materialise(ing.lots_for_candidates(_materialise(loaded), fetches, cells, pages, page_sep))
+    reread = lots.select("url").distinct()
+    return store.rewrite(
+        "auction_list_staging", lambda stored: stored.join(reread, "url", "left_anti").unionByName(lots)
     )
-    return store.replace("auction_list_staging", laid_out, partition_by=["auction_year", "auction_month"])
 
 
 def export_upcoming(store: TableStore, export_dir: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -155,7 +201,8 @@ def export_upcoming(store: TableStore, export_dir: str, as_of: str | dt.date = D
     a version is complete once its `_SUCCESS` marker exists, so a rerun after
     a stop simply writes the next version and never touches earlier ones.
     """
-    catalog = cat.upcoming_catalog(store.read("auction_list_staging"), store.read("auction_list_decoded"), as_of)
+    staging = store.read("auction_list_staging", from_day=as_of)
+    catalog = cat.upcoming_catalog(staging, store.read("auction_list_decoded"), as_of)
     base = f"{export_dir.rstrip('/')}/catalog-{as_date(as_of).isoformat()}"
     versions = [int(name[1:]) for name in list_dirs(store.spark, base) if name.startswith("v") and name[1:].isdigit()]
     return export_catalog(catalog, f"{base}/v{max(versions, default=0) + 1:08d}")
@@ -185,7 +232,7 @@ def price_batch(
     """Stale vehicles, statistics of their latest listing page and its pairs, materialised."""
     stale = _materialise(
         pr.stale_vehicles(
-            store.read("auction_list_staging"),
+            store.read("auction_list_staging", from_day=as_of),
             store.read("auction_list_decoded"),
             store.read("car_aggregates"),
             as_of,
@@ -193,7 +240,8 @@ def price_batch(
         )
     )
     listing = read_input(spark, inputs_dir, "listing_pages").join(stale, VEHICLE_KEY, "left_semi")
-    samples = _materialise(pr.parsed_samples(pr.extract_listing_fields(pr.latest_pages(listing))))
+    latest = pr.latest_pages(listing, _bounded(_materialise(pr.latest_times(listing))))
+    samples = _materialise(pr.parsed_samples(pr.extract_listing_fields(latest)))
     stats = _materialise(pr.priced(pr.sample_stats(samples)))
     pairs = _materialise(pr.pair_observations(samples.join(stats.select(*VEHICLE_KEY), VEHICLE_KEY, "left_semi")))
     return PriceBatch(stale, stats, pairs)
@@ -206,10 +254,10 @@ def _bounded(df: DataFrame, rows: int = UPSERT_BROADCAST_ROWS) -> DataFrame:
 def upsert_observations(store: TableStore, pairs: DataFrame, run_ts: str | dt.datetime) -> None:
     """Upsert (price, mileage) pairs into the stored observations, rewriting only touched buckets.
 
-    The observation table is laid out by a hash bucket of the vehicle key, so
-    the pairs of this run's stale vehicles touch a few buckets; only those are
-    read, merged with the pairs and written as a new bucket version. The list
-    of touched buckets is bounded by the bucket count.
+    The observation table is laid out by a hash bucket of vehicle and price;
+    only the buckets that hold this run's pairs are read, merged with the pairs
+    and written as a new bucket version. The list of touched buckets is bounded
+    by the bucket count.
     """
     bucket = store.bucket_of("car_prices")
     touched = sorted(r[0] for r in pairs.select(bucket.alias("b")).distinct().collect())
@@ -231,9 +279,8 @@ def refresh_prices(
     batch = price_batch(spark, inputs_dir, store, as_of, months)
     upsert_observations(store, batch.pairs, run_ts)
     observations = store.read("car_prices")
-    aggregates = store.replace(
-        "car_aggregates", pr.upsert_price_aggregates(store.read("car_aggregates"), _bounded(batch.stats), run_ts)
-    )
+    stats = _bounded(batch.stats)
+    aggregates = store.rewrite("car_aggregates", lambda current: pr.upsert_price_aggregates(current, stats, run_ts))
     return PriceResult(aggregates, observations, batch)
 
 
@@ -248,17 +295,12 @@ def nightly_refresh(
     """Ingest, decode, export and price refresh for one date, in that order.
 
     Each step picks up exactly the work that is still missing, so after a stop
-    at any point the whole chain can simply be started again. Append-only
-    tables with many small append versions are then compacted into one
-    snapshot; a stop during compaction leaves the table as it was.
+    at any point the whole chain can simply be started again.
     """
     ingested = ingest_auctions(spark, inputs_dir, store, run_ts)
     decoded = decode_vins(spark, inputs_dir, store)
     exported = export_upcoming(store, export_dir, as_of)
     priced = refresh_prices(spark, inputs_dir, store, as_of, run_ts)
-    for table in ("auction_list_staging", "url_list", "auction_list_decoded", "schema_drift_report"):
-        if store.appends_since_snapshot(table) >= COMPACT_AFTER_APPENDS:
-            store.compact(table)
     steps = [
         ("ingest", "auction_list_staging", ingested.lots.count()),
         ("ingest", "url_list", ingested.ledger.count()),

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel.operators import auctions, decode, identity, ingest, ledger, observations, pricing, quality
+from gavel.sources.markup import spread_for_python
 from gavel.sources.tables import read_input
 
 DEFAULT_AS_OF = "2026-01-01"
@@ -64,6 +65,12 @@ def table_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.table_lots(routes, cells)
 
 
+def extraction_agreement(spark: SparkSession, tables_dir: str, page_sep: str = "\n") -> DataFrame:
+    """How well lots read from page text agree with the table cells of the same documents, per field."""
+    cells, pages = _t(spark, tables_dir, "document_cells"), _t(spark, tables_dir, "document_pages")
+    return ingest.extraction_agreement(_t(spark, tables_dir, "fetches"), cells, pages, page_sep)
+
+
 def parse_auction_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Auction date, borough and location order of every fetched or ledgered URL."""
     urls = _t(spark, tables_dir, "fetches").select("url").union(_t(spark, tables_dir, "url_list").select("url"))
@@ -159,6 +166,11 @@ def top_lienholders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return auctions.top_lienholders(_t(spark, tables_dir, "auction_list_staging"))
 
 
+def lienholder_vin_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lienholders whose vehicles come back at later auctions, with counts."""
+    return auctions.lienholder_vin_overlap(_t(spark, tables_dir, "auction_list_staging"))
+
+
 def registration_state_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lots per registration state and their share of all lots."""
     return auctions.registration_state_mix(_t(spark, tables_dir, "auction_list_staging"))
@@ -259,7 +271,7 @@ def listing_search_urls(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
 
 def extract_listing_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw price and mileage texts of every listing card of every scraped page."""
-    return pricing.extract_listing_fields(_t(spark, tables_dir, "listing_pages"))
+    return pricing.extract_listing_fields(spread_for_python(_t(spark, tables_dir, "listing_pages")))
 
 
 def listing_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,9 +286,14 @@ def pair_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pricing.pair_observations(pricing.parsed_samples(pricing.extract_listing_fields(latest)))
 
 
+def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market statistics of every scraped page of a vehicle, with the period they were valid."""
+    return pricing.price_history(_t(spark, tables_dir, "listing_pages"))
+
+
 def price_text_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often scraped price and mileage texts fail to parse, per kind."""
-    return observations.price_text_audit(pricing.extract_listing_fields(_t(spark, tables_dir, "listing_pages")))
+    return observations.price_text_audit(extract_listing_fields(spark, tables_dir))
 
 
 def observation_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

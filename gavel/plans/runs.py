@@ -32,6 +32,20 @@ def ingest_auctions(spark: SparkSession, tables_dir: str, run_ts: str | dt.datet
     return jobs.ingest_auctions(spark, tables_dir, store, run_ts).lots
 
 
+def retry_failed_documents(
+    spark: SparkSession, tables_dir: str, run_ts: str | dt.datetime = jobs.DEFAULT_RUN_TS
+) -> DataFrame:
+    """Lots loaded by one retry of documents that failed earlier but are readable now."""
+    store = working_store(spark, tables_dir, "retry")
+    return jobs.retry_failed_documents(spark, tables_dir, store, run_ts).lots
+
+
+def rebuild_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging after all loaded documents were read again."""
+    store = working_store(spark, tables_dir, "rebuild")
+    return jobs.rebuild_staging(spark, tables_dir, store)
+
+
 def decode_vins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded rows appended by one decode run."""
     store = working_store(spark, tables_dir, "decode")

@@ -105,6 +105,17 @@ CAR_PRICES = _struct(
     ("last_updated", _TS),
 )
 
+# Price and mileage pairs over all listing pages, with the pages that show them.
+PAGE_OBSERVATIONS = _struct(
+    ("make", _S),
+    ("model", _S),
+    ("year", _S),
+    ("price", _L),
+    ("mileage", _L),
+    ("pages", _L),
+    ("last_seen", _TS),
+)
+
 SCHEMA_DRIFT_REPORT = _struct(("vin", _S), ("column", _S), ("value", _S))
 
 TABLES: dict[str, T.StructType] = {
@@ -119,6 +130,7 @@ TABLES: dict[str, T.StructType] = {
     "auction_list_decoded": AUCTION_LIST_DECODED,
     "car_aggregates": CAR_AGGREGATES,
     "car_prices": CAR_PRICES,
+    "page_observations": PAGE_OBSERVATIONS,
     "schema_drift_report": SCHEMA_DRIFT_REPORT,
     "auction_list_decoded_rebuild": AUCTION_LIST_DECODED,
 }
@@ -129,12 +141,16 @@ STAGING_COLUMNS = [f.name for f in AUCTION_LIST_STAGING.fields]
 DECODED_COLUMNS = [f.name for f in AUCTION_LIST_DECODED.fields]
 
 # Stored tables laid out by a hash bucket of these key columns, so that an
-# upsert rewrites only the buckets its batch touches. The number of buckets is
-# chosen once per store from the table's size and then kept.
+# upsert rewrites only the buckets its batch touches. The price is part of the
+# bucket so that a vehicle with very many observations is spread over buckets.
 BUCKETED: dict[str, list[str]] = {
-    "car_prices": VEHICLE_KEY,
+    "car_prices": [*VEHICLE_KEY, "price"],
+    "page_observations": [*VEHICLE_KEY, "price"],
 }
 BUCKET_COLUMN = "vehicle_bucket"
 ROWS_PER_BUCKET = 4_000_000
 MIN_BUCKETS = 8
-MAX_BUCKETS = 16_384
+
+# Stored tables whose full copies are laid out by the year and month of a date column.
+MONTHLY: dict[str, str] = {"auction_list_staging": "auction_date"}
+MONTH_COLUMNS = ("auction_year", "auction_month")

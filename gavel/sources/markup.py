@@ -162,15 +162,13 @@ def find_listing_texts(html: str | None) -> tuple[list[str], list[str]]:
 
 
 def spread_for_python(df: DataFrame) -> DataFrame:
-    """Give a Python parsing step at least one partition per core.
+    """Give a Python parsing step over a plain table scan at least one partition per core.
 
-    A small input (one file, or a few rows after an aggregation that adaptive
-    execution coalesced) would otherwise parse in a single task. Inputs that
-    already have enough partitions, as any large scan does, are left alone, so
-    no shuffle is added at scale. Streaming inputs are left alone too.
+    A table in one small file would otherwise parse in a single task. A large
+    scan has enough partitions and is left alone, so no shuffle is added at
+    scale. Only for scans: counting the partitions of anything that shuffles
+    would run it.
     """
-    if df.isStreaming:
-        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df

@@ -11,11 +11,19 @@ leaves the table exactly as it was, and the next run simply starts again.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gavel import schemas
+from gavel.functions.time import as_date
 from gavel.session import new_work_dir
 
 
@@ -152,6 +160,19 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return _Fs(spark).list_dirs(path)
 
 
+@dataclass(frozen=True)
+class _Version:
+    """One completely written version folder of a stored table."""
+
+    number: int
+    kind: str
+    path: str
+
+    @property
+    def folder(self) -> str:
+        return self.path.rsplit("/", 1)[1]
+
+
 class TableStore:
     """Stored auction tables under one root folder, optionally seeded from Parquet files.
 
@@ -159,12 +180,15 @@ class TableStore:
     or `buckets`. A table's content is its latest complete snapshot (or, before
     the first snapshot, the seed file `<seed_dir>/<table>.parquet`), with each
     bucket replaced by the newest complete `buckets` version that holds it,
-    plus every complete append written after that snapshot.
+    plus every complete append that the snapshot does not contain. Each
+    snapshot comes with a list of the versions it was built from, so rows
+    appended while a table is being rewritten stay part of it.
 
     Tables named in `schemas.BUCKETED` are written partitioned by a hash
     bucket of their key (`schemas.BUCKET_COLUMN`), so `replace_buckets` can
     rewrite only the buckets an upsert touches and a bucket filter reads only
-    those folders.
+    those folders. They take one writer at a time. Snapshots of tables named
+    in `schemas.MONTHLY` are partitioned by the year and month of a date.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
@@ -173,116 +197,143 @@ class TableStore:
         self.seed_dir = seed_dir.rstrip("/") if seed_dir else None
         self._fs = _Fs(spark)
 
-    def _versions(self, name: str) -> list[tuple[int, str, bool]]:
-        found = []
-        for entry in self._fs.list_dirs(f"{self.root}/{name}"):
-            if not entry.startswith("v") or "-" not in entry:
-                continue
-            number, kind = entry[1:].split("-", 1)
-            complete = self._fs.exists(f"{self.root}/{name}/{entry}/_SUCCESS")
-            found.append((int(number), kind, complete))
-        return sorted(found)
-
-    def _next_version(self, name: str) -> int:
-        versions = self._versions(name)
-        return versions[-1][0] + 1 if versions else 1
+    def _folders(self, name: str) -> list[str]:
+        found = self._fs.list_dirs(f"{self.root}/{name}")
+        return [entry for entry in found if entry.startswith("v") and "-" in entry]
 
-    def _version_path(self, name: str, number: int, kind: str) -> str:
-        return f"{self.root}/{name}/v{number:08d}-{kind}"
+    def _versions(self, name: str) -> list[_Version]:
+        """All complete versions, oldest first."""
+        found = []
+        for entry in self._folders(name):
+            path = f"{self.root}/{name}/{entry}"
+            if self._fs.exists(f"{path}/_SUCCESS"):
+                number, kind = entry[1:].split("-")[:2]
+                found.append(_Version(int(number), kind, path))
+        return sorted(found, key=lambda v: (v.number, v.path))
+
+    def next_version(self, name: str) -> int:
+        """A number above every version of the table, complete or not."""
+        return max((int(entry[1:].split("-")[0]) for entry in self._folders(name)), default=0) + 1
+
+    def _new_path(self, name: str, kind: str) -> str:
+        return f"{self.root}/{name}/v{self.next_version(name):08d}-{kind}"
+
+    def _origin(self, snapshot: _Version) -> dict:
+        """The versions a snapshot was built from and, for a bucketed table, its bucket count."""
+        table = snapshot.path.rsplit("/", 1)[0]
+        return json.loads(self._fs.read_text(f"{table}/_origin-{snapshot.folder}"))
+
+    def _content(self, versions: list[_Version]) -> tuple[_Version | None, list[_Version]]:
+        """The latest snapshot, and the versions that still apply on top of it."""
+        snapshots = [v for v in versions if v.kind == "snapshot"]
+        if not snapshots:
+            return None, versions
+        contained = set(self._origin(snapshots[-1])["versions"])
+        return snapshots[-1], [v for v in versions if v.kind != "snapshot" and v.folder not in contained]
 
     def schema_of(self, name: str, schema: T.StructType | None = None) -> T.StructType:
         """The given schema, else the declared schema of a known table."""
         return schema if schema is not None else schemas.TABLES[name]
 
-    def bucket_count(self, name: str) -> int | None:
-        """Number of buckets of a bucketed table, fixed when its layout is first needed.
+    def _fitting_buckets(self, name: str) -> int:
+        """Buckets for the rows stored now: a power of two with at most `ROWS_PER_BUCKET` rows each on average."""
+        rows = self.read(name).count()
+        count = schemas.MIN_BUCKETS
+        while count * schemas.ROWS_PER_BUCKET < rows:
+            count *= 2
+        return count
 
-        The count is the table's row count divided by `schemas.ROWS_PER_BUCKET`,
-        rounded up to a power of two within the configured bounds, and is kept
-        in `<root>/<table>/_layout` for every later write.
-        """
+    def _stored_bucket_count(self, name: str) -> int | None:
+        snapshot, _ = self._content(self._versions(name))
+        if snapshot is not None:
+            return self._origin(snapshot)["buckets"]
+        layout = self._fs.read_text(f"{self.root}/{name}/_layout")
+        return int(layout) if layout is not None else None
+
+    def bucket_count(self, name: str) -> int | None:
+        """Number of buckets of a bucketed table, chosen from its size at first use and at every full rewrite."""
         if name not in schemas.BUCKETED:
             return None
-        layout = f"{self.root}/{name}/_layout"
-        stored = self._fs.read_text(layout)
-        if stored is not None:
-            return int(stored.strip())
-        rows = self._read_current(name, self.schema_of(name), None, None).count()
-        count = schemas.MIN_BUCKETS
-        while count * schemas.ROWS_PER_BUCKET < rows and count < schemas.MAX_BUCKETS:
-            count *= 2
-        self._fs.write_text(layout, str(count))
+        count = self._stored_bucket_count(name)
+        if count is None:
+            count = self._fitting_buckets(name)
+            self._fs.write_text(f"{self.root}/{name}/_layout", str(count))
         return count
 
     def bucket_of(self, name: str) -> Column | None:
         """The bucket expression of a bucketed table, computed from its key columns."""
         count = self.bucket_count(name)
-        if count is None:
-            return None
-        keys = schemas.BUCKETED[name]
-        return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(count)).cast("int")
+        return None if count is None else _bucket_expression(name, count)
 
-    def _bucket_dirs(self, version_path: str) -> dict[int, str]:
+    def _bucket_dirs(self, version: _Version) -> dict[int, str]:
         prefix = f"{schemas.BUCKET_COLUMN}="
         return {
-            int(entry[len(prefix):]): f"{version_path}/{entry}"
-            for entry in self._fs.list_dirs(version_path)
+            int(entry[len(prefix):]): f"{version.path}/{entry}"
+            for entry in self._fs.list_dirs(version.path)
             if entry.startswith(prefix)
         }
 
-    def read(self, name: str, schema: T.StructType | None = None, buckets: list[int] | None = None) -> DataFrame:
-        """The current content of a stored table; for a bucketed table, optionally only some buckets."""
+    def read(
+        self,
+        name: str,
+        schema: T.StructType | None = None,
+        buckets: list[int] | None = None,
+        from_day: str | dt.date | None = None,
+    ) -> DataFrame:
+        """The current content of a stored table.
+
+        `buckets` reads only some buckets of a bucketed table. `from_day` keeps
+        the rows of a monthly table dated that day or later, and skips the
+        month folders before it.
+        """
         schema = self.schema_of(name, schema)
-        bucket = self.bucket_of(name) if buckets is not None or self._has_bucket_layout(name) else None
-        return self._read_current(name, schema, bucket, buckets)
+        versions = self._versions(name)
+        if name in schemas.BUCKETED:
+            return self._read_buckets(name, schema, versions, buckets)
+        return self._read_rows(name, schema, versions, as_date(from_day) if from_day is not None else None)
+
+    def _seed(self, name: str, schema: T.StructType) -> list[DataFrame]:
+        if self.seed_dir and self._fs.exists(f"{self.seed_dir}/{name}.parquet"):
+            return [read_table(self.spark, f"{self.seed_dir}/{name}.parquet", schema)]
+        return []
 
-    def _has_bucket_layout(self, name: str) -> bool:
-        return name in schemas.BUCKETED and self._fs.exists(f"{self.root}/{name}/_layout")
+    def _union(self, parts: list[DataFrame], schema: T.StructType) -> DataFrame:
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
 
-    def _read_current(
-        self, name: str, schema: T.StructType, bucket: Column | None, buckets: list[int] | None
+    def _read_rows(self, name: str, schema: T.StructType, versions: list[_Version], from_day: dt.date | None) -> DataFrame:
+        snapshot, appends = self._content(versions)
+        parts = self._seed(name, schema) if snapshot is None else [self._read_snapshot(name, snapshot, schema, from_day)]
+        if appends:
+            parts.append(self._read_version([v.path for v in appends], schema))
+        rows = self._union(parts, schema)
+        return rows if from_day is None else rows.filter(F.col(schemas.MONTHLY[name]) >= F.lit(from_day))
+
+    def _read_snapshot(self, name: str, snapshot: _Version, schema: T.StructType, from_day: dt.date | None) -> DataFrame:
+        if from_day is None or name not in schemas.MONTHLY:
+            return self._read_version(snapshot.path, schema)
+        year, month = schemas.MONTH_COLUMNS
+        laid_out = T.StructType([*schema.fields, T.StructField(year, T.IntegerType()), T.StructField(month, T.IntegerType())])
+        recent = (F.col(year) > from_day.year) | ((F.col(year) == from_day.year) & (F.col(month) >= from_day.month))
+        return self.spark.read.schema(laid_out).parquet(snapshot.path).filter(recent).select(*schema.fieldNames())
+
+    def _read_buckets(
+        self, name: str, schema: T.StructType, versions: list[_Version], buckets: list[int] | None
     ) -> DataFrame:
-        wanted = None if buckets is None else set(buckets)
-        complete = [(n, k) for n, k, ok in self._versions(name) if ok]
-        snapshots = [n for n, k in complete if k == "snapshot"]
-        start = snapshots[-1] if snapshots else 0
-        newest: dict[int, str] = {}
-        if bucket is not None:
-            for n, k in complete:
-                if k == "buckets" and n > start:
-                    newest.update(self._bucket_dirs(self._version_path(name, n, k)))
+        snapshot, upserts = self._content(versions)
+        newest = self._bucket_dirs(snapshot) if snapshot is not None else {}
+        for version in upserts:
+            newest.update(self._bucket_dirs(version))
         parts: list[DataFrame] = []
-        if snapshots and bucket is not None:
-            base = self._bucket_dirs(self._version_path(name, start, "snapshot"))
-            paths = [p for b, p in base.items() if b not in newest and (wanted is None or b in wanted)]
-            if paths:
-                parts.append(self._read_version(paths, schema))
-        elif snapshots:
-            parts.append(self._read_version(self._version_path(name, start, "snapshot"), schema))
-        elif bucket is not None and len(newest) >= (self.bucket_count(name) or 0):
-            pass  # every bucket has been rewritten; the seed is fully replaced
-        elif self.seed_dir and self._fs.exists(f"{self.seed_dir}/{name}.parquet"):
-            seed = read_table(self.spark, f"{self.seed_dir}/{name}.parquet", schema)
-            if bucket is not None and newest:
-                seed = seed.filter(~bucket.isin(sorted(newest)))
-            if bucket is not None and wanted is not None:
-                seed = seed.filter(bucket.isin(sorted(wanted)))
-            parts.append(seed)
-        replaced = [p for b, p in newest.items() if wanted is None or b in wanted]
-        if replaced:
-            parts.append(self._read_version(replaced, schema))
-        appends = [self._version_path(name, n, k) for n, k in complete if k == "append" and n > start]
-        if appends:
-            added = self._read_version(appends, schema)
-            if bucket is not None and wanted is not None:
-                added = added.filter(bucket.isin(sorted(wanted)))
-            parts.append(added)
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        result = parts[0]
-        for part in parts[1:]:
-            result = result.unionByName(part)
-        return result
+        if snapshot is None:
+            parts = self._seed(name, schema)
+            if parts and newest:
+                parts = [parts[0].filter(~self.bucket_of(name).isin(sorted(newest)))]
+            if parts and buckets is not None:
+                parts = [parts[0].filter(self.bucket_of(name).isin(sorted(buckets)))]
+        paths = [path for bucket, path in newest.items() if buckets is None or bucket in set(buckets)]
+        if paths:
+            parts.append(self._read_version(paths, schema))
+        return self._union(parts, schema)
 
     def _read_version(self, paths: str | list[str], schema: T.StructType) -> DataFrame:
         paths = [paths] if isinstance(paths, str) else paths
@@ -291,53 +342,65 @@ class TableStore:
     def read_appends(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Only the rows appended through this store (seed and snapshots excluded)."""
         schema = self.schema_of(name, schema)
-        paths = [self._version_path(name, n, k) for n, k, ok in self._versions(name) if ok and k == "append"]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self._read_version(paths, schema)
+        paths = [v.path for v in self._versions(name) if v.kind == "append"]
+        return self._read_version(paths, schema) if paths else self.spark.createDataFrame([], schema)
 
     def append(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
         """Append rows by column name; returns the appended batch as written.
 
-        A failed write raises and leaves no complete version behind.
+        A failed write raises and leaves no complete version behind. Appends
+        that run at the same time write to folders of their own.
         """
+        if name in schemas.BUCKETED:
+            raise ValueError(f"{name} is kept in buckets; upsert into it with replace_buckets")
         schema = self.schema_of(name, schema)
-        path = self._version_path(name, self._next_version(name), "append")
+        path = f"{self._new_path(name, 'append')}-{uuid.uuid4().hex[:12]}"
         df.select(*[df[f.name].cast(f.dataType) for f in schema.fields]).write.mode(
             "errorifexists"
         ).parquet(path)
         return self._read_version(path, schema)
 
-    def _write_layout(self, name: str, df: DataFrame, path: str, schema: T.StructType, partition_by: list[str]) -> None:
-        columns = [df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]
-        bucket = self.bucket_of(name)
-        extra = list(partition_by)
-        if bucket is not None and not extra:
-            df = df.withColumn(schemas.BUCKET_COLUMN, bucket)
-            extra = [schemas.BUCKET_COLUMN]
-        out = df.select(*columns, *extra)
-        if extra:
+    def _write_layout(self, name: str, df: DataFrame, path: str, schema: T.StructType, buckets: int | None) -> None:
+        """Write `df` partitioned by its bucket, its month or not at all."""
+        layout: dict[str, Column] = {}
+        if buckets is not None:
+            layout = {schemas.BUCKET_COLUMN: _bucket_expression(name, buckets)}
+        elif name in schemas.MONTHLY:
+            day = F.col(schemas.MONTHLY[name])
+            layout = dict(zip(schemas.MONTH_COLUMNS, (F.year(day), F.month(day))))
+        out = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).withColumns(layout)
+        writer = out.write
+        if layout:
             # Few, reasonably sized files per partition folder: adaptive execution
             # coalesces small partitions and splits a skewed one across tasks.
-            out = out.hint("rebalance", *extra)
-        writer = out.write.mode("errorifexists")
-        if extra:
-            writer = writer.partitionBy(*extra)
-        writer.parquet(path)
-
-    def replace(
-        self, name: str, df: DataFrame, partition_by: list[str] | None = None, schema: T.StructType | None = None
+            writer = out.hint("rebalance", *layout).write.partitionBy(*layout)
+        writer.mode("errorifexists").parquet(path)
+
+    def _write_snapshot(self, name: str, df: DataFrame, schema: T.StructType, contained: list[_Version]) -> DataFrame:
+        path = self._new_path(name, "snapshot")
+        buckets = self._fitting_buckets(name) if name in schemas.BUCKETED else None
+        table, folder = path.rsplit("/", 1)
+        origin = {"versions": [v.folder for v in contained if v.kind != "snapshot"], "buckets": buckets}
+        self._fs.write_text(f"{table}/_origin-{folder}", json.dumps(origin))
+        self._write_layout(name, df, path, schema, buckets)
+        return self._read_version(path, schema)
+
+    def replace(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+        """Give a table wholly new content; readers switch to it only once it is complete."""
+        return self._write_snapshot(name, df, self.schema_of(name, schema), self._versions(name))
+
+    def rewrite(
+        self, name: str, change: Callable[[DataFrame], DataFrame], schema: T.StructType | None = None
     ) -> DataFrame:
-        """Write a full new copy of a table; readers switch to it only once it is complete.
+        """Replace a table by `change(current content)`.
 
-        `partition_by` names derived columns of `df` to lay the copy out by;
-        they are not part of the table's columns. Bucketed tables are laid
-        out by their bucket when no other layout is given.
+        Rows appended by others after the content was looked up are not lost:
+        they stay on top of the new snapshot.
         """
         schema = self.schema_of(name, schema)
-        path = self._version_path(name, self._next_version(name), "snapshot")
-        self._write_layout(name, df, path, schema, partition_by or [])
-        return self._read_version(path, schema)
+        versions = self._versions(name)
+        read = self._read_buckets if name in schemas.BUCKETED else self._read_rows
+        return self._write_snapshot(name, change(read(name, schema, versions, None)), schema, versions)
 
     def replace_buckets(self, name: str, df: DataFrame) -> None:
         """Write new contents for the buckets present in `df`; all other buckets stay as they are.
@@ -345,24 +408,21 @@ class TableStore:
         `df` must hold every row of each bucket it touches: a bucket's new
         version replaces the old one whole once the write is complete.
         """
-        if self.bucket_of(name) is None:
+        if name not in schemas.BUCKETED:
             raise ValueError(f"{name} is not a bucketed table")
-        schema = self.schema_of(name)
-        path = self._version_path(name, self._next_version(name), "buckets")
-        self._write_layout(name, df, path, schema, [])
-
-    def appends_since_snapshot(self, name: str) -> int:
-        """Complete append versions on top of the latest snapshot (or the seed)."""
-        complete = [(n, k) for n, k, ok in self._versions(name) if ok]
-        start = max([n for n, k in complete if k == "snapshot"], default=0)
-        return sum(1 for n, k in complete if k == "append" and n > start)
+        buckets = self.bucket_count(name)
+        self._write_layout(name, df, self._new_path(name, "buckets"), self.schema_of(name), buckets)
 
     def compact(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Rewrite a table's current content as one snapshot, so reads open few files again."""
-        return self.replace(name, self.read(name, schema), schema=schema)
+        return self.rewrite(name, lambda current: current, schema)
 
     def has_table(self, name: str) -> bool:
         """Whether the table has any complete version or a seed file."""
-        if any(ok for _, _, ok in self._versions(name)):
-            return True
-        return bool(self.seed_dir) and self._fs.exists(f"{self.seed_dir}/{name}.parquet")
+        return bool(self._versions(name)) or (
+            bool(self.seed_dir) and self._fs.exists(f"{self.seed_dir}/{name}.parquet")
+        )
+
+
+def _bucket_expression(name: str, count: int) -> Column:
+    return F.pmod(F.xxhash64(*schemas.BUCKETED[name]), F.lit(count)).cast("int")

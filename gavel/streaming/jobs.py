@@ -22,7 +22,7 @@ from gavel.operators.ledger import latest_status_agg
 from gavel.operators.ingest import LOADED
 from gavel.session import new_work_dir
 from gavel.sources.tables import TableStore, materialise, read_input
-from gavel.streaming.sinks import changelog_writer, latest_per_key
+from gavel.streaming.sinks import fold_log, log_writer, upsert_writer
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -50,6 +50,10 @@ AUCTION_COUNTS = T.StructType(
 )
 
 
+def _merge_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("auction_date", "borough", "vin").agg(F.max("lots").alias("lots"))
+
+
 def auction_counts(spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Lots and distinct VINs per auction date and borough, from staged lots arriving as a stream.
 
@@ -58,9 +62,9 @@ def auction_counts(spark: SparkSession, source_dir: str, store: TableStore, chec
     """
     lots = read_stream(spark, source_dir, "auction_list_staging", files_per_trigger)
     counts = lots.groupBy("auction_date", "borough", "vin").agg(F.count(F.lit(1)).alias("lots"))
-    writer = changelog_writer(store, "auction_counts_log", AUCTION_COUNTS)
+    writer = log_writer(store, "auction_counts_log", AUCTION_COUNTS)
     _run(counts.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
-    latest = latest_per_key(store, "auction_counts_log", AUCTION_COUNTS, ["auction_date", "borough", "vin"])
+    latest = fold_log(store, "auction_counts_log", AUCTION_COUNTS, _merge_counts)
     return latest.groupBy("auction_date", "borough").agg(
         F.sum("lots").alias("lots"), F.count("vin").alias("vins")
     )
@@ -77,6 +81,14 @@ LEDGER_LATEST = T.StructType(
 )
 
 
+def _merge_ledger(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("url").agg(
+        latest_status_agg().alias("_latest"),
+        F.max("attempts").alias("attempts"),
+        F.max("ever_loaded").alias("ever_loaded"),
+    ).select("url", "_latest.status", "_latest.process_time", "attempts", "ever_loaded")
+
+
 def ledger_latest(spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Latest status per URL from ledger rows arriving in any order.
 
@@ -89,22 +101,13 @@ def ledger_latest(spark: SparkSession, source_dir: str, store: TableStore, check
         F.count(F.lit(1)).alias("attempts"),
         F.max(F.col("status") == LOADED).alias("ever_loaded"),
     ).select("url", "_latest.status", "_latest.process_time", "attempts", "ever_loaded")
-    writer = changelog_writer(store, "ledger_latest_log", LEDGER_LATEST)
+    writer = log_writer(store, "ledger_latest_log", LEDGER_LATEST)
     _run(state.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
-    return latest_per_key(store, "ledger_latest_log", LEDGER_LATEST, ["url"])
+    return fold_log(store, "ledger_latest_log", LEDGER_LATEST, _merge_ledger)
 
 
-OBSERVATIONS = T.StructType(
-    [
-        T.StructField("make", T.StringType()),
-        T.StructField("model", T.StringType()),
-        T.StructField("year", T.StringType()),
-        T.StructField("price", T.LongType()),
-        T.StructField("mileage", T.LongType()),
-        T.StructField("pages", T.LongType()),
-        T.StructField("last_seen", T.TimestampType()),
-    ]
-)
+def _merge_observations(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*schemas.OBSERVATION_KEY).agg(F.max("pages").alias("pages"), F.max("last_seen").alias("last_seen"))
 
 
 def price_observations(spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -114,8 +117,8 @@ def price_observations(spark: SparkSession, source_dir: str, store: TableStore,
     page count and latest scrape time per (vehicle, price, mileage).
     """
     pages = read_stream(spark, source_dir, "listing_pages", files_per_trigger)
-    # Parsing HTML is the costly step: spread each micro-batch over the cores.
-    pages = pages.repartition(spark.sparkContext.defaultParallelism)
+    # Parsing HTML is the costly step: spread each micro-batch over the cluster.
+    pages = pages.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
     samples = pr.parsed_samples(pr.extract_listing_fields(pages))
     per_page = samples.select(
         *schemas.VEHICLE_KEY,
@@ -125,9 +128,9 @@ def price_observations(spark: SparkSession, source_dir: str, store: TableStore,
     counted = per_page.groupBy(*schemas.VEHICLE_KEY, F.col("_p.price").alias("price"), F.col("_p.mileage").alias("mileage")).agg(
         F.count(F.lit(1)).alias("pages"), F.max("scraped_at").alias("last_seen")
     )
-    writer = changelog_writer(store, "observations_log", OBSERVATIONS)
+    writer = upsert_writer(store, "page_observations", _merge_observations)
     _run(counted.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
-    return latest_per_key(store, "observations_log", OBSERVATIONS, schemas.OBSERVATION_KEY)
+    return store.read("page_observations")
 
 
 def _pairs_array():
@@ -167,6 +170,7 @@ def ingest_lots(
     links = materialise(ing.extract_links(index_pages, prefix).select("url").distinct(), "stream-links")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = materialise(batch, "stream-fetches")
         candidates = ing.new_urls(links, store.read("url_list")).join(batch.select("url"), "url", "left_semi")
         candidates = materialise(candidates, "stream-candidates")
         if candidates.isEmpty():

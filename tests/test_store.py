@@ -45,25 +45,71 @@ def test_bucket_versions_replace_only_touched_buckets(spark, scratch):
     changed = store.read("car_prices", buckets=touched).collect()
     assert {r["make"] for r in changed} >= {"M1", "M2"}
     assert all(r["make"] in {x["make"] for x in first if x["b"] in touched} for r in changed)
-    updated = [(r["make"], r["model"], r["year"], r["price"] + 1000, r["mileage"], r["last_updated"]) for r in changed]
+    updated = [(r["make"], r["model"], r["year"], r["price"], r["mileage"] + 1000, r["last_updated"]) for r in changed]
     store.replace_buckets("car_prices", spark.createDataFrame(updated, schemas.CAR_PRICES))
-    after = {r["make"]: r["price"] for r in store.read("car_prices").collect()}
+    after = {r["make"]: r["mileage"] for r in store.read("car_prices").collect()}
     assert len(after) == 40
     for r in first:
-        assert after[r["make"]] == (r["price"] + 1000 if r["b"] in touched else r["price"])
+        assert after[r["make"]] == (r["mileage"] + 1000 if r["b"] in touched else r["mileage"])
 
 
 def test_compaction_keeps_content(spark, scratch):
     store = TableStore(spark, f"{scratch}/store")
     for i in range(3):
         store.append("url_list", spark.createDataFrame([(f"u{i}", "loaded_url", None)], schemas.URL_LIST))
-    assert store.appends_since_snapshot("url_list") == 3
     before = sorted(r["url"] for r in store.read("url_list").collect())
     store.compact("url_list")
-    assert store.appends_since_snapshot("url_list") == 0
     assert sorted(r["url"] for r in store.read("url_list").collect()) == before
 
 
+def test_rows_appended_during_a_rewrite_stay(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+
+    def row(url):
+        return spark.createDataFrame([(url, "loaded_url", None)], schemas.URL_LIST)
+
+    def slow_change(current):
+        store.append("url_list", row("meanwhile"))
+        return current
+
+    store.append("url_list", row("before"))
+    store.rewrite("url_list", slow_change)
+    assert sorted(r["url"] for r in store.read("url_list").collect()) == ["before", "meanwhile"]
+    store.compact("url_list")
+    store.append("url_list", row("after"))
+    assert sorted(r["url"] for r in store.read("url_list").collect()) == ["after", "before", "meanwhile"]
+
+
+def test_buckets_grow_with_the_table(spark, scratch, monkeypatch):
+    import datetime as dt
+
+    monkeypatch.setattr(schemas, "ROWS_PER_BUCKET", 5)
+    store = TableStore(spark, f"{scratch}/store")
+    rows = spark.createDataFrame([("M", "m", "2020", i, i, dt.datetime(2020, 1, 1)) for i in range(100)], schemas.CAR_PRICES)
+    store.replace("car_prices", rows)
+    assert store.bucket_count("car_prices") == 8
+    store.compact("car_prices")
+    assert store.bucket_count("car_prices") == 32
+    assert store.read("car_prices").count() == 100
+    assert len({r["b"] for r in rows.select(store.bucket_of("car_prices").alias("b")).collect()}) > 8
+
+
+def test_dated_reads_skip_month_folders(spark, scratch):
+    import datetime as dt
+
+    store = TableStore(spark, f"{scratch}/store")
+    days = [dt.date(2025, 11, 30), dt.date(2025, 12, 31), dt.date(2026, 1, 1), dt.date(2026, 2, 3), None]
+    lots = [(i, 2015, None, "P", "NY", f"V{i}", None, day, "bronx", 1, "u") for i, day in enumerate(days)]
+    store.append("auction_list_staging", spark.createDataFrame(lots, schemas.AUCTION_LIST_STAGING))
+    for _ in range(2):
+        store.compact("auction_list_staging")
+        recent = store.read("auction_list_staging", from_day="2025-12-31")
+        assert sorted(r["vin"] for r in recent.collect()) == ["V1", "V2", "V3"]
+        plan = recent._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [((auction_year" in plan
+        assert store.read("auction_list_staging").count() == 5
+
+
 def test_catalog_table_read_is_checked(spark):
     spark.createDataFrame([("u", "loaded_url", None)], schemas.URL_LIST).createOrReplaceTempView("ledger_view")
     from gavel.sources.tables import read_catalog_table
@@ -82,7 +128,7 @@ def test_incomplete_bucket_version_is_ignored(spark, scratch):
     store.replace("car_prices", spark.createDataFrame(rows, schemas.CAR_PRICES))
     before = sorted(tuple(r) for r in store.read("car_prices").collect())
     # A stopped bucket write: data files but no completion marker.
-    updated = [(m, mo, y, p + 1, mi, t) for m, mo, y, p, mi, t in rows]
+    updated = [(m, mo, y, p, mi + 1, t) for m, mo, y, p, mi, t in rows]
     store.replace_buckets("car_prices", spark.createDataFrame(updated, schemas.CAR_PRICES))
     version = sorted(d for d in os.listdir(f"{scratch}/store/car_prices") if d.endswith("-buckets"))[-1]
     os.rename(f"{scratch}/store/car_prices/{version}/_SUCCESS", f"{scratch}/store/car_prices/{version}/_STOPPED")
