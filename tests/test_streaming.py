@@ -1,6 +1,7 @@
 """Streaming jobs give the batch results, with rows split over several files arriving out of
 order, repeated rows included, and a rerun on the same checkpoint adds nothing."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from support import assert_same_rows, rows_of, tables_dir
 
+from gavel import schemas
 from gavel.plans import reports, runs
 from gavel.sources.tables import TableStore
 from gavel.sources.markup import find_listing_texts
@@ -45,6 +47,22 @@ def test_ledger_latest_stream_equals_batch(spark, scratch):
     assert_same_rows(rows_of(again.toPandas(), expected.columns), rows_of(expected.toPandas(), expected.columns))
 
 
+def test_new_checkpoint_never_brings_back_an_older_status(spark, scratch):
+    source, store = f"{scratch}/source", TableStore(spark, f"{scratch}/store")
+    os.makedirs(source)
+
+    def arrive(day, status):
+        rows = spark.createDataFrame([("u", status, dt.datetime(2024, 1, day))], schemas.URL_LIST)
+        pq.write_table(rows.toArrow(), f"{source}/url_list_{day}.parquet")
+
+    arrive(2, "HTTPError")
+    streams.ledger_latest(spark, source, store, f"{scratch}/first", files_per_trigger=1)
+    arrive(3, "loaded_url")
+    streams.ledger_latest(spark, source, store, f"{scratch}/first", files_per_trigger=1)
+    again = streams.ledger_latest(spark, source, store, f"{scratch}/second", files_per_trigger=1)
+    assert [(r["status"], r["attempts"], r["ever_loaded"]) for r in again.collect()] == [("loaded_url", 2, True)]
+
+
 def test_auction_counts_stream_counts_repeats_and_late_rows(spark, scratch):
     folder = tables_dir("odd")
     source = f"{scratch}/source"
