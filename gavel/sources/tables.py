@@ -218,17 +218,19 @@ class TableStore:
     def _new_path(self, name: str, kind: str) -> str:
         return f"{self.root}/{name}/v{self.next_version(name):08d}-{kind}"
 
-    def _origin(self, snapshot: _Version) -> dict:
+    def _origin_path(self, name: str, number: int) -> str:
+        return f"{self.root}/{name}/_v{number:08d}-origin.json"
+
+    def _origin(self, name: str, snapshot: _Version) -> dict:
         """The versions a snapshot was built from and, for a bucketed table, its bucket count."""
-        table = snapshot.path.rsplit("/", 1)[0]
-        return json.loads(self._fs.read_text(f"{table}/_origin-{snapshot.folder}"))
+        return json.loads(self._fs.read_text(self._origin_path(name, snapshot.number)))
 
-    def _content(self, versions: list[_Version]) -> tuple[_Version | None, list[_Version]]:
+    def _content(self, name: str, versions: list[_Version]) -> tuple[_Version | None, list[_Version]]:
         """The latest snapshot, and the versions that still apply on top of it."""
         snapshots = [v for v in versions if v.kind == "snapshot"]
         if not snapshots:
             return None, versions
-        contained = set(self._origin(snapshots[-1])["versions"])
+        contained = set(self._origin(name, snapshots[-1])["versions"])
         return snapshots[-1], [v for v in versions if v.kind != "snapshot" and v.folder not in contained]
 
     def schema_of(self, name: str, schema: T.StructType | None = None) -> T.StructType:
@@ -244,9 +246,9 @@ class TableStore:
         return count
 
     def _stored_bucket_count(self, name: str) -> int | None:
-        snapshot, _ = self._content(self._versions(name))
+        snapshot, _ = self._content(name, self._versions(name))
         if snapshot is not None:
-            return self._origin(snapshot)["buckets"]
+            return self._origin(name, snapshot)["buckets"]
         layout = self._fs.read_text(f"{self.root}/{name}/_layout")
         return int(layout) if layout is not None else None
 
@@ -301,7 +303,7 @@ class TableStore:
         return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
 
     def _read_rows(self, name: str, schema: T.StructType, versions: list[_Version], from_day: dt.date | None) -> DataFrame:
-        snapshot, appends = self._content(versions)
+        snapshot, appends = self._content(name, versions)
         parts = self._seed(name, schema) if snapshot is None else [self._read_snapshot(name, snapshot, schema, from_day)]
         if appends:
             parts.append(self._read_version([v.path for v in appends], schema))
@@ -319,7 +321,7 @@ class TableStore:
     def _read_buckets(
         self, name: str, schema: T.StructType, versions: list[_Version], buckets: list[int] | None
     ) -> DataFrame:
-        snapshot, upserts = self._content(versions)
+        snapshot, upserts = self._content(name, versions)
         newest = self._bucket_dirs(snapshot) if snapshot is not None else {}
         for version in upserts:
             newest.update(self._bucket_dirs(version))
@@ -377,11 +379,14 @@ class TableStore:
         writer.mode("errorifexists").parquet(path)
 
     def _write_snapshot(self, name: str, df: DataFrame, schema: T.StructType, contained: list[_Version]) -> DataFrame:
-        path = self._new_path(name, "snapshot")
         buckets = self._fitting_buckets(name) if name in schemas.BUCKETED else None
-        table, folder = path.rsplit("/", 1)
+        number = self.next_version(name)
+        # The origin file claims the number; one left by a stopped rewrite is passed over.
+        while self._fs.exists(self._origin_path(name, number)):
+            number += 1
         origin = {"versions": [v.folder for v in contained if v.kind != "snapshot"], "buckets": buckets}
-        self._fs.write_text(f"{table}/_origin-{folder}", json.dumps(origin))
+        self._fs.write_text(self._origin_path(name, number), json.dumps(origin))
+        path = f"{self.root}/{name}/v{number:08d}-snapshot"
         self._write_layout(name, df, path, schema, buckets)
         return self._read_version(path, schema)
 

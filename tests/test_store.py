@@ -80,6 +80,22 @@ def test_rows_appended_during_a_rewrite_stay(spark, scratch):
     assert sorted(r["url"] for r in store.read("url_list").collect()) == ["after", "before", "meanwhile"]
 
 
+def test_a_stopped_rewrite_leaves_the_table_usable(spark, scratch, monkeypatch):
+    store = TableStore(spark, f"{scratch}/store")
+    store.append("url_list", spark.createDataFrame([("a", "loaded_url", None)], schemas.URL_LIST))
+
+    def stop(*args):
+        raise RuntimeError("stopped before any data was written")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TableStore, "_write_layout", stop)
+        with pytest.raises(RuntimeError):
+            store.compact("url_list")
+    assert store.read("url_list").count() == 1
+    store.compact("url_list")
+    assert store.read("url_list").count() == 1
+
+
 def test_buckets_grow_with_the_table(spark, scratch, monkeypatch):
     import datetime as dt
 
