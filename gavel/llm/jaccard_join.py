@@ -1,8 +1,8 @@
 """Documents linked by the Jaccard similarity of their word shingles, found by a blocked sparse matrix product.
 
 Documents are the rows and shingles the columns of an incidence matrix. Equal
-sets share one row. The matrix is dealt out in column blocks, which tell the
-shingles that several rows hold, and comes back in row blocks of those alone.
+sets share one row. The matrix is dealt out in column blocks, one to a task, which tell
+the shingles that several rows hold, and comes back in row blocks of those alone.
 Two sets can only be similar enough if they share most of either, so rows whose
 shared columns fall below that bound leave at once, and with them nearly all
 documents. Overlaps are then accumulated for pairs that meet in the rarest of
@@ -34,7 +34,7 @@ SHINGLES_PER_BLOCK = 4_000_000
 PAIRS_PER_ENTRY = 500
 SKETCH_WORDS = 8
 PROFILE = ["size", "shared", *(f"bits{i}" for i in range(SKETCH_WORDS))]
-_BUFFERED = 1_500_000
+_BUFFERED = 700_000
 _KEY_BYTES = 6
 _CELL = "block int, rows binary, totals binary, sizes binary, columns binary"
 _CELL_NAMES = ["block", "rows", "totals", "sizes", "columns"]
@@ -180,7 +180,7 @@ def _shared_columns(cells: DataFrame, blocks: int) -> DataFrame:
             first_total = np.concatenate([first_total, total[start[new]]])[order]
             alone = np.concatenate([alone, ~shared[new]])[order]
 
-    return cells.repartition(blocks // 2, "block").mapInArrow(compare, _CELL)
+    return cells.repartitionById(blocks, "block").mapInArrow(compare, _CELL)
 
 
 def _candidate_rows(cells: DataFrame, blocks: int) -> DataFrame:
@@ -206,7 +206,7 @@ def _candidate_rows(cells: DataFrame, blocks: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows_out, profile, pa.array([_packed(x) for x in mine], pa.binary())], ["row", "profile", "columns"])
 
     profile = ", ".join(f"{name}: long" for name in PROFILE)
-    return cells.repartition(blocks // 2, "block").mapInArrow(gather, f"row long, profile struct<{profile}>, columns binary")
+    return cells.repartitionById(blocks, "block").mapInArrow(gather, f"row long, profile struct<{profile}>, columns binary")
 
 
 @F.arrow_udf(ArrayType(LongType()))
@@ -329,7 +329,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     members = stored(shingle_rows(docs), "shingle-rows")
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
-    blocks = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), total // SHINGLES_PER_BLOCK + 1)
+    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // SHINGLES_PER_BLOCK + 1)
     rows = stored(_candidate_rows(_shared_columns(_column_blocks(docs, blocks), blocks), blocks), "candidate-rows")
     groups = linked_rows(rows).withColumnRenamed("node", "row")
     grouped = members.filter("n_shingles > 0").join(groups, "row", "left").withColumn("key", F.coalesce("component", "row"))
