@@ -4,9 +4,11 @@ A page is read as a stream of text slots, each named by the containers around
 it. The streams of a host are aligned one after another, in the manner of
 union-free regular expressions: equal slots stay, a run of the same slot becomes
 a repeated one, slots that only some pages have become optional, and text that
-differs turns a fixed slot into an open one. The resulting wrapper tells which
-slots hold the article. Every task folds its own pages first, so only one small
-wrapper per task and host is shuffled.
+differs turns a fixed slot into an open one. The resulting wrapper tells text
+that varies from text that the host repeats on its pages. Each page's article is
+chosen from its own varying slots, so pages of different layouts can share a
+host. Every task folds its own pages first, so only one small wrapper per task
+and host is shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +42,8 @@ MARKS = set(
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({SILENT})\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I
 )
+# The path of a slot down to its outermost `article` or `main`.
+_MARKED = re.compile(r"(?:.*?/)??(?:article|main)(?![^./])[^/]*")
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
@@ -72,7 +77,7 @@ def text_slots(page: str) -> list[tuple[str, str]]:
     return out
 
 
-# A wrapper is a list of [slot, repeated, optional, checksum of its fixed text or None].
+# A wrapper is a list of [slot, repeated, optional, checksum of its fixed text or None, whether different pages share that text].
 Wrapper = list[list]
 
 
@@ -81,9 +86,9 @@ def page_wrapper(page: str) -> Wrapper:
     out: Wrapper = []
     for slot, text in text_slots(page):
         if out and out[-1][0] == slot:
-            out[-1][1], out[-1][3] = True, None
+            out[-1][1], out[-1][3] = True, zlib.crc32(b"\n" + text.encode(), out[-1][3])
         else:
-            out.append([slot, False, False, zlib.crc32(text.encode())])
+            out.append([slot, False, False, zlib.crc32(text.encode()), False])
     return out
 
 
@@ -95,16 +100,17 @@ def align(a: Wrapper, b: Wrapper) -> Wrapper:
     for kind, a0, a1, b0, b1 in SequenceMatcher(None, [s[0] for s in a], [s[0] for s in b], False).get_opcodes():
         if kind == "equal":
             pairs = zip(a[a0:a1], b[b0:b1])
-            out += [[x[0], x[1] or y[1], x[2] or y[2], x[3] if x[3] == y[3] else None] for x, y in pairs]
+            out += [[x[0], x[1] or y[1], x[2] or y[2], *((x[3], True) if x[3] == y[3] is not None else (None, False))] for x, y in pairs]
             continue
-        for slot, repeated, _, text in a[a0:a1] + b[b0:b1]:
+        for slot, repeated, _, text, shared in a[a0:a1] + b[b0:b1]:
             if out and out[-1][0] == slot:  # a mismatch next to its like is one more turn of a repeated slot
-                out[-1][1], out[-1][3] = True, None
+                out[-1][1], out[-1][3], out[-1][4] = True, None, False
             else:
-                out.append([slot, repeated, True, text])
+                out.append([slot, repeated, True, text, shared])
     return out
 
 
+@lru_cache(100_000)
 def _allowed(slot: str) -> bool:
     inside = False
     for label in slot.split("/"):
@@ -116,14 +122,31 @@ def _allowed(slot: str) -> bool:
 
 
 def article_slots(wrapper: Wrapper) -> list[str]:
-    """The slots that hold the article.
+    """The slots whose text varies over the host; if none does, those whose text no two pages share, or else every one."""
+    usable = [slot for slot in wrapper if _allowed(slot[0])]
+    return sorted({s[0] for s in usable if s[3] is None} or {s[0] for s in usable if not s[4]} or {s[0] for s in usable})
+
+
+def shared_slots(wrapper: Wrapper) -> set[str]:
+    """The slots that hold nothing but text which different pages of the host share."""
+    return {s[0] for s in wrapper if s[4]} - {s[0] for s in wrapper if not s[4]}
 
-    Those inside `article` or `main` where a host has any; else all whose text
-    varies, or every one if none does.
+
+def article_text(page: str, varying: frozenset[str], shared: frozenset[str]) -> str:
+    """The article of one page.
+
+    It consists of the slots whose text varies or is this page's alone. If at
+    least half of that text is inside `article` or `main`, the article is what
+    these elements hold, with any fixed text in them. A page that has only
+    shared text keeps all of it.
     """
-    usable = [slot for slot in wrapper if _allowed(slot[0])]
-    marked = {s[0] for s in usable if re.search(r"(^|/)(article|main)\b", s[0])}
-    return sorted(marked or {s[0] for s in usable if s[3] is None} or {s[0] for s in usable})
+    blocks = [(slot, text) for slot, text in text_slots(page) if _allowed(slot)]
+    own = [(slot, text) for slot, text in blocks if slot in varying or slot not in shared]
+    marked = [(found[0], text) for slot, text in own if (found := _MARKED.match(slot))]
+    if marked and 2 * sum(len(text) for _, text in marked) >= sum(len(text) for _, text in own):
+        roots = {root for root, _ in marked}
+        own = [(slot, text) for slot, text in blocks if (found := _MARKED.match(slot)) and found[0] in roots]
+    return " ".join(text for _, text in own or blocks)
 
 
 def _folded(rows: DataFrame, read) -> DataFrame:
@@ -147,18 +170,19 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
-    """page_id, url, text and n_chars of every row; a page without an article, or a null one, has an empty text."""
+    """page_id, url, text and n_chars of every row; a page without text, or a null one, has an empty text."""
     pages = pages.select("page_id", "url", "html", host_and_path("url")[0].alias("host"))
     wrappers = stored(infer_wrappers(pages), "wrappers")
 
     @F.arrow_udf("string")
     def extract(page: pa.Array, wrapper: pa.Array) -> pa.Array:
-        known: dict[str, frozenset] = {}
+        known: dict[str, tuple[frozenset, frozenset]] = {}
         out = []
         for text, source in zip(page.to_pylist(), wrapper.to_pylist()):
             if source not in known:
-                known[source] = frozenset(article_slots(json.loads(source or "[]")))
-            out.append(" ".join([block for slot, block in text_slots(text or "") if slot in known[source]]))
+                wrapper_read = json.loads(source or "[]")
+                known[source] = frozenset(article_slots(wrapper_read)), frozenset(shared_slots(wrapper_read))
+            out.append(article_text(text or "", *known[source]))
         return pa.array(out, pa.string())
 
     texts = pages.join(wrappers, "host", "left").select("page_id", "url", extract.asNondeterministic()("html", "wrapper").alias("text"))

@@ -22,6 +22,20 @@ def test_articles(spark):
     assert extract_articles(pages.limit(0)).count() == 0
 
 
+def test_pages_of_one_host_keep_their_text_whatever_their_layout(spark):
+    article = "<body><div class=head>Our site</div><main class=box>Join us</main><article><p>Story {n}<p>by us</article></body>"
+    plain = "<body><div class=head>Our site</div><main class=box>Join us</main><div class=text><p>Report {n}</div></body>"
+    teaser = "<body><div class=head>Our site</div><div class=long>A long report with number {n}</div><article>See {n}</article></body>"
+    rows = [(n, "http://a.example/x", (article, plain)[n % 2].format(n=n)) for n in range(8)]
+    rows += [(8, "http://a.example/y", "<body><div class=head>Our site</div><table><tr><td>Only here</table></body>")]
+    rows += [(10 + n, "http://b.example/x", teaser.format(n=n)) for n in range(3)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string").repartition(3)
+    got = {r.page_id: r.text for r in extract_articles(pages).collect()}
+    assert [got[n] for n in range(8)] == [f"Report {n}" if n % 2 else f"Story {n} by us" for n in range(8)]
+    assert got[8] == "Only here"
+    assert [got[10 + n] for n in range(3)] == [f"A long report with number {n} See {n}" for n in range(3)]
+
+
 def test_alignment_makes_optional_repeated_and_open_slots():
     one = page_wrapper("<body><div class=a>x</div><div class=b>p<p>q</div></body>")
     two = page_wrapper("<body><div class=a>y</div><div class=c>new</div><div class=b>p</div></body>")
