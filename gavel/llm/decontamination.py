@@ -4,7 +4,7 @@ Case and white space aside, a test item of m characters may appear in a
 document with up to `ERROR_RATE * m` edits (k). Cut into k + 1 pieces, at least
 one piece then appears unchanged, so an Aho-Corasick automaton over all pieces
 finds every candidate place; Myers' bit-parallel edit distance decides. Items
-are sent out in blocks of bounded size, each held against all documents.
+under `LEAST_CHARACTERS` must appear unchanged and as whole words. Items are sent out in blocks of bounded size, each held against all documents.
 """
 
 from __future__ import annotations
@@ -50,12 +50,22 @@ def nearest(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def _one_word(a: str, b: str) -> bool:
+    """True if two neighbouring characters belong to one word; scripts from U+2E80 on, mostly East Asian, put no spaces between words."""
+    return a.isalnum() and b.isalnum() and max(a, b) < "\u2e80"
+
+
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """True if text[start:end] neither begins nor ends within a word."""
+    return not (start and _one_word(text[start - 1], text[start])) and not (end < len(text) and _one_word(text[end - 1], text[end]))
+
+
 class Matcher:
     """Finds the items that a text contains."""
 
     def __init__(self, items: list[str], error_rate: float = ERROR_RATE):
         self.items = items
-        self.budgets = [int(len(item) * error_rate) for item in items]
+        self.budgets = [int(len(item) * error_rate) if len(item) >= LEAST_CHARACTERS else 0 for item in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, (item, budget) in enumerate(zip(items, self.budgets)):
             cuts = [len(item) * part // (budget + 1) for part in range(budget + 2)]
@@ -79,6 +89,10 @@ class Matcher:
                     continue
                 item, budget = self.items[number], self.budgets[number]
                 start = last + 1 - stop
+                if len(item) < LEAST_CHARACTERS:
+                    if stands_alone(text, start, last + 1):
+                        found[number] = (0, last + 1)
+                    continue
                 if tried.get(number) == start:
                     continue
                 tried[number] = start
@@ -94,16 +108,15 @@ class Matcher:
 def item_blocks(benchmark: DataFrame, characters: int = BLOCK_CHARACTERS) -> Iterator[list[tuple[int, str]]]:
     """(item_id, plain text) of the usable items, in blocks of about so many characters at most.
 
-    Null ids or texts, and texts under `LEAST_CHARACTERS`, which any document
-    may hold by chance, take no part. Repeated rows count once.
+    Null ids and texts without characters take no part. Repeated rows count once.
     """
-    items = benchmark.filter("item_id is not null").select("item_id", "text").filter(F.length("text") >= LEAST_CHARACTERS).distinct()
+    items = benchmark.filter("item_id is not null").select("item_id", "text").filter(F.length("text") > 0).distinct()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-total // characters)
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         kept = [(row.item_id, plain(row.text)) for row in rows]
-        yield sorted((number, text) for number, text in kept if len(text) >= LEAST_CHARACTERS)
+        yield sorted((number, text) for number, text in kept if text)
 
 
 def with_leaks(docs: DataFrame, items: list[tuple[int, str]], name: str, error_rate: float = ERROR_RATE) -> DataFrame:

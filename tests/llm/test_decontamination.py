@@ -37,6 +37,13 @@ def test_matcher_misses_nothing_within_the_budget():
         assert set(matcher.find(text)) == expected
 
 
+def test_short_items_match_unchanged_and_as_whole_words():
+    matcher = Matcher(["who wrote it?", "art", "two plus two is four", "谁写的"])
+    texts = {"he asked \"who wrote it?\" twice": {0}, "who wrote it": set(), "a party, a start": set(), "a party of art.": {1}, "two plus two is fou": set(), "书是谁写的呢": {3}}
+    assert {text: set(matcher.find(text)) for text in texts} == texts
+    assert matcher.find("party art") == {1: (0, 9)}
+
+
 def test_documents(spark):
     item = "Which river runs through the old town before it meets the northern sea?"
     benchmark = spark.createDataFrame([(1, item), (1, item), (2, None), (3, "Yes"), (None, item), (4, "")], "item_id int, text string")
@@ -48,9 +55,9 @@ def test_documents(spark):
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, leaks string")
     found = [(r.doc_id, r.item_id, r.distance) for r in contaminated(docs, benchmark).collect()]
-    assert sorted(found, key=str) == sorted([(1, 1, 0), (1, 1, 0), (2, 1, 2), (None, 1, 0), (6, 1, 0)], key=str)
+    assert sorted(found, key=str) == sorted([(1, 1, 0), (1, 1, 0), (2, 1, 2), (3, 3, 0), (None, 1, 0), (6, 1, 0)], key=str)
     left = drop_contaminated(docs, benchmark)
-    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [3, 4, 5]
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [4, 5]
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
     assert contaminated(docs.limit(0), benchmark).count() == 0
     assert plain(" A\n b ") == "a b"
