@@ -22,11 +22,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from gavel.llm.components import connected
 from gavel.llm.shingles import mix, shingle_sets, text_slices
-from gavel.llm.tables import read_table, stored
+from gavel.llm.tables import free_name, read_table, stored
 
 WIDTH = 5
 PERCENT = 75
@@ -69,16 +69,18 @@ def _row_keys(hashes: np.ndarray, owner: np.ndarray, count: int) -> tuple[np.nda
 
 
 def shingle_rows(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, row) of every document row."""
+    """n_shingles and row of every document row, after its columns other than the text."""
+    held = docs.drop("text")
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, raw, offsets in text_slices(batch["text"]):
                 keys, sizes = _row_keys(*shingle_sets(raw, offsets, WIDTH), len(offsets) - 1)
-                ids = batch["doc_id"].slice(first, len(keys))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(keys.view(np.int64))], ["doc_id", "n_shingles", "row"])
+                others = [batch[name].slice(first, len(keys)) for name in names]
+                yield pa.RecordBatch.from_arrays([*others, pa.array(sizes), pa.array(keys.view(np.int64))], [*names, "n_shingles", "row"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(summarise, "doc_id long, n_shingles long, row long")
+    names = held.columns
+    return docs.select(*names, "text").mapInArrow(summarise, StructType([*held.schema, StructField("n_shingles", LongType()), StructField("row", LongType())]))
 
 
 def _cells(block: np.ndarray, row: np.ndarray, total: np.ndarray, column: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -317,6 +319,17 @@ def linked_rows(rows: DataFrame) -> DataFrame:
     return connected(links.union(_similar(pairs.distinct(), rows)))
 
 
+def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The shingle rows of all documents, and those with words again with the `key` of their component."""
+    spark = docs.sparkSession
+    members = stored(shingle_rows(docs), "shingle-rows")
+    total = members.agg(F.sum("n_shingles")).first()[0] or 0
+    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // SHINGLES_PER_BLOCK + 1)
+    rows = stored(_candidate_rows(_shared_columns(_column_blocks(docs, blocks), blocks), blocks), "candidate-rows")
+    groups = linked_rows(rows).withColumnRenamed("node", "row")
+    return members, members.filter("n_shingles > 0").join(groups, "row", "left").withColumn("key", F.coalesce("component", "row"))
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every document row.
 
@@ -326,13 +339,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     among them, are linked with nothing. Sets are compared by 48-bit hashes of
     their shingles and told apart by 64-bit ones.
     """
-    spark = docs.sparkSession
-    members = stored(shingle_rows(docs), "shingle-rows")
-    total = members.agg(F.sum("n_shingles")).first()[0] or 0
-    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // SHINGLES_PER_BLOCK + 1)
-    rows = stored(_candidate_rows(_shared_columns(_column_blocks(docs, blocks), blocks), blocks), "candidate-rows")
-    groups = linked_rows(rows).withColumnRenamed("node", "row")
-    grouped = members.filter("n_shingles > 0").join(groups, "row", "left").withColumn("key", F.coalesce("component", "row"))
+    members, grouped = _grouped(docs.select(F.col("doc_id").cast("long"), "text"))
     names = grouped.groupBy("key").agg(F.min("doc_id").alias("component_id"))
     named = grouped.join(names, "key").select("doc_id", "n_shingles", "component_id")
     empty = members.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
@@ -340,13 +347,25 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
 
 def drop_similar(docs: DataFrame) -> DataFrame:
-    """`docs` with one document of each component, the one with the smallest `doc_id`; columns stay.
+    """`docs` with one row of each component, one with the smallest `doc_id`; columns stay.
 
-    Rows that repeat a `doc_id` stay or go together. Rows without an id stay.
+    Rows are told apart by id and text, so texts that share an id are judged
+    one by one, and of rows that repeat both, one stays. A row without an id
+    stays only if its component has no id. Rows without words all stay.
     """
-    links = link_documents(docs)
-    gone = stored(links.filter("doc_id <> component_id").select("doc_id").distinct(), "similar-documents")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    columns, name = docs.columns, free_name(docs, "copy_")
+    label = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text"))
+    _, grouped = _grouped(docs.select(label.alias("label"), "text"))
+    copies = grouped.groupBy("key", "label").agg(F.count("*").alias("n"))
+    firsts = copies.groupBy("key").agg(F.min("label").alias("first"))
+    copies = copies.join(firsts, "key").withColumn("gone", F.col("label") != F.col("first")).filter("gone or n > 1")
+    copies = stored(copies.select(F.xxhash64("label").alias(name), "gone"), "similar-documents")
+    docs = docs.withColumn(name, F.xxhash64(label))
+    left = docs.join(copies.select(name), name, "left_anti")
+    again = copies.filter("not gone").select(name)
+    if not again.isEmpty():
+        left = left.union(docs.join(again, name, "left_semi").dropDuplicates([name]))
+    return left.select(*columns)
 
 
 def document_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,9 +61,17 @@ def test_equals_all_pairs(spark, seed, monkeypatch):
     assert sorted((tuple(r) for r in got), key=str) == plain_links(rows)
     if seed == 1:
         left = drop_similar(docs)
-        gone = {d for d, _, c in plain_links(rows) if d != c} - {None}
+        names = {c for _, n, c in plain_links(rows) if n}  # one row of each component with words stays
         assert left.columns == docs.columns
-        assert sorted((r.doc_id for r in left.collect()), key=str) == sorted((d for d, _ in rows if d not in gone), key=str)
+        assert sorted((r.doc_id for r in left.collect()), key=str) == sorted([*names, *(d for d, n, _ in plain_links(rows) if not n)], key=str)
+
+
+def test_copies_go_by_row_whatever_their_ids(spark):
+    rows = [(1, "one two three"), (1, "one two three"), (2, "one two three"), (2, "a text of its own"), (None, "no id here"), (None, "no id here"), (None, "one two three")]
+    rows += [(3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(3)
+    left = sorted((tuple(r) for r in drop_similar(docs).collect()), key=str)
+    assert left == sorted([(1, "one two three"), (2, "a text of its own"), (None, "no id here"), (3, None), (3, None)], key=str)
 
 
 def test_no_documents(spark):
