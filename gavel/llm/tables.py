@@ -18,10 +18,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     Later steps then start from files that outlive any executor, and nothing
     before them runs twice.
     """
+    return stored_at(df, purpose)[0]
+
+
+def stored_at(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """As `stored`, with the new folder, which can be given to `discard` once nothing reads it any more."""
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Removes a folder that `stored_at` has made in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def free_name(df: DataFrame, wanted: str) -> str:
