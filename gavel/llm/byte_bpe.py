@@ -11,14 +11,17 @@ in a table of bounded size.
 from __future__ import annotations
 
 import base64
+import functools
 import hashlib
 import heapq
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +32,7 @@ from gavel.llm.tables import read_table
 # space, then white space; `\s` is written as the Unicode property that the
 # vocabulary's own library means by it.
 SPLIT_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[LETTERS]+| ?[NUMBERS]+| ?[^\p{White_Space}LETTERSNUMBERS]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 REMEMBERED = 1_000_000
@@ -48,6 +51,34 @@ def read_ranks(path: str) -> list[bytes]:
     return entries
 
 
+def _ranges(characters: set[str]) -> str:
+    """Characters as the inside of a character class."""
+    codes = np.array(sorted(map(ord, characters)))
+    if not len(codes):
+        return ""
+    breaks = np.flatnonzero(np.diff(codes) > 1)
+    starts, ends = codes[[0, *(breaks + 1)]], codes[[*breaks, -1]]
+    return "".join(f"\\U{start:08x}-\\U{end:08x}" for start, end in zip(starts.tolist(), ends.tolist()))
+
+
+@functools.cache
+def character_classes() -> tuple[str, str, str]:
+    """Letters and numbers as the vocabulary's library knows them, and the characters on which `regex` differs.
+
+    The two follow different versions of Unicode, so they disagree on some rare
+    characters. The library is asked for every code point.
+    """
+    single_bytes = {bytes([value]): value for value in range(256)}
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    known, differing = [], set()
+    for name in (r"\p{L}", r"\p{N}"):
+        library = tiktoken.Encoding("one class", pat_str=name, mergeable_ranks=single_bytes, special_tokens={})
+        members = set(library.decode(library.encode_ordinary(every)))
+        differing |= members ^ set(regex.findall(name, every))
+        known.append(_ranges(members))
+    return *known, _ranges(differing)
+
+
 class PerfectHash:
     """Minimal perfect hash of byte strings: n keys in n slots, one probe a lookup.
 
@@ -110,11 +141,15 @@ class PerfectHash:
 class BytePairEncoder:
     """Encodes and decodes texts with the entries of a ranked vocabulary."""
 
-    def __init__(self, entries: list[bytes], pattern: str = SPLIT_PATTERN):
+    def __init__(self, entries: list[bytes], classes: tuple[str, str, str] | None = None):
+        letters, numbers, differing = classes or character_classes()
         self.entries = entries
         self.whole = PerfectHash(entries)
         self.ranks = {entry: rank for rank, entry in enumerate(entries)}
-        self.split = regex.compile(pattern).findall
+        # The exact classes are long lists of ranges, so only texts that need them are split by them.
+        self.split = regex.compile(SPLIT_PATTERN.replace("LETTERS", r"\p{L}").replace("NUMBERS", r"\p{N}")).findall
+        self.split_exactly = regex.compile(SPLIT_PATTERN.replace("LETTERS", letters).replace("NUMBERS", numbers)).findall
+        self.differs = re.compile(f"[{differing}]").search if differing else lambda text: None
         self.known: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
@@ -165,7 +200,8 @@ class BytePairEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         known, resolve = self.known.get, self.resolve
-        return np.frombuffer(b"".join([known(t) or resolve(t) for t in self.split(text)]), dtype="<u4")
+        split = self.split if text.isascii() or not self.differs(text) else self.split_exactly
+        return np.frombuffer(b"".join([known(t) or resolve(t) for t in split(text)]), dtype="<u4")
 
     def decode(self, ids: np.ndarray) -> bytes:
         entries = self.entries
@@ -175,11 +211,11 @@ class BytePairEncoder:
 _ENCODERS: dict[str, BytePairEncoder] = {}
 
 
-def _encoder(key: str, entries: list[bytes]) -> BytePairEncoder:
+def _encoder(key: str, entries: list[bytes], classes: tuple[str, str, str]) -> BytePairEncoder:
     """One encoder per worker process and vocabulary."""
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = BytePairEncoder(entries)
+        _ENCODERS[key] = BytePairEncoder(entries, classes)
     return _ENCODERS[key]
 
 
@@ -188,16 +224,16 @@ def _vocabulary(spark: SparkSession, path: str):
     missing = [value for value in range(256) if bytes([value]) not in set(entries)]
     if missing:
         raise ValueError(f"{path} lacks {len(missing)} single bytes; such a vocabulary cannot encode every text")
-    return hashlib.sha256(b"\n".join(entries)).hexdigest(), spark.sparkContext.broadcast(entries)
+    return hashlib.sha256(b"\n".join(entries)).hexdigest(), spark.sparkContext.broadcast((entries, character_classes()))
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """`docs` with the ids of its text column as an array; a null text has none."""
-    key, entries = _vocabulary(docs.sparkSession, ranks_path)
+    key, vocabulary = _vocabulary(docs.sparkSession, ranks_path)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(key, entries.value)
+        encoder = _encoder(key, *vocabulary.value)
         for batch in batches:
             rows = [encoder.encode(value or "") for value in batch.to_pylist()]
             offsets = np.cumsum([0] + [len(row) for row in rows]).astype(np.int32)
@@ -209,11 +245,11 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", ids: str
 
 def decode_ids(docs: DataFrame, ranks_path: str, ids: str = "token_ids", data: str = "decoded") -> DataFrame:
     """`docs` with the bytes that its ids stand for; null ids decode to nothing."""
-    _, entries = _vocabulary(docs.sparkSession, ranks_path)
+    _, vocabulary = _vocabulary(docs.sparkSession, ranks_path)
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = entries.value
+        known, _ = vocabulary.value
         for batch in batches:
             yield pa.array([b"".join([known[i] for i in row or ()]) for row in batch.to_pylist()], pa.binary())
 
@@ -227,11 +263,11 @@ def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     no id leaves the task. Rows keep their `doc_id`, null or repeated; a null or
     empty text has no ids.
     """
-    key, entries = _vocabulary(docs.sparkSession, ranks_path)
+    key, vocabulary = _vocabulary(docs.sparkSession, ranks_path)
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(key, entries.value)
+        encoder = _encoder(key, *vocabulary.value)
         decimals = [str(rank) for rank in range(len(encoder.entries))]
         for batch in batches:
             counts, of_ids, of_bytes = [], [], []

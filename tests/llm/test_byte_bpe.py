@@ -39,6 +39,14 @@ def test_ids_equal_the_library_and_decode_to_the_text(encoder, library, text):
     assert encoder.decode(ids) == text.encode()
 
 
+def test_every_character_splits_as_in_the_library(encoder, library):
+    codes = [*range(0xD800), *range(0xE000, 0x110000)]
+    for start in range(0, len(codes), 50_000):
+        # Between a letter, a digit and a sign, a character shows which class it belongs to.
+        text = "".join(f"a{chr(code)}1{chr(code)}%" for code in codes[start : start + 50_000])
+        assert encoder.encode(text).tolist() == library.encode_ordinary(text)
+
+
 def test_documents_with_odd_rows(spark, library):
     rows = [(i, t, "kept") for i, t in enumerate(ODD_TEXTS)] + [(1, "", "again"), (None, "no id", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens string")
