@@ -120,6 +120,26 @@ def price_outliers(prices: DataFrame, min_rows: int = 4, fence: float = 1.5, bro
     )
 
 
+def best_offers(prices: DataFrame, band: int = 1000) -> DataFrame:
+    """Offers for which no other of the same vehicle is at least as good in price and mileage and better in one.
+
+    Only the lowest mileage at each price can stay, and only if it is below that
+    of every lower price. That running minimum is taken within bands of prices
+    and carried from band to band, so a very common vehicle is spread over its
+    bands. Of equal offers, the one updated first stands for all.
+    """
+    at_price = prices.groupBy(*VEHICLE_KEY, "price").agg(F.min(F.struct("mileage", "last_updated")).alias("_best"))
+    at_price = at_price.select(*VEHICLE_KEY, "price", "_best.*", F.floor(F.col("price") / band).alias("_band"))
+    at_price = materialise(at_price, "offers-by-price")
+    cheaper = Window.partitionBy(*VEHICLE_KEY).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = at_price.groupBy(*VEHICLE_KEY, "_band").agg(F.min("mileage").alias("_lowest"))
+    bands = bands.select(*VEHICLE_KEY, "_band", F.min("_lowest").over(cheaper).alias("_before"))
+    within = Window.partitionBy(*VEHICLE_KEY, "_band").orderBy("price").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = at_price.withColumn("_within", F.min("mileage").over(within)).join(bands, [*VEHICLE_KEY, "_band"])
+    beaten = F.col("mileage") >= F.least("_within", "_before")
+    return ranked.filter(~F.coalesce(beaten, F.lit(False))).select(*prices.columns)
+
+
 def make_price_leaders(prices: DataFrame, top: int = 3) -> DataFrame:
     """The `top` models of each make by exact median price over all years, ties by model."""
     dist = exact_distribution(prices, ["make", "model"], ["price"]).select(

@@ -124,6 +124,13 @@ def sample_stats(samples: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def scraped_stats(pages: DataFrame) -> DataFrame:
+    """Market statistics of every page with a numeric price, by vehicle and scrape time; parsed once and stored."""
+    distinct = pages.groupBy(*VEHICLE_KEY, "scraped_at").agg(F.min("html").alias("html"))
+    stats = priced(sample_stats(parsed_samples(extract_listing_fields(distinct)), ["scraped_at"]))
+    return materialise(stats, "scraped-stats")
+
+
 def price_history(pages: DataFrame) -> DataFrame:
     """Every vehicle's market statistics over time, one row per page with a numeric price.
 
@@ -131,9 +138,7 @@ def price_history(pages: DataFrame) -> DataFrame:
     next time is looked up within the month first and else taken from the
     vehicle's next month with rows, so no task orders a vehicle's whole history.
     """
-    distinct = pages.groupBy(*VEHICLE_KEY, "scraped_at").agg(F.min("html").alias("html"))
-    stats = priced(sample_stats(parsed_samples(extract_listing_fields(distinct)), ["scraped_at"]))
-    stats = materialise(stats.withColumn("_month", F.date_trunc("month", "scraped_at")), "price-history")
+    stats = scraped_stats(pages).withColumn("_month", F.date_trunc("month", "scraped_at"))
     months = stats.groupBy(*VEHICLE_KEY, "_month").agg(F.min("scraped_at").alias("_first"))
     by_month = Window.partitionBy(*VEHICLE_KEY).orderBy("_month")
     months = months.select(*VEHICLE_KEY, "_month", F.lead("_first").over(by_month).alias("_next_month"))

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.operators import auctions, decode, identity, ingest, ledger, observations, pricing, quality
+from gavel.operators import auctions, decode, identity, ingest, ledger, names, observations, pricing, quality, valuation
 from gavel.sources.markup import spread_for_python
 from gavel.sources.tables import read_input
 
@@ -171,6 +171,11 @@ def lienholder_vin_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return auctions.lienholder_vin_overlap(_t(spark, tables_dir, "auction_list_staging"))
 
 
+def lienholder_misspellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lienholder names that are probably misspellings of each other."""
+    return names.lienholder_misspellings(_t(spark, tables_dir, "auction_list_staging"))
+
+
 def registration_state_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lots per registration state and their share of all lots."""
     return auctions.registration_state_mix(_t(spark, tables_dir, "auction_list_staging"))
@@ -291,6 +296,24 @@ def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pricing.price_history(_t(spark, tables_dir, "listing_pages"))
 
 
+def lot_value_at_auction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every vehicle ever auctioned was worth on its auction day."""
+    return valuation.lot_value_at_auction(
+        _t(spark, tables_dir, "auction_list_staging"),
+        _t(spark, tables_dir, "auction_list_decoded"),
+        _t(spark, tables_dir, "listing_pages"),
+    )
+
+
+def value_between_auctions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the market value of returning vehicles moved between two auctions."""
+    return valuation.value_between_auctions(
+        _t(spark, tables_dir, "auction_list_staging"),
+        _t(spark, tables_dir, "auction_list_decoded"),
+        _t(spark, tables_dir, "listing_pages"),
+    )
+
+
 def price_text_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often scraped price and mileage texts fail to parse, per kind."""
     return observations.price_text_audit(extract_listing_fields(spark, tables_dir))
@@ -321,6 +344,11 @@ def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return observations.price_outliers(_t(spark, tables_dir, "car_prices"))
 
 
+def best_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed offers that no other of the same vehicle beats on price and mileage."""
+    return observations.best_offers(_t(spark, tables_dir, "car_prices"))
+
+
 def make_price_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three most expensive models of each make by median observed price."""
     return observations.make_price_leaders(_t(spark, tables_dir, "car_prices"))
