@@ -21,6 +21,18 @@ def duplicate_lot_rows(staging: DataFrame) -> DataFrame:
     )
 
 
+def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Distinct rows whose number of copies differs between two versions of a table, with both numbers.
+
+    Rows are equal if all columns of `before` are, nulls included.
+    """
+    both = before.select("*", F.lit(1).alias("_before"), F.lit(0).alias("_after")).unionByName(
+        after.select(*before.columns, F.lit(0).alias("_before"), F.lit(1).alias("_after"))
+    )
+    counted = both.groupBy(*before.columns).agg(F.sum("_before").alias("copies_before"), F.sum("_after").alias("copies_after"))
+    return counted.filter(F.col("copies_before") != F.col("copies_after"))
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Each distinct row once; nulls equal nulls."""
     return df.distinct()

@@ -106,6 +106,21 @@ def ledger_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.ledger_status_summary(_t(spark, tables_dir, "url_list"))
 
 
+def trace_documents(spark: SparkSession, tables_dir: str, page_sep: str = "\n", prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Every auction document followed from its link to its decoded lots."""
+    fetches, cells, pages = (_t(spark, tables_dir, name) for name in ("fetches", "document_cells", "document_pages"))
+    urls = fetches.select("url").distinct()
+    return ledger.trace_documents(
+        extract_links(spark, tables_dir, prefix),
+        fetches,
+        _t(spark, tables_dir, "url_list"),
+        ingest.lots_for_candidates(urls, fetches, cells, pages, page_sep),
+        cells.select("url").union(pages.select("url")).distinct(),
+        _t(spark, tables_dir, "auction_list_staging"),
+        _t(spark, tables_dir, "auction_list_decoded"),
+    )
+
+
 # Decode ---------------------------------------------------------------------
 
 def pending_vins(spark: SparkSession, tables_dir: str) -> DataFrame:

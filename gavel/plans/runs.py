@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.operators import model as price_model_ops
+from gavel.operators import price_levels
 from gavel.operators.catalog import upcoming_lots
+from gavel.operators.quality import table_changes
 from gavel.plans import jobs
 from gavel.session import new_work_dir
 from gavel.sources.tables import TableStore, read_input
@@ -46,6 +48,18 @@ def rebuild_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.rebuild_staging(spark, tables_dir, store)
 
 
+def rebuild_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged lots that a rebuild would add, remove or multiply."""
+    return table_changes(read_input(spark, tables_dir, "auction_list_staging"), rebuild_staging(spark, tables_dir))
+
+
+def rolling_price_percentiles(spark: SparkSession, tables_dir: str, months: int = 12) -> DataFrame:
+    """Each make's price percentiles over the past twelve months, from monthly summaries stored in a new folder."""
+    folder = new_work_dir(spark, "price-summaries")
+    price_levels.store_summaries(read_input(spark, tables_dir, "car_prices"), folder)
+    return price_levels.rolling_percentiles(price_levels.read_summaries(spark, folder), months)
+
+
 def decode_vins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded rows appended by one decode run."""
     store = working_store(spark, tables_dir, "decode")

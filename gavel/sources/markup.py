@@ -167,10 +167,10 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     A table in one small file would otherwise parse in a single task. A large
     scan has enough partitions and is left alone, so no shuffle is added at
     scale. Only for scans: counting the partitions of anything that shuffles
-    would run it.
+    would run it. The batches of a stream are always spread.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if not df.isStreaming and df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
 

@@ -33,8 +33,18 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_trigger:
     return reader.parquet(folder)
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def run_available(query_builder, checkpoint: str, state_store: str | None = None) -> None:
+    """Process what has arrived since the last run, and wait for it. `state_store` names another state store than the session's."""
+    conf = SparkSession.active().conf
+    usual = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, state_store or usual)
+    try:
+        query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        conf.set(STATE_STORE, usual)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -63,7 +73,7 @@ def auction_counts(spark: SparkSession, source_dir: str, store: TableStore, chec
     lots = read_stream(spark, source_dir, "auction_list_staging", files_per_trigger)
     counts = lots.groupBy("auction_date", "borough", "vin").agg(F.count(F.lit(1)).alias("lots"))
     writer = log_writer(store, "auction_counts_log", AUCTION_COUNTS)
-    _run(counts.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
     latest = fold_log(store, "auction_counts_log", AUCTION_COUNTS, _merge_counts)
     return latest.groupBy("auction_date", "borough").agg(
         F.sum("lots").alias("lots"), F.count("vin").alias("vins")
@@ -102,7 +112,7 @@ def ledger_latest(spark: SparkSession, source_dir: str, store: TableStore, check
         F.max(F.col("status") == LOADED).alias("ever_loaded"),
     ).select("url", "_latest.status", "_latest.process_time", "attempts", "ever_loaded")
     writer = log_writer(store, "ledger_latest_log", LEDGER_LATEST)
-    _run(state.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
+    run_available(state.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
     return fold_log(store, "ledger_latest_log", LEDGER_LATEST, _merge_ledger)
 
 
@@ -129,7 +139,7 @@ def price_observations(spark: SparkSession, source_dir: str, store: TableStore,
         F.count(F.lit(1)).alias("pages"), F.max("scraped_at").alias("last_seen")
     )
     writer = upsert_writer(store, "page_observations", _merge_observations)
-    _run(counted.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
+    run_available(counted.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
     return store.read("page_observations")
 
 
@@ -181,7 +191,7 @@ def ingest_lots(
         store.append("auction_list_staging", lots)
         store.append("url_list", ledger)
 
-    _run(fetches.writeStream.foreachBatch(handle), checkpoint)
+    run_available(fetches.writeStream.foreachBatch(handle), checkpoint)
     if close_unfetched:
         unfetched = materialise(ing.new_urls(links, store.read("url_list")), "stream-unfetched")
         if not unfetched.isEmpty():
