@@ -9,11 +9,10 @@ work last:
   already staged, so a stop between the two writes is repaired by rerunning;
 * decode appends decoded rows for VINs that still have none, so a rerun never
   decodes a VIN twice;
-* price refresh rewrites observations before aggregates; both are upserts,
+* price refresh changes observations before aggregates; both are upserts,
   so a rerun converges to the same tables.
 
-Every write either completes or leaves the table as it was (see
-`gavel.sources.tables`), and a failed write raises.
+A failed write raises.
 """
 
 from __future__ import annotations
@@ -152,30 +151,21 @@ def decode_vins(spark: SparkSession, inputs_dir: str, store: TableStore) -> Deco
 
 
 def redecode_all_vins(spark: SparkSession, inputs_dir: str, store: TableStore) -> DataFrame:
-    """Rebuild decoded rows for every VIN with decoder rows into a separate copy of the table."""
-    rebuilt = dec.redecode_all(read_input(spark, inputs_dir, "vin_attributes"))
-    return store.replace("auction_list_decoded_rebuild", rebuilt)
+    """Rebuild decoded rows for every VIN with decoder rows into a separate copy of the table.
+
+    Give it a store that doesn't hold such a copy yet.
+    """
+    return store.append("auction_list_decoded_rebuild", _materialise(dec.redecode_all(read_input(spark, inputs_dir, "vin_attributes"))))
 
 
 def compact_staging(store: TableStore) -> DataFrame:
     """Rewrite staging without exact repeated rows, laid out by auction year and month.
 
-    The new copy becomes the table only once it is completely written.
+    The new copy replaces the stored rows only once it is completely written.
     """
     return store.rewrite("auction_list_staging", distinct_rows)
 
 
-def compact_tables(store: TableStore) -> None:
-    """Rewrite every stored table that grows with each run as one snapshot.
-
-    Run it from time to time, so that reads open few files. Observations get
-    as many buckets as their present size asks for; staging keeps its months.
-    """
-    for table in ("auction_list_staging", "url_list", "auction_list_decoded", "schema_drift_report", "car_prices"):
-        if store.has_table(table):
-            store.compact(table)
-
-
 def rebuild_staging(spark: SparkSession, inputs_dir: str, store: TableStore, page_sep: str = "\n") -> DataFrame:
     """Read all loaded documents again and put their lots in place of the stored ones.
 
@@ -252,19 +242,8 @@ def _bounded(df: DataFrame, rows: int = UPSERT_BROADCAST_ROWS) -> DataFrame:
 
 
 def upsert_observations(store: TableStore, pairs: DataFrame, run_ts: str | dt.datetime) -> None:
-    """Upsert (price, mileage) pairs into the stored observations, rewriting only touched buckets.
-
-    The observation table is laid out by a hash bucket of vehicle and price;
-    only the buckets that hold this run's pairs are read, merged with the pairs
-    and written as a new bucket version. The list of touched buckets is bounded
-    by the bucket count.
-    """
-    bucket = store.bucket_of("car_prices")
-    touched = sorted(r[0] for r in pairs.select(bucket.alias("b")).distinct().collect())
-    if not touched:
-        return
-    current = store.read("car_prices", buckets=touched)
-    store.replace_buckets("car_prices", pr.upsert_price_observations(current, _bounded(pairs), run_ts))
+    """Upsert (price, mileage) pairs into the stored observations, rewriting only the partitions they fall in."""
+    store.upsert("car_prices", pairs, lambda stored, new: pr.upsert_price_observations(stored, _bounded(new), run_ts))
 
 
 def refresh_prices(
@@ -278,10 +257,8 @@ def refresh_prices(
     """Run the price job: upsert observations first, then aggregates. Returns both tables after."""
     batch = price_batch(spark, inputs_dir, store, as_of, months)
     upsert_observations(store, batch.pairs, run_ts)
-    observations = store.read("car_prices")
-    stats = _bounded(batch.stats)
-    aggregates = store.rewrite("car_aggregates", lambda current: pr.upsert_price_aggregates(current, stats, run_ts))
-    return PriceResult(aggregates, observations, batch)
+    store.upsert("car_aggregates", batch.stats, lambda stored, new: pr.upsert_price_aggregates(stored, _bounded(new), run_ts))
+    return PriceResult(store.read("car_aggregates"), store.read("car_prices"), batch)
 
 
 def nightly_refresh(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,14 +118,17 @@ def price_model(
     as_of: str = jobs.DEFAULT_AS_OF,
     train_before: str = "2025-01-01",
     mileage: int = 60_000,
+    folder: str | None = None,
 ) -> DataFrame:
     """Predicted market price at `mileage` miles for every upcoming decoded lot with a
-    four-digit model year. The model and its held-out errors are saved in a new folder."""
+    four-digit model year. The model and its held-out errors are saved in `folder`, which
+    must not exist yet and defaults to a new working folder; both are logged."""
     prices = read_input(spark, tables_dir, "car_prices")
     model = price_model_ops.train_price_model(prices, train_before)
-    folder = new_work_dir(spark, "price-model")
+    folder = folder or new_work_dir(spark, "price-model")
     model.save(folder)
     errors = price_model_ops.held_out_errors(model, prices, train_before)
+    logging.getLogger(__name__).info("price model saved in %s, held-out errors %s", folder, errors)
     spark.createDataFrame([(json.dumps(errors),)], "metrics string").coalesce(1).write.text(f"{folder}/held_out")
     staging = read_input(spark, tables_dir, "auction_list_staging")
     decoded = read_input(spark, tables_dir, "auction_list_decoded")

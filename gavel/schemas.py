@@ -8,6 +8,8 @@ that a renamed or retyped column fails loudly instead of turning into nulls.
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S = T.StringType()
@@ -140,17 +142,26 @@ OBSERVATION_KEY = ["make", "model", "year", "price", "mileage"]
 STAGING_COLUMNS = [f.name for f in AUCTION_LIST_STAGING.fields]
 DECODED_COLUMNS = [f.name for f in AUCTION_LIST_DECODED.fields]
 
-# Stored tables laid out by a hash bucket of these key columns, so that an
-# upsert rewrites only the buckets its batch touches. The price is part of the
-# bucket so that a vehicle with very many observations is spread over buckets.
-BUCKETED: dict[str, list[str]] = {
+# Upserted tables are partitioned by a hash of these columns. The price is part of
+# it so that a vehicle with very many observations is spread over partitions.
+HASHED: dict[str, list[str]] = {
     "car_prices": [*VEHICLE_KEY, "price"],
     "page_observations": [*VEHICLE_KEY, "price"],
+    "car_aggregates": VEHICLE_KEY,
 }
-BUCKET_COLUMN = "vehicle_bucket"
-ROWS_PER_BUCKET = 4_000_000
-MIN_BUCKETS = 8
+# Fixed for the life of a store. Choose it so that a partition holds a few million rows.
+HASH_PARTITIONS = 16
 
-# Stored tables whose full copies are laid out by the year and month of a date column.
-MONTHLY: dict[str, str] = {"auction_list_staging": "auction_date"}
-MONTH_COLUMNS = ("auction_year", "auction_month")
+
+def layout_of(table: str) -> dict[str, Column]:
+    """Partition columns of a stored table and how they follow from its rows; empty if it has none."""
+    if table in HASHED:
+        return {"key_hash": F.pmod(F.xxhash64(*HASHED[table]), F.lit(HASH_PARTITIONS)).cast("int")}
+    if table == "auction_list_staging":
+        return {"auction_year": F.year("auction_date"), "auction_month": F.month("auction_date")}
+    return {}
+
+
+def month_number(year: str, month: str) -> Column:
+    """Months since year 0, to compare calendar months."""
+    return F.col(year) * 12 + F.col(month)

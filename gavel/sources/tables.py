@@ -1,24 +1,18 @@
-"""Reading tables with their declared schemas, and the folder layout of stored tables.
+"""Reading tables with their declared schemas, and the tables that jobs write.
 
 `read_table` checks a table's own schema against the declared one before
 reading, so a missing or retyped column raises instead of silently reading as
-null. `TableStore` keeps the tables the jobs write in plain Parquet folders on
-shared storage: appends add a new version folder and full rewrites (upserts,
-compaction) add a new snapshot folder. A version counts only once Spark's
-committer has written its `_SUCCESS` marker, so a job that dies half way
-leaves the table exactly as it was, and the next run simply starts again.
+null. `TableStore` keeps stored tables as ordinary Parquet folders: rows are
+appended with Spark's writer, and a change of stored rows overwrites the
+partitions that hold them, from a batch that was written first.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,26 +120,6 @@ class _Fs:
         p = self._path(path)
         return bool(p.getFileSystem(self._conf).exists(p))
 
-    def read_text(self, path: str) -> str | None:
-        """A small text file's content, or None when it does not exist."""
-        if not self.exists(path):
-            return None
-        p = self._path(path)
-        stream = p.getFileSystem(self._conf).open(p)
-        try:
-            return str(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
-
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small text file; fails if it already exists."""
-        p = self._path(path)
-        out = p.getFileSystem(self._conf).create(p, False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
     def list_dirs(self, path: str) -> list[str]:
         """Names of the sub-folders of `path`; [] when it does not exist."""
         p = self._path(path)
@@ -160,35 +134,19 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return _Fs(spark).list_dirs(path)
 
 
-@dataclass(frozen=True)
-class _Version:
-    """One completely written version folder of a stored table."""
-
-    number: int
-    kind: str
-    path: str
+class TableStore:
+    """Stored auction tables, one Parquet folder `<root>/<table>` each.
 
-    @property
-    def folder(self) -> str:
-        return self.path.rsplit("/", 1)[1]
+    `schemas.LAYOUT` names the tables that are partitioned: staging by auction
+    month, so that dated reads skip earlier months, and upserted tables by a hash
+    of their key, so that an upsert rewrites only the partitions its rows fall in.
 
+    A store can start from tables that must not change, `<seed_dir>/<table>.parquet`.
+    Rows appended to such a table are kept beside it in `<root>/<table>_added`; the
+    first upsert or rewrite copies the whole table into the store.
 
-class TableStore:
-    """Stored auction tables under one root folder, optionally seeded from Parquet files.
-
-    Layout: `<root>/<table>/v<NNNNNNNN>-<kind>` with kind `append`, `snapshot`
-    or `buckets`. A table's content is its latest complete snapshot (or, before
-    the first snapshot, the seed file `<seed_dir>/<table>.parquet`), with each
-    bucket replaced by the newest complete `buckets` version that holds it,
-    plus every complete append that the snapshot does not contain. Each
-    snapshot comes with a list of the versions it was built from, so rows
-    appended while a table is being rewritten stay part of it.
-
-    Tables named in `schemas.BUCKETED` are written partitioned by a hash
-    bucket of their key (`schemas.BUCKET_COLUMN`), so `replace_buckets` can
-    rewrite only the buckets an upsert touches and a bucket filter reads only
-    those folders. They take one writer at a time. Snapshots of tables named
-    in `schemas.MONTHLY` are partitioned by the year and month of a date.
+    Appends may run at the same time. Upserts and rewrites need a table for
+    themselves. Both can be run again after a stop and end in the same table.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
@@ -197,237 +155,88 @@ class TableStore:
         self.seed_dir = seed_dir.rstrip("/") if seed_dir else None
         self._fs = _Fs(spark)
 
-    def _folders(self, name: str) -> list[str]:
-        found = self._fs.list_dirs(f"{self.root}/{name}")
-        return [entry for entry in found if entry.startswith("v") and "-" in entry]
-
-    def _versions(self, name: str) -> list[_Version]:
-        """All complete versions, oldest first."""
-        found = []
-        for entry in self._folders(name):
-            path = f"{self.root}/{name}/{entry}"
-            if self._fs.exists(f"{path}/_SUCCESS"):
-                number, kind = entry[1:].split("-")[:2]
-                found.append(_Version(int(number), kind, path))
-        return sorted(found, key=lambda v: (v.number, v.path))
-
-    def next_version(self, name: str) -> int:
-        """A number above every version of the table, complete or not."""
-        return max((int(entry[1:].split("-")[0]) for entry in self._folders(name)), default=0) + 1
-
-    def _new_path(self, name: str, kind: str) -> str:
-        return f"{self.root}/{name}/v{self.next_version(name):08d}-{kind}"
-
-    def _origin_path(self, name: str, number: int) -> str:
-        return f"{self.root}/{name}/_v{number:08d}-origin.json"
-
-    def _origin(self, name: str, snapshot: _Version) -> dict:
-        """The versions a snapshot was built from and, for a bucketed table, its bucket count."""
-        return json.loads(self._fs.read_text(self._origin_path(name, snapshot.number)))
-
-    def _content(self, name: str, versions: list[_Version]) -> tuple[_Version | None, list[_Version]]:
-        """The latest snapshot, and the versions that still apply on top of it."""
-        snapshots = [v for v in versions if v.kind == "snapshot"]
-        if not snapshots:
-            return None, versions
-        contained = set(self._origin(name, snapshots[-1])["versions"])
-        return snapshots[-1], [v for v in versions if v.kind != "snapshot" and v.folder not in contained]
-
-    def schema_of(self, name: str, schema: T.StructType | None = None) -> T.StructType:
-        """The given schema, else the declared schema of a known table."""
-        return schema if schema is not None else schemas.TABLES[name]
-
-    def _fitting_buckets(self, name: str) -> int:
-        """Buckets for the rows stored now: a power of two with at most `ROWS_PER_BUCKET` rows each on average."""
-        rows = self.read(name).count()
-        count = schemas.MIN_BUCKETS
-        while count * schemas.ROWS_PER_BUCKET < rows:
-            count *= 2
-        return count
-
-    def _stored_bucket_count(self, name: str) -> int | None:
-        snapshot, _ = self._content(name, self._versions(name))
-        if snapshot is not None:
-            return self._origin(name, snapshot)["buckets"]
-        layout = self._fs.read_text(f"{self.root}/{name}/_layout")
-        return int(layout) if layout is not None else None
-
-    def bucket_count(self, name: str) -> int | None:
-        """Number of buckets of a bucketed table, chosen from its size at first use and at every full rewrite."""
-        if name not in schemas.BUCKETED:
-            return None
-        count = self._stored_bucket_count(name)
-        if count is None:
-            count = self._fitting_buckets(name)
-            self._fs.write_text(f"{self.root}/{name}/_layout", str(count))
-        return count
-
-    def bucket_of(self, name: str) -> Column | None:
-        """The bucket expression of a bucketed table, computed from its key columns."""
-        count = self.bucket_count(name)
-        return None if count is None else _bucket_expression(name, count)
-
-    def _bucket_dirs(self, version: _Version) -> dict[int, str]:
-        prefix = f"{schemas.BUCKET_COLUMN}="
-        return {
-            int(entry[len(prefix):]): f"{version.path}/{entry}"
-            for entry in self._fs.list_dirs(version.path)
-            if entry.startswith(prefix)
-        }
-
-    def read(
-        self,
-        name: str,
-        schema: T.StructType | None = None,
-        buckets: list[int] | None = None,
-        from_day: str | dt.date | None = None,
-    ) -> DataFrame:
-        """The current content of a stored table.
-
-        `buckets` reads only some buckets of a bucketed table. `from_day` keeps
-        the rows of a monthly table dated that day or later, and skips the
-        month folders before it.
-        """
-        schema = self.schema_of(name, schema)
-        versions = self._versions(name)
-        if name in schemas.BUCKETED:
-            return self._read_buckets(name, schema, versions, buckets)
-        return self._read_rows(name, schema, versions, as_date(from_day) if from_day is not None else None)
-
-    def _seed(self, name: str, schema: T.StructType) -> list[DataFrame]:
-        if self.seed_dir and self._fs.exists(f"{self.seed_dir}/{name}.parquet"):
-            return [read_table(self.spark, f"{self.seed_dir}/{name}.parquet", schema)]
-        return []
-
-    def _union(self, parts: list[DataFrame], schema: T.StructType) -> DataFrame:
-        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
-
-    def _read_rows(self, name: str, schema: T.StructType, versions: list[_Version], from_day: dt.date | None) -> DataFrame:
-        snapshot, appends = self._content(name, versions)
-        parts = self._seed(name, schema) if snapshot is None else [self._read_snapshot(name, snapshot, schema, from_day)]
-        if appends:
-            parts.append(self._read_version([v.path for v in appends], schema))
-        rows = self._union(parts, schema)
-        return rows if from_day is None else rows.filter(F.col(schemas.MONTHLY[name]) >= F.lit(from_day))
-
-    def _read_snapshot(self, name: str, snapshot: _Version, schema: T.StructType, from_day: dt.date | None) -> DataFrame:
-        if from_day is None or name not in schemas.MONTHLY:
-            return self._read_version(snapshot.path, schema)
-        year, month = schemas.MONTH_COLUMNS
-        laid_out = T.StructType([*schema.fields, T.StructField(year, T.IntegerType()), T.StructField(month, T.IntegerType())])
-        recent = (F.col(year) > from_day.year) | ((F.col(year) == from_day.year) & (F.col(month) >= from_day.month))
-        return self.spark.read.schema(laid_out).parquet(snapshot.path).filter(recent).select(*schema.fieldNames())
-
-    def _read_buckets(
-        self, name: str, schema: T.StructType, versions: list[_Version], buckets: list[int] | None
-    ) -> DataFrame:
-        snapshot, upserts = self._content(name, versions)
-        newest = self._bucket_dirs(snapshot) if snapshot is not None else {}
-        for version in upserts:
-            newest.update(self._bucket_dirs(version))
-        parts: list[DataFrame] = []
-        if snapshot is None:
-            parts = self._seed(name, schema)
-            if parts and newest:
-                parts = [parts[0].filter(~self.bucket_of(name).isin(sorted(newest)))]
-            if parts and buckets is not None:
-                parts = [parts[0].filter(self.bucket_of(name).isin(sorted(buckets)))]
-        paths = [path for bucket, path in newest.items() if buckets is None or bucket in set(buckets)]
-        if paths:
-            parts.append(self._read_version(paths, schema))
-        return self._union(parts, schema)
-
-    def _read_version(self, paths: str | list[str], schema: T.StructType) -> DataFrame:
-        paths = [paths] if isinstance(paths, str) else paths
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+    def _written(self, folder: str) -> bool:
+        return self._fs.exists(f"{self.root}/{folder}/_SUCCESS")
 
-    def read_appends(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """Only the rows appended through this store (seed and snapshots excluded)."""
-        schema = self.schema_of(name, schema)
-        paths = [v.path for v in self._versions(name) if v.kind == "append"]
-        return self._read_version(paths, schema) if paths else self.spark.createDataFrame([], schema)
+    def _has_seed(self, name: str) -> bool:
+        return bool(self.seed_dir) and self._fs.exists(f"{self.seed_dir}/{name}.parquet")
 
-    def append(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
-        """Append rows by column name; returns the appended batch as written.
-
-        A failed write raises and leaves no complete version behind. Appends
-        that run at the same time write to folders of their own.
-        """
-        if name in schemas.BUCKETED:
-            raise ValueError(f"{name} is kept in buckets; upsert into it with replace_buckets")
-        schema = self.schema_of(name, schema)
-        path = f"{self._new_path(name, 'append')}-{uuid.uuid4().hex[:12]}"
-        df.select(*[df[f.name].cast(f.dataType) for f in schema.fields]).write.mode(
-            "errorifexists"
-        ).parquet(path)
-        return self._read_version(path, schema)
-
-    def _write_layout(self, name: str, df: DataFrame, path: str, schema: T.StructType, buckets: int | None) -> None:
-        """Write `df` partitioned by its bucket, its month or not at all."""
-        layout: dict[str, Column] = {}
-        if buckets is not None:
-            layout = {schemas.BUCKET_COLUMN: _bucket_expression(name, buckets)}
-        elif name in schemas.MONTHLY:
-            day = F.col(schemas.MONTHLY[name])
-            layout = dict(zip(schemas.MONTH_COLUMNS, (F.year(day), F.month(day))))
-        out = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).withColumns(layout)
-        writer = out.write
-        if layout:
-            # Few, reasonably sized files per partition folder: adaptive execution
-            # coalesces small partitions and splits a skewed one across tasks.
-            writer = out.hint("rebalance", *layout).write.partitionBy(*layout)
-        writer.mode("errorifexists").parquet(path)
-
-    def _write_snapshot(self, name: str, df: DataFrame, schema: T.StructType, contained: list[_Version]) -> DataFrame:
-        buckets = self._fitting_buckets(name) if name in schemas.BUCKETED else None
-        number = self.next_version(name)
-        # The origin file claims the number; one left by a stopped rewrite is passed over.
-        while self._fs.exists(self._origin_path(name, number)):
-            number += 1
-        origin = {"versions": [v.folder for v in contained if v.kind != "snapshot"], "buckets": buckets}
-        self._fs.write_text(self._origin_path(name, number), json.dumps(origin))
-        path = f"{self.root}/{name}/v{number:08d}-snapshot"
-        self._write_layout(name, df, path, schema, buckets)
-        return self._read_version(path, schema)
-
-    def replace(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
-        """Give a table wholly new content; readers switch to it only once it is complete."""
-        return self._write_snapshot(name, df, self.schema_of(name, schema), self._versions(name))
-
-    def rewrite(
-        self, name: str, change: Callable[[DataFrame], DataFrame], schema: T.StructType | None = None
-    ) -> DataFrame:
-        """Replace a table by `change(current content)`.
-
-        Rows appended by others after the content was looked up are not lost:
-        they stay on top of the new snapshot.
-        """
-        schema = self.schema_of(name, schema)
-        versions = self._versions(name)
-        read = self._read_buckets if name in schemas.BUCKETED else self._read_rows
-        return self._write_snapshot(name, change(read(name, schema, versions, None)), schema, versions)
-
-    def replace_buckets(self, name: str, df: DataFrame) -> None:
-        """Write new contents for the buckets present in `df`; all other buckets stay as they are.
-
-        `df` must hold every row of each bucket it touches: a bucket's new
-        version replaces the old one whole once the write is complete.
-        """
-        if name not in schemas.BUCKETED:
-            raise ValueError(f"{name} is not a bucketed table")
-        buckets = self.bucket_count(name)
-        self._write_layout(name, df, self._new_path(name, "buckets"), self.schema_of(name), buckets)
-
-    def compact(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """Rewrite a table's current content as one snapshot, so reads open few files again."""
-        return self.rewrite(name, lambda current: current, schema)
+    def _seeded(self, name: str) -> bool:
+        """Whether the table still is the one that the store started from."""
+        return self._has_seed(name) and not self._written(name)
 
     def has_table(self, name: str) -> bool:
-        """Whether the table has any complete version or a seed file."""
-        return bool(self._versions(name)) or (
-            bool(self.seed_dir) and self._fs.exists(f"{self.seed_dir}/{name}.parquet")
-        )
+        """Whether the table has ever been written, here or before."""
+        return self._seeded(name) or self._written(name)
+
+    def _read_folder(self, name: str, folder: str, schema: T.StructType) -> DataFrame:
+        """All rows of a folder, with its partition columns."""
+        if not self._written(folder):
+            rows = self.spark.createDataFrame([], schema)
+            return rows.withColumns(schemas.layout_of(name)) if schemas.layout_of(name) else rows
+        partitions = [T.StructField(column, T.IntegerType()) for column in schemas.layout_of(name)]
+        return self.spark.read.schema(T.StructType([*schema.fields, *partitions])).parquet(f"{self.root}/{folder}")
+
+    def read(self, name: str, schema: T.StructType | None = None, from_day: str | dt.date | None = None) -> DataFrame:
+        """The rows of a stored table. `from_day` keeps those of staged lots auctioned that day or later."""
+        schema = schema or schemas.TABLES[name]
+        rows = self._read_folder(name, f"{name}_added" if self._seeded(name) else name, schema)
+        if from_day is not None:
+            day = as_date(from_day)
+            # The first condition is on partition columns and skips whole months.
+            rows = rows.filter(schemas.month_number("auction_year", "auction_month") >= day.year * 12 + day.month)
+        rows = rows.select(*schema.fieldNames())
+        if self._seeded(name):
+            rows = read_table(self.spark, f"{self.seed_dir}/{name}.parquet", schema).unionByName(rows)
+        return rows if from_day is None else rows.filter(F.col("auction_date") >= F.lit(day))
 
+    def read_appends(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The rows that were appended to the table since the store was started."""
+        schema = schema or schemas.TABLES[name]
+        return self._read_folder(name, f"{name}_added" if self._has_seed(name) else name, schema).select(*schema.fieldNames())
 
-def _bucket_expression(name: str, count: int) -> Column:
-    return F.pmod(F.xxhash64(*schemas.BUCKETED[name]), F.lit(count)).cast("int")
+    def append(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+        """Append rows by column name and return them. A failed write raises and adds nothing."""
+        schema = schema or schemas.TABLES[name]
+        rows = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+        layout = schemas.layout_of(name)
+        folder = f"{name}_added" if self._seeded(name) else name
+        laid_out = rows.withColumns(layout).hint("rebalance", *layout) if layout else rows
+        laid_out.write.mode("append").partitionBy(*layout).parquet(f"{self.root}/{folder}")
+        return rows
+
+    def _overwrite(self, name: str, df: DataFrame) -> None:
+        """Replace the partitions that `df` has rows for; `df` must not read the table."""
+        layout = schemas.layout_of(name)
+        rows = df.select(*schemas.TABLES[name].fieldNames()).withColumns(layout).hint("rebalance", *layout)
+        # The first write is of the whole table, which counts once all of it is there.
+        mode = "dynamic" if self._written(name) else "static"
+        rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*layout).parquet(f"{self.root}/{name}")
+
+    def upsert(self, name: str, changed: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Put `merge(stored rows, changed rows)` in place of the stored rows, in the partitions that `changed` falls in.
+
+        `merge` must keep every stored row's key. The list of touched partitions is
+        bounded by their fixed number.
+        """
+        [(column, partition)] = schemas.layout_of(name).items()
+        changed = materialise(changed, "upsert")
+        touched = [row[0] for row in changed.select(partition.alias(column)).distinct().collect()]
+        if not touched:
+            return
+        stored = self.read(name)
+        if not self._seeded(name):
+            stored = self._read_folder(name, name, schemas.TABLES[name]).filter(F.col(column).isin(touched)).drop(column)
+        self._overwrite(name, materialise(merge(stored, changed), "upsert"))
+
+    def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace a partitioned table by `change(its rows)` and return it."""
+        rows = materialise(change(self.read(name)), "rewrite")
+        layout = schemas.layout_of(name)
+        left = self._read_folder(name, name, schemas.TABLES[name]).select(*layout).distinct()
+        emptied = left.exceptAll(rows.select(*[value.alias(column) for column, value in layout.items()]).distinct()).collect()
+        self._overwrite(name, rows)
+        for partition in emptied:  # as many as there are months at most, and usually none
+            folder = "/".join(f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}" for column, value in partition.asDict().items())
+            rows.limit(0).write.mode("overwrite").parquet(f"{self.root}/{name}/{folder}")
+        return self.read(name)

@@ -22,7 +22,7 @@ from gavel.operators.ledger import latest_status_agg
 from gavel.operators.ingest import LOADED
 from gavel.session import new_work_dir
 from gavel.sources.tables import TableStore, materialise, read_input
-from gavel.streaming.sinks import fold_log, log_writer, upsert_writer
+from gavel.streaming.sinks import log_writer, upsert_writer
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -74,7 +74,7 @@ def auction_counts(spark: SparkSession, source_dir: str, store: TableStore, chec
     counts = lots.groupBy("auction_date", "borough", "vin").agg(F.count(F.lit(1)).alias("lots"))
     writer = log_writer(store, "auction_counts_log", AUCTION_COUNTS)
     run_available(counts.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
-    latest = fold_log(store, "auction_counts_log", AUCTION_COUNTS, _merge_counts)
+    latest = _merge_counts(store.read("auction_counts_log", AUCTION_COUNTS))
     return latest.groupBy("auction_date", "borough").agg(
         F.sum("lots").alias("lots"), F.count("vin").alias("vins")
     )
@@ -113,7 +113,7 @@ def ledger_latest(spark: SparkSession, source_dir: str, store: TableStore, check
     ).select("url", "_latest.status", "_latest.process_time", "attempts", "ever_loaded")
     writer = log_writer(store, "ledger_latest_log", LEDGER_LATEST)
     run_available(state.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
-    return fold_log(store, "ledger_latest_log", LEDGER_LATEST, _merge_ledger)
+    return _merge_ledger(store.read("ledger_latest_log", LEDGER_LATEST))
 
 
 def _merge_observations(rows: DataFrame) -> DataFrame:

@@ -37,8 +37,6 @@ def test_compaction_keeps_each_distinct_row_once(spark, scratch):
     compacted = jobs.compact_staging(store)
     assert sorted(map(tuple, compacted.collect()), key=repr) == expected
     assert sorted(map(tuple, store.read("auction_list_staging").collect()), key=repr) == expected
-    snapshot = [d for d in os.listdir(f"{scratch}/store/auction_list_staging") if d.endswith("-snapshot")][0]
-    layout = os.listdir(f"{scratch}/store/auction_list_staging/{snapshot}")
-    assert any(name.startswith("auction_year=") for name in layout)
-    year_dir = [name for name in layout if name.startswith("auction_year=")][0]
-    assert all(n.startswith("auction_month=") for n in os.listdir(f"{scratch}/store/auction_list_staging/{snapshot}/{year_dir}") if not n.startswith(".") and not n.startswith("_"))
+    table = f"{scratch}/store/auction_list_staging"
+    years = [name for name in os.listdir(table) if name.startswith("auction_year=")]
+    assert years and all(name.startswith("auction_month=") for name in os.listdir(f"{table}/{years[0]}"))

@@ -1,5 +1,7 @@
 """The price model beats the per-vehicle median baseline on held-out rows and predicts every upcoming lot."""
 
+import json
+
 from support import tables_dir
 
 from gavel.operators import model
@@ -22,9 +24,11 @@ def test_model_beats_baseline_and_round_trips(spark, scratch):
     assert loaded.coefficients.count() == trained.coefficients.count()
 
 
-def test_predictions_cover_upcoming_lots(spark):
+def test_predictions_cover_upcoming_lots(spark, scratch):
     folder = tables_dir("sf0.01")
-    predicted = runs.price_model(spark, folder)
+    predicted = runs.price_model(spark, folder, folder=f"{scratch}/model")
+    errors = json.loads(spark.read.text(f"{scratch}/model/held_out").first()[0])
+    assert errors["held_out_rows"] > 0 and errors["model_mae"] < errors["baseline_mae"]
     rows = predicted.collect()
     assert rows and all(r["predicted_price"] > 0 for r in rows)
     assert len({(r["vin"], r["auction_date"]) for r in rows}) == len(rows)

@@ -152,11 +152,11 @@ def test_price_text_audit_matches_python(spark):
     assert got == {k: (n, len(page_sets[k]), n / totals[k[0]]) for k, n in texts.items()}
 
 
-def test_bucketed_upsert_equals_whole_table_upsert(spark, scratch):
+def test_partitioned_upsert_equals_whole_table_upsert(spark, scratch):
     folder = tables_dir("sf0.01")
     store = TableStore(spark, scratch, seed_dir=folder)
     result = jobs.refresh_prices(spark, folder, store)
     stored = spark.read.parquet(f"{folder}/car_prices.parquet")
     whole = pricing.upsert_price_observations(stored, result.batch.pairs, "2026-01-01T00:00:00+00:00")
     assert sorted(map(tuple, result.observations.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
-    assert any(name.endswith("-buckets") for name in os.listdir(f"{scratch}/car_prices"))
+    assert any(name.startswith("key_hash=") for name in os.listdir(f"{scratch}/car_prices"))

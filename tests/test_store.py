@@ -1,8 +1,10 @@
-"""Stored tables: strict schema reads, appends, complete-only snapshots."""
+"""Stored tables: strict schema reads, appends, upserts and rewrites of partitions."""
 
+import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from gavel import schemas
 from gavel.sources.tables import SchemaMismatch, TableStore, read_table
@@ -17,113 +19,78 @@ def test_strict_read_rejects_missing_or_retyped_columns(spark, scratch):
         read_table(spark, f"{scratch}/retyped", schemas.DOCUMENT_PAGES)
 
 
-def test_append_replace_and_incomplete_versions(spark, scratch):
-    store = TableStore(spark, f"{scratch}/store")
-    assert store.read("url_list").count() == 0
-    rows = spark.createDataFrame([("a", "loaded_url", None)], schemas.URL_LIST)
-    store.append("url_list", rows)
-    store.append("url_list", rows)
-    assert store.read("url_list").count() == 2
-    store.replace("url_list", store.read("url_list").distinct())
-    assert store.read("url_list").count() == 1
-    store.append("url_list", spark.createDataFrame([("b", "loaded_url", None)], schemas.URL_LIST))
-    assert sorted(r["url"] for r in store.read("url_list").collect()) == ["a", "b"]
-    os.makedirs(f"{scratch}/store/url_list/v00000099-snapshot")
-    assert sorted(r["url"] for r in store.read("url_list").collect()) == ["a", "b"]
-    assert store.read_appends("url_list").count() == 3
-
-
-def test_bucket_versions_replace_only_touched_buckets(spark, scratch):
-    import datetime as dt
-
-    store = TableStore(spark, f"{scratch}/store")
-    rows = [(f"M{i}", "m", "2020", i, i, dt.datetime(2020, 1, 1)) for i in range(40)]
-    store.replace("car_prices", spark.createDataFrame(rows, schemas.CAR_PRICES))
-    bucket = store.bucket_of("car_prices")
-    first = store.read("car_prices").withColumn("b", bucket).collect()
-    touched = sorted({r["b"] for r in first if r["make"] in ("M1", "M2")})
-    changed = store.read("car_prices", buckets=touched).collect()
-    assert {r["make"] for r in changed} >= {"M1", "M2"}
-    assert all(r["make"] in {x["make"] for x in first if x["b"] in touched} for r in changed)
-    updated = [(r["make"], r["model"], r["year"], r["price"], r["mileage"] + 1000, r["last_updated"]) for r in changed]
-    store.replace_buckets("car_prices", spark.createDataFrame(updated, schemas.CAR_PRICES))
-    after = {r["make"]: r["mileage"] for r in store.read("car_prices").collect()}
-    assert len(after) == 40
-    for r in first:
-        assert after[r["make"]] == (r["mileage"] + 1000 if r["b"] in touched else r["mileage"])
-
-
-def test_compaction_keeps_content(spark, scratch):
-    store = TableStore(spark, f"{scratch}/store")
-    for i in range(3):
-        store.append("url_list", spark.createDataFrame([(f"u{i}", "loaded_url", None)], schemas.URL_LIST))
-    before = sorted(r["url"] for r in store.read("url_list").collect())
-    store.compact("url_list")
-    assert sorted(r["url"] for r in store.read("url_list").collect()) == before
+def _ledger(spark, *urls):
+    return spark.createDataFrame([(url, "loaded_url", None) for url in urls], schemas.URL_LIST)
 
 
-def test_rows_appended_during_a_rewrite_stay(spark, scratch):
-    store = TableStore(spark, f"{scratch}/store")
-
-    def row(url):
-        return spark.createDataFrame([(url, "loaded_url", None)], schemas.URL_LIST)
+def _lots(spark, *lots):
+    rows = [(i, 2015, None, "P", "NY", vin, None, day, "bronx", 1, "u") for i, (vin, day) in enumerate(lots)]
+    return spark.createDataFrame(rows, schemas.AUCTION_LIST_STAGING)
 
-    def slow_change(current):
-        store.append("url_list", row("meanwhile"))
-        return current
 
-    store.append("url_list", row("before"))
-    store.rewrite("url_list", slow_change)
-    assert sorted(r["url"] for r in store.read("url_list").collect()) == ["before", "meanwhile"]
-    store.compact("url_list")
-    store.append("url_list", row("after"))
-    assert sorted(r["url"] for r in store.read("url_list").collect()) == ["after", "before", "meanwhile"]
+def test_appends_never_touch_the_table_a_store_starts_from(spark, scratch):
+    _ledger(spark, "old").write.parquet(f"{scratch}/in/url_list.parquet")
+    store = TableStore(spark, f"{scratch}/store", seed_dir=f"{scratch}/in")
+    assert not store.has_table("schema_drift_report")
+    store.append("url_list", _ledger(spark, "a", "a"))
+    store.append("url_list", _ledger(spark, "b").select("process_time", "url", "status"))
+    assert sorted(r["url"] for r in store.read("url_list").collect()) == ["a", "a", "b", "old"]
+    assert sorted(r["url"] for r in store.read_appends("url_list").collect()) == ["a", "a", "b"]
+    assert spark.read.parquet(f"{scratch}/in/url_list.parquet").count() == 1
+    empty = TableStore(spark, f"{scratch}/new")
+    assert empty.read("url_list").count() == 0 and not empty.has_table("url_list")
+    empty.append("url_list", _ledger(spark, "first"))
+    assert empty.has_table("url_list") and empty.read("url_list").count() == 1
 
 
-def test_a_stopped_rewrite_leaves_the_table_usable(spark, scratch, monkeypatch):
+def test_a_failed_append_adds_nothing(spark, scratch):
     store = TableStore(spark, f"{scratch}/store")
-    store.append("url_list", spark.createDataFrame([("a", "loaded_url", None)], schemas.URL_LIST))
-
-    def stop(*args):
-        raise RuntimeError("stopped before any data was written")
-
-    with monkeypatch.context() as patch:
-        patch.setattr(TableStore, "_write_layout", stop)
-        with pytest.raises(RuntimeError):
-            store.compact("url_list")
-    assert store.read("url_list").count() == 1
-    store.compact("url_list")
-    assert store.read("url_list").count() == 1
-
-
-def test_buckets_grow_with_the_table(spark, scratch, monkeypatch):
-    import datetime as dt
-
-    monkeypatch.setattr(schemas, "ROWS_PER_BUCKET", 5)
-    store = TableStore(spark, f"{scratch}/store")
-    rows = spark.createDataFrame([("M", "m", "2020", i, i, dt.datetime(2020, 1, 1)) for i in range(100)], schemas.CAR_PRICES)
-    store.replace("car_prices", rows)
-    assert store.bucket_count("car_prices") == 8
-    store.compact("car_prices")
-    assert store.bucket_count("car_prices") == 32
-    assert store.read("car_prices").count() == 100
-    assert len({r["b"] for r in rows.select(store.bucket_of("car_prices").alias("b")).collect()}) > 8
+    store.append("url_list", _ledger(spark, "a"))
+    broken = _ledger(spark, "b", "c").withColumn("status", F.when(F.col("url") == "b", "x").otherwise(F.raise_error(F.lit("stopped"))))
+    with pytest.raises(Exception, match="stopped"):
+        store.append("url_list", broken)
+    assert [r["url"] for r in store.read("url_list").collect()] == ["a"]
+
+
+@pytest.mark.parametrize("seeded", [True, False])
+def test_upserts_rewrite_only_touched_partitions(spark, scratch, seeded):
+    day = dt.datetime(2020, 1, 1)
+    rows = spark.createDataFrame([(f"M{i}", "m", "2020", i, i, day) for i in range(200)], schemas.CAR_PRICES)
+    rows.write.parquet(f"{scratch}/in/car_prices.parquet")
+    store = TableStore(spark, f"{scratch}/store", seed_dir=f"{scratch}/in" if seeded else None)
+    merge = lambda stored, new: stored.join(new.select("make"), "make", "left_anti").select(*new.columns).unionByName(new)
+    store.upsert("car_prices", rows.limit(0), merge)
+    if not seeded:
+        store.upsert("car_prices", rows, merge)
+    for mileage in (1000, 2000):
+        folder = f"{scratch}/store/car_prices"
+        before = {path: os.listdir(f"{folder}/{path}") for path in os.listdir(folder) if "=" in path} if os.path.exists(folder) else {}
+        store.upsert("car_prices", spark.createDataFrame([("M7", "m", "2020", 7, mileage, day), (f"N{mileage}", "m", "2020", 7, 1, day)], schemas.CAR_PRICES), merge)
+        unchanged = [path for path, files in before.items() if os.listdir(f"{folder}/{path}") == files]
+        assert not before or len(before) - 2 <= len(unchanged) < len(before)
+    after = {r["make"]: r["mileage"] for r in store.read("car_prices").collect()}
+    assert after == {f"M{i}": i for i in range(200)} | {"M7": 2000, "N1000": 1, "N2000": 1}
 
 
 def test_dated_reads_skip_month_folders(spark, scratch):
-    import datetime as dt
-
-    store = TableStore(spark, f"{scratch}/store")
     days = [dt.date(2025, 11, 30), dt.date(2025, 12, 31), dt.date(2026, 1, 1), dt.date(2026, 2, 3), None]
-    lots = [(i, 2015, None, "P", "NY", f"V{i}", None, day, "bronx", 1, "u") for i, day in enumerate(days)]
-    store.append("auction_list_staging", spark.createDataFrame(lots, schemas.AUCTION_LIST_STAGING))
+    store = TableStore(spark, f"{scratch}/store")
+    store.append("auction_list_staging", _lots(spark, *[(f"V{i}", day) for i, day in enumerate(days)]))
     for _ in range(2):
-        store.compact("auction_list_staging")
         recent = store.read("auction_list_staging", from_day="2025-12-31")
         assert sorted(r["vin"] for r in recent.collect()) == ["V1", "V2", "V3"]
-        plan = recent._jdf.queryExecution().executedPlan().toString()
-        assert "PartitionFilters: [((auction_year" in plan
-        assert store.read("auction_list_staging").count() == 5
+        assert "PartitionFilters: [isnotnull(auction_year" in recent._jdf.queryExecution().executedPlan().toString()
+        assert store.rewrite("auction_list_staging", lambda rows: rows).count() == 5
+
+
+def test_a_rewrite_leaves_nothing_behind_in_months_without_rows(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    store.append("auction_list_staging", _lots(spark, ("A", dt.date(2025, 1, 1)), ("B", dt.date(2025, 2, 1)), ("C", None)))
+    moved = lambda rows: rows.withColumn("auction_date", F.lit(dt.date(2025, 2, 2)))
+    for _ in range(2):
+        assert sorted((r["vin"], r["auction_date"].day) for r in store.rewrite("auction_list_staging", moved).collect()) == [("A", 2), ("B", 2), ("C", 2)]
+    store.append("auction_list_staging", _lots(spark, ("D", dt.date(2025, 1, 1))))
+    assert store.read("auction_list_staging").count() == 4
 
 
 def test_catalog_table_read_is_checked(spark):
@@ -134,18 +101,3 @@ def test_catalog_table_read_is_checked(spark):
     spark.createDataFrame([("u", 1)], "url string, status int").createOrReplaceTempView("bad_ledger_view")
     with pytest.raises(SchemaMismatch, match="status"):
         read_catalog_table(spark, "bad_ledger_view", schemas.URL_LIST)
-
-
-def test_incomplete_bucket_version_is_ignored(spark, scratch):
-    import datetime as dt
-
-    store = TableStore(spark, f"{scratch}/store")
-    rows = [(f"M{i}", "m", "2020", i, i, dt.datetime(2020, 1, 1)) for i in range(10)]
-    store.replace("car_prices", spark.createDataFrame(rows, schemas.CAR_PRICES))
-    before = sorted(tuple(r) for r in store.read("car_prices").collect())
-    # A stopped bucket write: data files but no completion marker.
-    updated = [(m, mo, y, p, mi + 1, t) for m, mo, y, p, mi, t in rows]
-    store.replace_buckets("car_prices", spark.createDataFrame(updated, schemas.CAR_PRICES))
-    version = sorted(d for d in os.listdir(f"{scratch}/store/car_prices") if d.endswith("-buckets"))[-1]
-    os.rename(f"{scratch}/store/car_prices/{version}/_SUCCESS", f"{scratch}/store/car_prices/{version}/_STOPPED")
-    assert sorted(tuple(r) for r in store.read("car_prices").collect()) == before
