@@ -239,18 +239,21 @@ def _possible(a: str, b: str) -> Column:
 
 
 def _rare_columns(rows: DataFrame) -> DataFrame:
-    """(column, row): the rarest columns of each row, enough that two similar rows meet in one.
+    """(column, held, row, leads): the rarest columns of each row, enough that two similar rows meet in one.
 
     Similar rows miss at most `size - PERCENT %` of each other's columns, so they
     meet within one more than that. Columns of a single row count among them
-    but cannot be met in.
+    but cannot be met in. The smaller of two similar rows shares even more of
+    itself, so it has a common column among fewer; in those it `leads`. A passage
+    that many rows share without being similar is led by none of them.
     """
     entries = rows.select("row", F.col("profile.size").alias("size"), F.explode(_column_list("columns")).alias("column"))
     common = entries.groupBy("column").agg(F.count("*").alias("held")).filter("held > 1")
     order = Window.partitionBy("row").orderBy("held", "column")
     ranked = entries.join(common, "column").withColumns({"rank": F.row_number().over(order), "shared": F.count("*").over(Window.partitionBy("row"))})
-    needed = F.ceil(F.col("size") * PERCENT / 100)
-    return ranked.filter(F.col("rank") <= F.col("shared") - needed + 1).select("column", "row")
+    within = lambda needed: F.col("rank") <= F.col("shared") - F.ceil(needed) + 1
+    leads = within(F.col("size") * 2 * PERCENT / (100 + PERCENT))
+    return ranked.filter(within(F.col("size") * PERCENT / 100)).select("column", "held", "row", leads.alias("leads"))
 
 
 def _similar(pairs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -262,28 +265,41 @@ def _similar(pairs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _distinct_columns(entries: DataFrame) -> DataFrame:
-    """One column for each set of rows that meet in some column."""
-    held = entries.groupBy("column").agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("row")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "row")).alias("y")
+    """One column for each set of rows that meet in some column: the rarest, which any row leads that leads one of them."""
+    sets = entries.groupBy("column", "held").agg(
+        F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("row")).alias("x"),
+        F.bit_xor(F.xxhash64(F.lit(1), "row")).alias("y"),
+        F.max("leads").alias("led"),
     )
-    return entries.join(held.filter("n > 1").groupBy("n", "x", "y").agg(F.min("column").alias("column")).select("column"), "column", "left_semi")
+    rarest = F.min_by("column", F.struct("held", "column")).alias("column")
+    return entries.join(sets.filter("n > 1 and led").groupBy("n", "x", "y").agg(rarest).select("column"), "column", "left_semi").drop("held")
+
+
+def _first(a: str, b: str) -> Column:
+    """Whether row `a` is the smaller of two rows."""
+    order = lambda side: F.struct(F.col(f"{side}profile.size"), F.col(f"{side}row"))
+    return order(a) < order(b)
 
 
 def _open_columns(entries: DataFrame) -> DataFrame:
-    """Entries of the columns whose rows are not all connected, with the column's largest group and its pairs across groups."""
-    parts = entries.groupBy("column", "group").agg(F.count("*").alias("n"))
-    columns = parts.groupBy("column").agg(
-        F.max_by("group", F.struct("n", "group")).alias("largest"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("across")
-    )
+    """Entries of the columns whose rows are not all connected, with the column's largest group and its pairs across groups.
+
+    Pairs of which neither row leads don't count.
+    """
+    parts = entries.groupBy("column", "group").agg(F.count("*").alias("n"), F.count_if(~F.col("leads")).alias("led"))
+    pairs = lambda n: (F.sum(n) * F.sum(n) - F.sum(F.col(n) * F.col(n))) / 2
+    columns = parts.groupBy("column").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), (pairs("n") - pairs("led")).alias("across"))
     return entries.join(columns.filter("across > 0"), "column")
 
 
 def linked_rows(rows: DataFrame) -> DataFrame:
     """(node, component) of the rows linked with another one.
 
-    In each turn every column holds its rows against one of them, which then
-    leaves it. Once comparing all unconnected rows of every column is cheap, that
-    ends the search; a pair counts in the first column that both rows are in.
+    In each turn every column holds its rows against one that leads it, which
+    then leaves it. A pair counts only in columns that its smaller row leads. Once
+    comparing all unconnected rows of every column is cheap, that ends the search;
+    each pair is then taken from the first column that it counts in.
     """
     entries = _distinct_columns(stored(_rare_columns(rows), "rare-columns")).join(rows.select("row", "profile"), "row")
     entries = stored(entries.withColumn("group", F.col("row")), "rare-columns")
@@ -292,28 +308,30 @@ def linked_rows(rows: DataFrame) -> DataFrame:
     while True:
         turn += 1
         order = F.xxhash64(F.lit(turn), "row")
-        firsts = entries.groupBy("column").agg(F.min_by(F.struct("row", "profile", "group"), order).alias("first"))
-        seated = entries.select("column", "row", "profile", "group").join(firsts, "column").filter(F.col("row") != F.col("first.row"))
-        pairs = seated.filter(F.col("group") != F.col("first.group")).filter(_possible("profile", "first.profile"))
+        firsts = entries.filter("leads").groupBy("column").agg(F.min_by(F.struct("row", "profile", "group"), order).alias("first"))
+        seated = entries.select("column", "row", "leads", "profile", "group").join(firsts, "column").filter(F.col("row") != F.col("first.row"))
+        pairs = seated.filter((F.col("group") != F.col("first.group")) & (F.col("leads") | _first("first.", "")))
+        pairs = pairs.filter(_possible("profile", "first.profile"))
         pairs = pairs.select(F.least("row", "first.row").alias("a"), F.greatest("row", "first.row").alias("b"))
         links = stored(links.union(_similar(pairs.distinct(), rows)), "links")
         groups = connected(links)
         rest = seated.drop("first", "group").join(groups.withColumnRenamed("node", "row"), "row", "left")
-        rest = rest.select("column", "row", "profile", F.coalesce("component", "row").alias("group"))
+        rest = rest.select("column", "row", "leads", "profile", F.coalesce("component", "row").alias("group"))
         entries = stored(_open_columns(rest), "rare-columns")
         across = entries.select("column", "across").distinct().agg(F.sum("across")).first()[0] or 0
         if across == 0:
             return groups
         if across <= few:
             break
-    met = entries.groupBy("row").agg(F.collect_set("column").alias("met"))
+    met = entries.groupBy("row").agg(F.collect_set("column").alias("met"), F.collect_set(F.when(F.col("leads"), F.col("column"))).alias("led"))
     entries = stored(entries.join(met, "row"), "rare-columns")
-    other = entries.select(F.struct("column", "row", "profile", "group", "met").alias("other"))
+    other = entries.select(F.struct("column", "row", "profile", "group", "met", "led").alias("other"))
+    counted = F.when(_first("", "other."), F.array_intersect("led", "other.met")).otherwise(F.array_intersect("met", "other.led"))
     pairs = entries.filter(F.col("group") != F.col("largest")).join(
         other,
         (F.col("column") == F.col("other.column")) & (F.col("group") != F.col("other.group")) & _possible("profile", "other.profile")
         & ((F.col("other.group") == F.col("largest")) | (F.col("row") < F.col("other.row")))
-        & (F.array_min(F.array_intersect("met", "other.met")) == F.col("column")),
+        & (F.array_min(counted) == F.col("column")),
     )
     pairs = pairs.select(F.col("row").alias("a"), F.col("other.row").alias("b"))
     return connected(links.union(_similar(pairs.distinct(), rows)))

@@ -66,6 +66,24 @@ def test_equals_all_pairs(spark, seed, monkeypatch):
         assert sorted((r.doc_id for r in left.collect()), key=str) == sorted([*names, *(d for d, n, _ in plain_links(rows) if not n)], key=str)
 
 
+@pytest.mark.parametrize("shared_endings", [False, True])
+def test_templated_pages_that_are_not_similar_take_no_turns(spark, monkeypatch, shared_endings):
+    monkeypatch.setattr(jaccard_join, "PAIRS_PER_ENTRY", 0)  # compares only what the turns leave open
+    turns = []
+    monkeypatch.setattr(jaccard_join, "connected", lambda links: turns.append(1) or connected(links))
+    rng = random.Random(7)
+    template, endings = [f"t{i}" for i in range(400)], [[f"e{j}-{i}" for i in range(118)] for j in range(60)]
+    rows = []
+    for i in range(300):  # 77 % of each page is the template, but two pages have only 63 % in common
+        own = endings[i % 60] if shared_endings else [f"o{i}-{j}" for j in range(118)]
+        rows.append((i, " ".join(template + own[: 118 - rng.randrange(4)])))
+    rows += [(1000, " ".join(template[:370])), (1001, " ".join(template[:365]))]  # 71 % of a page
+    found = {r.doc_id: r.component_id for r in link_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()}
+    expected = {i: i % 60 if shared_endings else i for i in range(300)} | {1000: 1000, 1001: 1000}
+    assert {i: found[i] for i in range(300)} == {i: expected[i] for i in range(300)} and found[1001] == 1000
+    assert len(turns) <= 6
+
+
 def test_copies_go_by_row_whatever_their_ids(spark):
     rows = [(1, "one two three"), (1, "one two three"), (2, "one two three"), (2, "a text of its own"), (None, "no id here"), (None, "no id here"), (None, "one two three")]
     rows += [(3, None), (3, None)]
