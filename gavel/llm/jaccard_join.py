@@ -257,11 +257,11 @@ def _rare_columns(rows: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Those of pairs(a, b) whose overlap reaches the bound for their sizes."""
+    """Those of pairs(a, b, ...) whose overlap reaches the bound for their sizes."""
     left = rows.select(F.col("row").alias("a"), F.col("profile.size").alias("size_a"), F.col("columns").alias("columns_a"))
     right = rows.select(F.col("row").alias("b"), F.col("profile.size").alias("size_b"), F.col("columns").alias("columns_b"))
     both = pairs.join(left, "a").join(right, "b").withColumn("common", _overlap.asNondeterministic()("columns_a", "columns_b"))
-    return both.filter(F.expr(f"100 * common >= {PERCENT} * (size_a + size_b - common)")).select("a", "b")
+    return both.filter(F.expr(f"100 * common >= {PERCENT} * (size_a + size_b - common)")).select(*pairs.columns)
 
 
 def _distinct_columns(entries: DataFrame) -> DataFrame:
@@ -285,12 +285,12 @@ def _first(a: str, b: str) -> Column:
 def _open_columns(entries: DataFrame) -> DataFrame:
     """Entries of the columns whose rows are not all connected, with the column's largest group and its pairs across groups.
 
-    Pairs of which neither row leads don't count.
+    A column without a pair across groups that one of its rows leads is done.
     """
     parts = entries.groupBy("column", "group").agg(F.count("*").alias("n"), F.count_if(~F.col("leads")).alias("led"))
     pairs = lambda n: (F.sum(n) * F.sum(n) - F.sum(F.col(n) * F.col(n))) / 2
-    columns = parts.groupBy("column").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), (pairs("n") - pairs("led")).alias("across"))
-    return entries.join(columns.filter("across > 0"), "column")
+    columns = parts.groupBy("column").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), pairs("n").alias("across"), pairs("led").alias("unled"))
+    return entries.join(columns.filter("across > unled").drop("unled"), "column")
 
 
 def linked_rows(rows: DataFrame) -> DataFrame:
@@ -333,8 +333,10 @@ def linked_rows(rows: DataFrame) -> DataFrame:
         & ((F.col("other.group") == F.col("largest")) | (F.col("row") < F.col("other.row")))
         & (F.array_min(counted) == F.col("column")),
     )
-    pairs = pairs.select(F.col("row").alias("a"), F.col("other.row").alias("b"))
-    return connected(links.union(_similar(pairs.distinct(), rows)))
+    pairs = pairs.select(F.col("row").alias("a"), F.col("other.row").alias("b"), F.col("other.group").alias("into"))
+    # One link into a group that is connected already is as good as many.
+    last = _similar(pairs.distinct(), rows).groupBy("a", "into").agg(F.min("b").alias("b"))
+    return connected(links.union(last.select("a", "b")))
 
 
 def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
