@@ -1,5 +1,11 @@
+import random
+import re
+from functools import reduce
+
+import pytest
+
 from gavel.llm.url_filter import judge_urls
-from gavel.llm.wrappers import align, article_slots, extract_articles, page_wrapper
+from gavel.llm.wrappers import align, article_text, extract_articles, fixed_slots, page_wrapper, text_slots
 
 PAGE = """<!DOCTYPE html><html><head><title>T {n}</title><style>p{{}}</style><script>var a="</p>";</script></head><body>
 <header>Site</header><nav><ul><li><a href="/">Home</a></li><li>News</li></ul></nav><div class="cookie-notice">We use cookies</div><!-- x -->
@@ -40,9 +46,59 @@ def test_alignment_makes_optional_repeated_and_open_slots():
     one = page_wrapper("<body><div class=a>x</div><div class=b>p<p>q</div></body>")
     two = page_wrapper("<body><div class=a>y</div><div class=c>new</div><div class=b>p</div></body>")
     merged = align(one, two)
-    assert [slot[:3] for slot in merged] == [["body/div.a", False, False], ["body/div.c", False, True], ["body/div.b", True, False]]
-    assert merged[0][3] is None and align(merged, merged) == merged
-    assert article_slots(merged) == ["body/div.a", "body/div.b"]
+    assert [[list(slots), *flags] for slots, *flags in merged] == [[["body/div.a"], False, False], [["body/div.c"], False, True], [["body/div.b"], True, False]]
+    assert merged[0][0]["body/div.a"][0] is None and align(merged, merged) == merged
+    assert fixed_slots(merged) == set()
+
+
+def expression(wrapper):
+    """The regular expression over slot names that a wrapper stands for."""
+    items = ("(?:" + "|".join(re.escape(slot + ";") for slot in slots) + ")" + ("*" if more and optional else "+" if more else "?" * optional) for slots, more, optional in wrapper)
+    return "".join(items)
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_a_wrapper_fits_all_its_pages_and_knows_their_fixed_text(seed):
+    rng = random.Random(seed)
+    kinds = "abcdefgh"[: rng.randint(2, 8)]
+    block = lambda: "<div class={0}>{0}{1}</div>".format(rng.choice(kinds), rng.choice(["", "", "", rng.randrange(3)]))
+    pages = ["<body>" + "".join(block() for _ in range(rng.randrange(7))) + "</body>" for _ in range(rng.randint(2, 9))]
+    wrapper = reduce(align, map(page_wrapper, pages))
+    names = [slot for slots, _, _ in wrapper for slot in slots]
+    assert len(names) == len(set(names))
+    for page in pages:
+        assert re.fullmatch(expression(wrapper), "".join(slot + ";" for slot, _ in text_slots(page)))
+    fixed = set()
+    for name in names:
+        having = {page: tuple(dict.fromkeys(text for slot, text in text_slots(page) if slot == name)) for page in pages}
+        having = {page: texts for page, texts in having.items() if texts}
+        if len(having) > 1 and len(set(having.values())) == 1:
+            fixed.add(name)
+    assert fixed_slots(wrapper) == fixed
+
+
+def test_wrappers_of_mixed_layouts_stay_small():
+    rng = random.Random(1)
+    page = lambda: "<body>" + "".join(f"<div class={rng.choice('abcdefghijklmnopqrstuvwxyz')}>{rng.random()}</div>" for _ in range(40)) + "</body>"
+    wrapper = reduce(align, (page_wrapper(page()) for _ in range(10_000)))
+    assert sum(len(slots) for slots, _, _ in wrapper) == 26
+
+
+@pytest.mark.parametrize("name", ["social-policy", "market-share", "ad-hoc", "notice-of-sale", "header-text", "related-work", "header", "share-quote"])
+def test_names_that_only_contain_a_listed_word_keep_their_text(name):
+    page = f"<body><article><p>First</p><div class='{name}'>Second</div><blockquote class='big {name}'>Third</blockquote></article></body>"
+    assert article_text(page, frozenset()) == "First Second Third"
+
+
+@pytest.mark.parametrize("name", ["comments", "comment-list", "site-nav", "share", "ad", "ad-slot-3", "cookie_notice", "related links"])
+def test_containers_named_as_something_else_go(name):
+    assert article_text(f"<body><article><p>First</p><div class='{name}'>Second</div></article></body>", frozenset()) == "First"
+    assert article_text(f"<body><div id='{name}'>Second</div><article></article></body>", frozenset()) == ""
+
+
+def test_an_article_inside_a_container_with_a_misleading_name_stays():
+    assert article_text("<body><div class=sidebar><nav>Menu</nav>Left<article><p>Text</article></div></body>", frozenset()) == "Text"
+    assert article_text("<body><main>Text<div class=comments><article>Reply</article></div></main></body>", frozenset()) == "Text"
 
 
 def test_url_verdicts(spark):
