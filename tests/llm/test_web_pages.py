@@ -1,10 +1,12 @@
 import random
 import re
+from collections import Counter
 from functools import reduce
+from itertools import chain, combinations, product
 
 import pytest
 
-from gavel.llm.url_filter import judge_urls
+from gavel.llm.url_filter import judge_urls, mine_rules
 from gavel.llm.wrappers import align, article_text, extract_articles, fixed_slots, page_wrapper, text_slots
 
 PAGE = """<!DOCTYPE html><html><head><title>T {n}</title><style>p{{}}</style><script>var a="</p>";</script></head><body>
@@ -117,3 +119,40 @@ def test_url_verdicts(spark):
     assert [got[i].verdict for i in (200, 201, 202)] == ["block", "allow", "allow"]
     assert (got[301].host, got[301].path) == ("www.example.com", "/en/7") and len(got) == len(rows)
     assert judge_urls(pages.limit(0)).count() == 0
+
+
+def subsets(items):
+    return chain.from_iterable(combinations(items, k) for k in range(1, len(items) + 1))
+
+
+def test_mined_rules_equal_all_combinations(spark):
+    rng = random.Random(4)
+    rows = []
+    for _ in range(60):
+        tokens = {token for token in "abcd" if rng.random() < 0.5}
+        tokens |= {"a2", "a3"} if "a" in tokens else set()  # always with `a`
+        rows.append((sorted(tokens | {"all", "every"}), "block" if "b" in tokens and rng.random() < 0.9 else "allow"))
+    rows += [([], "allow"), (["once"], "block")]
+    support, confidence = 0.05, 0.7
+    seen, with_verdict = Counter(), Counter()
+    for tokens, verdict in rows:
+        for part in subsets(tokens):
+            seen[part] += 1
+            with_verdict[part, verdict] += 1
+    expected = {
+        (frozenset(part), verdict): (round(n / seen[part], 9), round(n / len(rows), 9))
+        for (part, verdict), n in with_verdict.items() if n >= support * len(rows) and n / seen[part] >= confidence
+    }
+    got = {}
+    for r in mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"), support, confidence).collect():
+        for choice in product(*(list(subsets(group)) for group in r.tokens)):
+            got[frozenset(chain.from_iterable(choice)), r.verdict] = (round(r.confidence, 9), round(r.support, 9))
+    assert got == expected
+
+
+def test_urls_with_many_constant_parameters(spark):
+    extra = "&".join(f"p{k}=1" for k in range(30))
+    rows = [(i, f"http://h.{'net/es/casino' if i % 2 else 'com/news'}/{i}?{extra}") for i in range(320)]
+    rows += [(1000, "http://other.org/casino/1?p3=1"), (1001, f"http://other.org/news/1?{extra}")]
+    got = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(rows, "page_id int, url string")).collect()}
+    assert (got[1000], got[1001]) == ("block", "allow") and len(got) == len(rows)
