@@ -35,7 +35,7 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[LETTERS]+| ?[NUMBERS]+| ?[^\p{White_Space}LETTERSNUMBERS]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 _MASK = (1 << 64) - 1
 _SPREAD, _SCRAMBLE = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 _LONGEST_REMEMBERED = 64

@@ -112,6 +112,8 @@ def _entries(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[np.
                 parts, held = [], 0
     if parts:
         yield tuple(np.concatenate(x) for x in zip(*parts))
+    parts.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def _column_blocks(docs: DataFrame, blocks: int) -> DataFrame:

@@ -36,7 +36,11 @@ def _powers(count: int, base: int) -> np.ndarray:
 
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yields (first row, bytes, row offsets into them); a null text is empty."""
+    """Yields (first row, bytes, row offsets into them); a null text is empty.
+
+    Memory of earlier batches goes back to the system at the end: Python workers
+    wait for their next task, several to an executor, and would keep it.
+    """
     column = column.cast(pa.large_binary()).fill_null(b"")
     _, offsets_buffer, data = column.buffers()
     offsets = np.frombuffer(offsets_buffer, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
@@ -47,6 +51,8 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         last = min(max(last, first + 1), len(column))
         yield first, raw[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
+    del column, offsets, raw, data
+    pa.default_memory_pool().release_unused()
 
 
 def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
