@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gavel.llm.decision_list import BASE, Condition, Rule, count_text, keep_by_rules, learn, verdict, with_statistics
+from gavel.llm.decision_list import BASE, Condition, Rule, count_text, document_rules, keep_by_rules, learn, verdict, with_statistics
 
 
 def plain_counts(text):
@@ -52,3 +52,16 @@ def test_stage_keeps_columns_and_good_text(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i in range(300) if i % 3}
     assert keep_by_rules(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_base_limits_at_their_borders(spark, scratch):
+    words = lambda start, count: [f"w{k}" for k in range(start, start + count)]
+    twice = [*words(0, 25), "between", *words(0, 25)]
+    texts = {1: words(0, 49), 2: words(0, 50), 3: twice + words(100, 49), 4: twice + words(100, 48), 5: [], 6: None}
+    rows = [(i, None if text is None else " ".join(text)) for i, text in texts.items()]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    got = {r.doc_id: r for r in document_rules(spark, scratch).collect()}
+    assert {i for i, r in got.items() if r.base_failed} == {1, 4, 5, 6}
+    assert all(r.kept != r.base_failed for r in got.values())
+    assert [(got[i].n_words, got[i].n_repeat_words) for i in (3, 4, 6)] == [(100, 50), (99, 50), (0, 0)]
