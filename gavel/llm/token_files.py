@@ -10,12 +10,16 @@ where the storage is a mounted one.
 from __future__ import annotations
 
 import os
+import re
+import string
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +31,7 @@ END_ID = 1
 IDS_PER_FILE = 16_000_000
 REMEMBERED = 1_000_000
 _LONGEST_REMEMBERED = 64
+_MARKS = string.punctuation.replace("'", "")
 
 
 def open_storage(folder: str) -> tuple[fs.FileSystem, str]:
@@ -40,7 +45,8 @@ class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, each distinct word once.
 
     Such a tokenizer treats every word alone, so a text's ids are those of its
-    words in turn.
+    words in turn. Where it also lower-cases and keeps letters and punctuation
+    apart, words that differ only in case or in what follows them count as one.
     """
 
     def __init__(self, path: str, width: str):
@@ -49,23 +55,40 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.width, self.known = width, {}
+        self.type, self.known = {"<u2": "H", "<u4": "I"}[width], {}
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.folds = normalizer is not None and normalizer.normalize_str(string.ascii_uppercase) == string.ascii_lowercase
+        self.splits = splitter is not None and all(len(splitter.pre_tokenize_str(f"ab{mark}")) == 2 for mark in _MARKS)
+
+    def _words(self, texts: list[bytes]) -> pa.Array:
+        """The words of each text, with some empty ones."""
+        if self.folds:
+            # A capital may compose with an accent that follows it where the small letter doesn't, and the reverse.
+            texts = [text if b"\xcc" in text or b"\xcd" in text else text.lower() for text in texts]
+        column = pa.array(texts, pa.large_string())
+        if self.splits:
+            column = pc.replace_substring_regex(column, f"([A-Za-z])([{re.escape(_MARKS)}])", r"\1 \2")
+        return pc.ascii_split_whitespace(column)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as unsigned integers of the set width."""
-        split, known = [text.split() for text in texts], self.known
+        words, known = self._words(texts), self.known
         if len(known) > REMEMBERED:
             known.clear()
-        new = list(set().union(*split) - known.keys())
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [word for word in distinct if word not in known]
         for start in range(0, len(new), 20_000):
             part = new[start : start + 20_000]
-            coded = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            known.update((word, np.array(ids.ids, self.width).tobytes()) for word, ids in zip(part, coded))
-        out = [b"".join([known[word] for word in words]) for words in split]
+            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            known.update((word, array(self.type, ids.ids).tobytes()) for word, ids in zip(part, found))
+        ids = pa.array([known[word] for word in distinct], pa.large_binary()).take(coded.indices)
         for word in new:
             if len(word) > _LONGEST_REMEMBERED:
                 del known[word]
-        return out
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, np.int64)[words.offsets.to_numpy()].tolist()
+        return [data[start:end].to_pybytes() for start, end in zip(ends, ends[1:])]
 
 
 _ENCODERS: dict[tuple[str, str], WordEncoder] = {}

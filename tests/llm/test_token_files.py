@@ -30,6 +30,18 @@ def test_word_by_word_equals_whole_text(library, words, text):
     assert np.frombuffer(words.encode([text.encode()])[0], "<u2").tolist() == library(text)
 
 
+def test_words_that_differ_in_case_or_punctuation_are_encoded_once(library):
+    words = WordEncoder(PATH, "<u2")
+    text = "River river, (river) RIVER?! river's"
+    assert np.frombuffer(words.encode([text.encode()])[0], "<u2").tolist() == library(text)
+    assert sum("river" in word for word in words.known) <= 3
+
+
+@pytest.mark.parametrize("text", ["H\u0331 h\u0331, J\u030c. I\u0307", "A\u0341b; a\u0300!", "x\u0338=\u0338 y.\u0301", "Ab|cD<|EndOfText|>e.f,g", "\u212a K'S don't.I'LL"])
+def test_capitals_with_accents_and_marks(library, words, text):
+    assert np.frombuffer(words.encode([text.encode()])[0], "<u2").tolist() == library(text)
+
+
 @pytest.mark.parametrize("per_file", [10, 1_000_000])
 def test_round_trip(spark, tmp_path, library, per_file):
     texts = ["Hello World", None, "", "It's 42 °C  outside", "word " * 20_000] + [f"text number {i}" for i in range(40)]
